@@ -10,19 +10,30 @@ from pyspark.sql import types as T
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is exactly one complete JSON object.
+_WS = " \t\r\n"
+_CORRUPT = "_corrupt_record"
+_STRICT_PROBE = T.StructType([T.StructField(_CORRUPT, T.StringType())])
+
 
-    The JSON parser stops after the first complete value, so a line such as
-    ``{"a":1} junk`` would parse.  Wrapping the text in brackets turns any
-    trailing content into a syntax error (or into a second array element),
-    which the element count then exposes.  ``json_object_keys`` rejects
-    arrays, scalars and empty text.
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is exactly one complete, strict JSON object.
+
+    The JSON parser stops after the first complete value, so ``{"a":1} junk``
+    would parse.  Wrapping the text in brackets turns trailing content into a
+    syntax error or a second array element, which ``json_array_length`` (a
+    parse that skips over values without building them) exposes.  The first
+    and last non-blank characters must be braces, and a strict parse must not
+    flag the text as corrupt (single quotes, NaN).
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")),
-                          T.ArrayType(T.StringType()), STRICT_JSON)
-    return (F.coalesce(F.size(wrapped) == 1, F.lit(False))
-            & F.json_object_keys(text).isNotNull())
+    wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    strict = F.from_json(text, _STRICT_PROBE,
+                         {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
+    return F.coalesce(
+        (F.json_array_length(wrapped) == 1)
+        & F.ltrim(text, F.lit(_WS)).startswith("{")
+        & F.rtrim(text, F.lit(_WS)).endswith("}")
+        & strict[_CORRUPT].isNull(),
+        F.lit(False))
 
 
 def to_double(text: Column) -> Column:

@@ -112,3 +112,25 @@ def version_diffs(spark: SparkSession, table_dir: str) -> DataFrame:
 def history_null_repair(spark: SparkSession, table_dir: str) -> DataFrame:
     """History rows with 'None'/'nan' string markers turned back into nulls."""
     return hist.null_repair(history_table(spark, table_dir))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+
+HISTORY_AS_OF_SQL = (
+    "SELECT id, properties_updated, properties_mag, properties_place, valid_from, valid_to, hash_value "
+    "FROM quake_history WHERE valid_from <= TIMESTAMPTZ '2025-01-01 00:00:00+00' "
+    "AND (valid_to IS NULL OR valid_to > TIMESTAMPTZ '2025-01-01 00:00:00+00')"
+)
+CHECK_HISTORY_INTEGRITY_SQL = (
+    "SELECT id, count(*) FILTER (WHERE is_valid) AS n_valid, "
+    "coalesce(bool_or((is_valid AND valid_to IS NOT NULL) OR (NOT is_valid AND valid_to IS NULL) "
+    "OR (NOT is_valid AND valid_to < valid_from)), false) AS bad_audit "
+    "FROM quake_history GROUP BY id HAVING n_valid > 1 OR bad_audit"
+)
+HISTORY_NULL_REPAIR_SQL = "SELECT " + ", ".join(
+    f"CASE WHEN {c} IN ('None', 'nan') THEN NULL ELSE {c} END AS {c}"
+    if c in set(schemas.string_columns(schemas.HISTORY_FIELDS)) - {schemas.KEY} else c
+    for c in schemas.HISTORY_COLUMNS) + " FROM quake_history"
+EVENT_CURSOR_SQL = ("SELECT epoch_ms(max(properties_time)) AS last_event_time, "
+                    "epoch_ms(max(properties_time))::DATE AS cursor_date FROM quake_history "
+                    "HAVING max(properties_time) IS NOT NULL")

@@ -230,3 +230,35 @@ def land_responses(spark: SparkSession, table_dir: str) -> DataFrame:
     """Land the latest usable response of every window; the written lines."""
     root = session.run_dir(spark, "landing")
     return land_latest_responses(spark, classified_responses(spark, table_dir), root)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+
+_STRICT_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                "THEN try_strptime({c}, '%Y-%m-%d')::DATE END")
+_VALIDATED = (f"SELECT request_id, {_STRICT_DATE.format(c='start_date')} AS start_day, "
+              f"{_STRICT_DATE.format(c='end_date')} AS end_day, replace, split_time FROM load_requests")
+VALIDATE_LOAD_REQUESTS_SQL = ("SELECT request_id, start_day, end_day, "
+                              "start_day IS NOT NULL AND end_day IS NOT NULL AS valid, replace, split_time "
+                              f"FROM ({_VALIDATED})")
+MONTH_WINDOWS_SQL = (
+    "SELECT request_id, greatest(start_day, m)::DATE AS window_start, "
+    "least(end_day, m + INTERVAL 1 MONTH)::DATE AS window_end, split_time FROM ("
+    "SELECT *, unnest(generate_series(date_trunc('month', start_day), end_day - INTERVAL 1 DAY, "
+    f"INTERVAL 1 MONTH)) AS m FROM ({_VALIDATED}) WHERE split_time AND start_day < end_day "
+    "AND start_day IS NOT NULL AND end_day IS NOT NULL) "
+    "UNION ALL SELECT request_id, start_day, end_day, split_time "
+    f"FROM ({_VALIDATED}) WHERE NOT split_time AND start_day IS NOT NULL AND end_day IS NOT NULL"
+)
+BATCH_PROVENANCE_SQL = (
+    "SELECT path, CASE WHEN m <> '' THEN strptime(m[1:10], '%Y-%m-%d')::DATE END AS window_start, "
+    "CASE WHEN m <> '' THEN strptime(m[12:21], '%Y-%m-%d')::DATE END AS window_end, m <> '' AS valid "
+    "FROM (SELECT path, regexp_extract(regexp_extract(path, '[^/]*$'), "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}') AS m FROM landing_objects)"
+)
+LANDING_COVERAGE_SQL = (
+    "SELECT d::DATE AS day, count(o.path) AS n_objects FROM "
+    "unnest(generate_series(DATE '1950-01-01', DATE '2027-01-09', INTERVAL 1 DAY)) AS t(d) "
+    f"LEFT JOIN ({BATCH_PROVENANCE_SQL}) o ON o.valid AND o.path LIKE '%.ndjson' "
+    "AND o.window_start <= d AND d < o.window_end GROUP BY d"
+)

@@ -122,3 +122,66 @@ def preview_limit(spark: SparkSession, table_dir: str, n: int = 100) -> DataFram
     """The first ``n`` mart rows by id, then updated, then time: a small
     ordered preview for test runs (a top-n, planned as TakeOrderedAndProject)."""
     return mart_table(spark, table_dir).orderBy("id", "updated", "time").limit(n)
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+# Independent statements of what the reports return, over views named like the
+# input tables.  DuckDB's regex engine is RE2, so the place patterns are used
+# as written; regexp_extract there yields '' on a miss, hence the CASE guards.
+
+def _re2(pattern: str) -> str:
+    return pattern.replace("'", "''")
+
+
+PLACE_ORIG_SQL = (
+    "CASE WHEN NOT contains(lower({p}), ',') THEN lower({p}) "
+    f"WHEN regexp_matches(lower({{p}}), '{_re2(places.SUFFIX_PATTERN)}') "
+    f"THEN regexp_extract(lower({{p}}), '{_re2(places.SUFFIX_PATTERN)}', 1) END"
+)
+
+
+def place_sql(orig: str, direction: str = places.DIRECTION_PATTERN) -> str:
+    isl, sea, reg, d = (_re2(places.ISLAND_PATTERN), _re2(places.SEA_PATTERN),
+                        _re2(places.REGION_PATTERN), _re2(direction))
+    alias = " ".join(f"WHEN {orig} = '{k}' THEN '{v}'" for k, v in places.ALIASES.items())
+    return (f"CASE WHEN regexp_matches({orig}, '{isl}') THEN regexp_extract({orig}, '{isl}', 1) "
+            f"WHEN regexp_matches({orig}, '{d}') THEN regexp_replace({orig}, '{d}', '', 'g') "
+            f"WHEN regexp_matches({orig}, '{sea}') THEN regexp_extract({orig}, '{sea}', 1) "
+            f"WHEN contains({orig}, 'region') THEN CASE WHEN regexp_matches({orig}, '{reg}') "
+            f"THEN regexp_extract({orig}, '{reg}', 1) END "
+            f"{alias} ELSE {orig} END")
+
+
+def rule_sql(orig: str, direction: str = places.DIRECTION_PATTERN) -> str:
+    isl, sea, d = _re2(places.ISLAND_PATTERN), _re2(places.SEA_PATTERN), _re2(direction)
+    keys = ", ".join(f"'{k}'" for k in places.ALIASES)
+    return (f"CASE WHEN regexp_matches({orig}, '{isl}') THEN 'island' "
+            f"WHEN regexp_matches({orig}, '{d}') THEN 'direction' "
+            f"WHEN regexp_matches({orig}, '{sea}') THEN 'sea' "
+            f"WHEN contains({orig}, 'region') THEN 'region' "
+            f"WHEN {orig} IN ({keys}) THEN 'alias' ELSE 'none' END")
+
+
+STAGING_SQL = (
+    "SELECT " + ", ".join(
+        f"epoch_ms({c}) AS {c}" if c in (schemas.EVENT_TIME, schemas.REVISION_TIME)
+        else (f"{c} AS {schemas.STAGING_RENAMES[c]}" if c in schemas.STAGING_RENAMES else c)
+        for c in schemas.HISTORY_COLUMNS) + " FROM quake_history"
+)
+CURRENT_SQL = ("SELECT " + ", ".join(schemas.CURRENT_COLUMNS)
+               + f" FROM ({STAGING_SQL}) WHERE is_valid IS TRUE")
+MART_SQL = (
+    "SELECT id, time, year(time)::BIGINT AS year, month(time)::BIGINT AS month, "
+    "(dayofweek(time) + 1)::BIGINT AS day_of_week, updated, type, latitude, longitude, altitude, "
+    f"mag, mag_type, {place_sql('place_orig')} AS place, place_orig FROM ("
+    "SELECT id, properties_time AS time, properties_updated AS updated, properties_type AS type, "
+    "geometry_latitude AS latitude, geometry_longitude AS longitude, geometry_altitude AS altitude, "
+    "properties_mag AS mag, properties_mag_type AS mag_type, "
+    f"{PLACE_ORIG_SQL.format(p='properties_place')} AS place_orig "
+    f"FROM ({CURRENT_SQL}) WHERE properties_time >= TIMESTAMP '1950-01-01')"
+)
+EVENT_TIME_CUTOFF_SQL = (f"SELECT id, properties_time, properties_updated FROM ({CURRENT_SQL}) "
+                         "WHERE properties_time >= TIMESTAMP '1950-01-01'")
+EPOCH_MILLIS_SQL = ("SELECT id, valid_from, epoch_ms(properties_time) AS event_time, "
+                    "epoch_ms(properties_updated) AS updated_time FROM quake_history")
+CALENDAR_PARTS_SQL = (f"SELECT id, time, year, month, day_of_week FROM ({MART_SQL})")

@@ -71,8 +71,44 @@ def place_normalize_fixed(spark: SparkSession, table_dir: str) -> DataFrame:
 def place_rule_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     """Mart rows decided by each place rule, and how many of them have no place."""
     cur = models.current_table(spark, table_dir)
-    rows = models.since_mart_start(cur)
-    parts = places.DEFAULT_RULES.columns(places.place_orig(F.col("properties_place")))
+    rows = models.since_mart_start(cur).select(
+        places.place_orig(F.col("properties_place")).alias("place_orig"))
+    parts = places.DEFAULT_RULES.columns(F.col("place_orig"))
     return (rows.select(parts["rule"].alias("rule"), parts["place"].alias("place"))
             .groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows"),
                                  F.count_if(F.col("place").isNull()).alias("n_null_place")))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+
+_DISTINCT_SQL = ("SELECT properties_place, "
+                 f"{models.PLACE_ORIG_SQL.format(p='properties_place')} AS place_orig "
+                 "FROM (SELECT DISTINCT properties_place FROM quake_history)")
+
+
+def _rule_extract(pattern: str) -> str:
+    p = models._re2(pattern)
+    return f"CASE WHEN regexp_matches(place_orig, '{p}') THEN regexp_extract(place_orig, '{p}', 1) END"
+
+
+PLACE_SUFFIX_SQL = _DISTINCT_SQL
+PLACE_ISLAND_SQL = (f"SELECT properties_place, place_orig, {_rule_extract(places.ISLAND_PATTERN)} AS island "
+                    f"FROM ({_DISTINCT_SQL})")
+PLACE_SEA_SQL = (f"SELECT properties_place, place_orig, {_rule_extract(places.SEA_PATTERN)} AS sea "
+                 f"FROM ({_DISTINCT_SQL})")
+PLACE_REGION_SQL = ("SELECT properties_place, place_orig, contains(place_orig, 'region') AS applies, "
+                    f"CASE WHEN contains(place_orig, 'region') THEN {_rule_extract(places.REGION_PATTERN)} END "
+                    f"AS region FROM ({_DISTINCT_SQL})")
+_D = models._re2(places.DIRECTION_PATTERN)
+PLACE_DIRECTION_SQL = (f"SELECT properties_place, place_orig, regexp_matches(place_orig, '{_D}') AS matched, "
+                       f"CASE WHEN regexp_matches(place_orig, '{_D}') "
+                       f"THEN regexp_replace(place_orig, '{_D}', '', 'g') END AS stripped "
+                       f"FROM ({_DISTINCT_SQL})")
+PLACE_NORMALIZE_SQL = (f"SELECT properties_place, place_orig, {models.place_sql('place_orig')} AS place, "
+                       f"{models.rule_sql('place_orig')} AS rule FROM ({_DISTINCT_SQL})")
+PLACE_RULE_AUDIT_SQL = (
+    f"SELECT rule, count(*) AS n_rows, count(*) FILTER (WHERE place IS NULL) AS n_null_place FROM ("
+    f"SELECT {models.rule_sql('place_orig')} AS rule, {models.place_sql('place_orig')} AS place FROM ("
+    f"SELECT {models.PLACE_ORIG_SQL.format(p='properties_place')} AS place_orig "
+    f"FROM ({models.CURRENT_SQL}) WHERE properties_time >= TIMESTAMP '1950-01-01')) GROUP BY rule"
+)

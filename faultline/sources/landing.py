@@ -97,13 +97,18 @@ def _typed_feature(raw: Column) -> Column:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``(path, line)`` row: ``well_formed`` and the typed ``feature``."""
+    """Parse each ``(path, line)`` row: ``well_formed`` and the typed ``feature``.
+
+    The JSON text is parsed once into a column of its own; the typed struct is
+    built from that column in a second projection, which the optimizer keeps
+    separate because the parse is referenced by every field.
+    """
     raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
     ok = jsontext.is_json_object(F.col("line"))
-    return lines.select(
-        "path", "line",
-        ok.alias("well_formed"),
-        F.when(ok, _typed_feature(raw)).alias("feature"),
+    parsed = lines.select("path", "line", ok.alias("well_formed"), raw.alias("_raw"))
+    return parsed.select(
+        "path", "line", "well_formed",
+        F.when(F.col("well_formed"), _typed_feature(F.col("_raw"))).alias("feature"),
     )
 
 
@@ -125,12 +130,17 @@ def scan(lines: DataFrame) -> DataFrame:
     """The accepted features: ``path``, ``window_start``, ``window_end`` and the
     nested, typed feature columns ``id``, ``type``, ``properties``, ``geometry``.
 
-    Rejected objects are left out whole.  The object table is joined by
-    broadcast: it holds one row per landing object (bounded by the window
-    plan), never one per line.
+    Rejected objects are left out whole; every line of an accepted object is
+    well formed, so lines are only parsed, not checked again.  The object
+    table is joined by broadcast: it holds one row per landing object (bounded
+    by the window plan), never one per line.
     """
     status = object_status(lines).where("accepted").drop("accepted")
-    return (parse_lines(lines).join(F.broadcast(status), "path")
+    raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
+    parsed = (lines.join(F.broadcast(status), "path")
+              .select("path", "window_start", "window_end", raw.alias("_raw")))
+    return (parsed.select("path", "window_start", "window_end",
+                          _typed_feature(F.col("_raw")).alias("feature"))
             .select("path", "window_start", "window_end", "feature.*"))
 
 
