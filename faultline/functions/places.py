@@ -112,14 +112,62 @@ def place_orig(place: Column) -> Column:
         extract_first(lowered, SUFFIX_PATTERN))
 
 
+def extract_first_once(text: Column, pattern: str, group: int = 1) -> Column:
+    """As ``extract_first`` with one regex evaluation: the first of all
+    matches (the leftmost), or null when there is none."""
+    return F.get(F.regexp_extract_all(text, F.lit(_java(pattern)), F.lit(group)), 0)
+
+
 @dataclass(frozen=True)
 class PlaceRules:
     """An ordered rule list; ``direction`` is the one pattern that varies."""
 
     direction: str = DIRECTION_PATTERN
 
+    def rule_results(self, orig: Column) -> dict[str, Column]:
+        """Each rule's result, one regex evaluation per rule."""
+        return {
+            "_island": extract_first_once(orig, ISLAND_PATTERN),
+            "_stripped": strip_all(orig, self.direction),
+            "_sea": extract_first_once(orig, SEA_PATTERN),
+            "_region_applies": orig.contains(REGION_MARKER),
+            "_region": extract_first_once(orig, REGION_PATTERN),
+        }
+
+    def decide(self, orig: Column) -> dict[str, Column]:
+        """``place`` and ``rule`` from the columns of ``rule_results``.
+
+        A direction match always removes text (every match is non-empty), so
+        the rule matched exactly when the stripped text differs.
+        """
+        island_hit = F.col("_island").isNotNull()
+        direction_hit = F.col("_stripped") != orig
+        sea_hit = F.col("_sea").isNotNull()
+        region_hit = F.col("_region_applies")
+        alias_hit = F.lit(False)
+        for text in ALIASES:
+            alias_hit = alias_hit | (orig == F.lit(text))
+        rule = (F.when(island_hit, "island").when(direction_hit, "direction")
+                .when(sea_hit, "sea").when(region_hit, "region")
+                .when(alias_hit, "alias").otherwise("none"))
+        place = (F.when(island_hit, F.col("_island")).when(direction_hit, F.col("_stripped"))
+                 .when(sea_hit, F.col("_sea")).when(region_hit, F.col("_region")))
+        for text, target in ALIASES.items():
+            place = place.when(orig == F.lit(text), F.lit(target))
+        return {"place": place.otherwise(orig), "rule": rule,
+                "direction_matched": direction_hit}
+
+    def annotate(self, df, orig_col: str = "place_orig"):
+        """Add ``place`` and ``rule`` for ``orig_col``: the rules run in one
+        projection, the decision in the next, so no regex runs twice."""
+        orig = F.col(orig_col)
+        step = df.withColumns(self.rule_results(orig))
+        decided = self.decide(orig)
+        return step.withColumns({"place": decided["place"], "rule": decided["rule"]}).drop(
+            "_island", "_stripped", "_sea", "_region_applies", "_region")
+
     def columns(self, orig: Column) -> dict[str, Column]:
-        """All intermediate rule results for a ``place_orig`` column."""
+        """All rule results as plain expressions (for use on small inputs)."""
         island_hit = matches(orig, ISLAND_PATTERN)
         direction_hit = matches(orig, self.direction)
         sea_hit = matches(orig, SEA_PATTERN)

@@ -67,9 +67,10 @@ def with_month(df: DataFrame, time_col: str) -> DataFrame:
 
 
 def _spread(df: DataFrame, key: str) -> DataFrame:
-    # Range-partition on (month, key): a busy month is spread over several
-    # tasks and files instead of landing in one task.
-    return df.repartitionByRange(F.col(MONTH_COL), F.col(key))
+    # Rebalance on the month: adaptive execution splits a month too big for
+    # one task (an aftershock sequence) into several files and packs small
+    # months together, without the sampling pass a range partitioning needs.
+    return df.hint("rebalance", MONTH_COL)
 
 
 def write_monthly(df: DataFrame, path: str, time_col: str, key: str = "id") -> None:

@@ -56,8 +56,7 @@ def mart(current_rows: DataFrame, rules: places.PlaceRules = places.DEFAULT_RULE
         F.col("properties_mag_type").alias("mag_type"),
         orig.alias("place_orig"),
     )
-    return shaped.select(*[c for c in schemas.MART_COLUMNS if c not in ("place", "place_orig")],
-                         rules.place(F.col("place_orig")).alias("place"), "place_orig")
+    return rules.annotate(shaped).select(*schemas.MART_COLUMNS)
 
 
 def build_all(history: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:

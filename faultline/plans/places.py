@@ -53,9 +53,7 @@ def place_region(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _normalized(spark: SparkSession, table_dir: str, rules: places.PlaceRules) -> DataFrame:
     df = _distinct_places(spark, table_dir)
-    parts = rules.columns(F.col("place_orig"))
-    return df.select("properties_place", "place_orig", parts["place"].alias("place"),
-                     parts["rule"].alias("rule"))
+    return rules.annotate(df).select("properties_place", "place_orig", "place", "rule")
 
 
 def place_normalize(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,8 +71,7 @@ def place_rule_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     cur = models.current_table(spark, table_dir)
     rows = models.since_mart_start(cur).select(
         places.place_orig(F.col("properties_place")).alias("place_orig"))
-    parts = places.DEFAULT_RULES.columns(F.col("place_orig"))
-    return (rows.select(parts["rule"].alias("rule"), parts["place"].alias("place"))
+    return (places.DEFAULT_RULES.annotate(rows)
             .groupBy("rule").agg(F.count(F.lit(1)).alias("n_rows"),
                                  F.count_if(F.col("place").isNull()).alias("n_null_place")))
 

@@ -48,10 +48,27 @@ def checks(df: DataFrame, layer: str) -> tuple[DataFrame, DataFrame | None]:
     return nulls, dups
 
 
-def passes(df: DataFrame, layer: str) -> bool:
-    nulls, dups = checks(df, layer)
-    ok = nulls.where(~F.col("passed")).isEmpty()
-    return ok and (dups is None or dups.isEmpty())
+def check_layer(df: DataFrame, layer: str) -> tuple[int, bool]:
+    """Row count and whether the layer's checks pass, in one job.
+
+    Rows are first aggregated per id (row count and null counts of the other
+    checked columns, partially on the map side), then folded into one row:
+    total rows, rows with a null id, the largest per-id count and the null
+    counts.
+    """
+    others = [c for c in NOT_NULL[layer] if c != "id"]
+    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"),
+                                  *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
+    total = per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("null_id"),
+        F.coalesce(F.max(F.when(F.col("id").isNotNull(), F.col("n"))), F.lit(0)).alias("max_n"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in others],
+    ).first()
+    ok = total["null_id"] == 0 and all(total[f"_null_{c}"] == 0 for c in others)
+    if layer in UNIQUE:
+        ok = ok and total["max_n"] <= 1
+    return int(total["rows"]), bool(ok)
 
 
 def results_frame(spark: SparkSession, results: list[LayerResult]) -> DataFrame:
@@ -73,8 +90,8 @@ def full_refresh(spark: SparkSession, history: DataFrame, root: str) -> list[Lay
         path = f"{root}/{layer}"
         incremental.write_monthly(built, path, TIME_COL[layer])
         table = incremental.read_monthly(spark, path).drop(incremental.MONTH_COL)
-        ok = passes(table, layer)
-        results.append(LayerResult(layer, table.count(), ok, True))
+        n_rows, ok = check_layer(table, layer)
+        results.append(LayerResult(layer, n_rows, ok, True))
         failed = not ok
         source = table
     return results
@@ -104,8 +121,8 @@ def incremental_refresh(spark: SparkSession, history: DataFrame, root: str) -> l
             incremental.upsert_monthly(spark, path, delta.select(
                 *[c for c in target.columns if c != incremental.MONTH_COL]), TIME_COL[layer])
         table = incremental.read_monthly(spark, path).drop(incremental.MONTH_COL)
-        ok = passes(table, layer)
-        results.append(LayerResult(layer, table.count(), ok, True))
+        n_rows, ok = check_layer(table, layer)
+        results.append(LayerResult(layer, n_rows, ok, True))
         failed = not ok
         source = table
     return results
