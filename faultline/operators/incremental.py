@@ -113,7 +113,8 @@ def upsert_monthly(spark: SparkSession, path: str, delta: DataFrame, time_col: s
     kept = (target.join(F.broadcast(touched_df), MONTH_COL, "left_semi")
             .join(delta_keys, key, "left_anti"))
     rewritten = kept.unionByName(delta_m.select(*target.columns))
-    staged = f"{path.rstrip('/')}_staged_{uuid.uuid4().hex[:8]}"
+    from faultline import session
+    staged = session.run_dir(spark, "upsert-stage")
     # Write to a staging path first: the rewrite reads the table it replaces.
     _spread(rewritten, key).write.mode("overwrite").partitionBy(MONTH_COL).parquet(staged)
     restaged = spark.read.parquet(staged)
@@ -130,16 +131,19 @@ def _clear_months(spark: SparkSession, path: str, schema: T.StructType, months)
     """Overwrite each month in ``months`` with no rows (a static partition
     overwrite), through a temporary catalog table over ``path``."""
     name = f"faultline_upsert_{uuid.uuid4().hex[:8]}"
+    data_fields = [f for f in schema.fields if f.name != MONTH_COL]
+    empty = f"{name}_empty"
+    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(empty)
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({MONTH_COL}) "
               f"LOCATION '{path}'")
     try:
-        data_cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != MONTH_COL)
+        data_cols = ", ".join(f"`{f.name}`" for f in data_fields)
         for month in months:
-            spec = f"{MONTH_COL} = DATE'{month.isoformat()}'" if month is not None else None
-            if spec is None:
+            if month is None:
                 continue
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({spec}) "
-                      f"SELECT {data_cols} FROM {name} WHERE false")
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({MONTH_COL} = DATE'{month.isoformat()}') "
+                      f"SELECT {data_cols} FROM {empty}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.dropTempView(empty)
