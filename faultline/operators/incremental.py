@@ -18,27 +18,45 @@ class SchemaDriftError(ValueError):
 
 
 def high_water_mark(target: DataFrame, column: str):
-    """The greatest ``column`` in ``target`` (one value to the driver), or None."""
-    return target.agg(F.max(column).alias("m")).first()["m"]
+    """The greatest ``column`` in ``target`` (one value to the driver), or None.
 
+    A timestamp mark is returned as epoch microseconds, which is exact and
+    independent of the Python process's time zone.
+    """
+    col = F.col(column)
+    if dict(target.dtypes)[column] == "timestamp":
+        col = F.unix_micros(col)
+    return target.agg(F.max(col).alias("m")).first()["m"]
+
+
+def mark_literal(source: DataFrame, column: str, mark):
+    """The mark as a literal of ``column``'s type (folded into the scan filter)."""
+    if dict(source.dtypes)[column] == "timestamp":
+        return F.timestamp_micros(F.lit(mark))
+    return F.lit(mark)
 
-def high_water_filter(source: DataFrame, target: DataFrame | None, column: str,
-                      lookback=None) -> DataFrame:
+
+def high_water_filter(source: DataFrame, target: DataFrame | None, column: str) -> DataFrame:
     """Rows of ``source`` strictly newer than the target's newest ``column``.
 
     An absent or empty target (null mark) selects everything.  The mark is a
-    literal, so the comparison is pushed down to the Parquet scan.  An
-    optional ``lookback`` (a ``timedelta`` or number) lowers the mark to pick
-    up late revisions.
+    literal, so on a stored column the comparison is pushed down to the scan.
     """
     if target is None:
         return source
     mark = high_water_mark(target, column)
     if mark is None:
         return source
-    if lookback is not None:
-        mark = mark - lookback
-    return source.where(F.col(column) > F.lit(mark))
+    return source.where(F.col(column) > mark_literal(source, column, mark))
+
+
+def newer_history(history: DataFrame, mark_micros, column: str = "properties_updated") -> DataFrame:
+    """History rows whose epoch-millisecond ``column`` is after a timestamp
+    mark given in microseconds; compares the stored column so the filter
+    reaches the Parquet scan."""
+    if mark_micros is None:
+        return history
+    return history.where(F.col(column) > F.lit(mark_micros // 1000))
 
 
 def newest_per_key(delta: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:

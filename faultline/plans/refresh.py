@@ -107,10 +107,15 @@ def incremental_refresh(spark: SparkSession, history: DataFrame, root: str) -> l
             results.append(LayerResult(layer, None, None, False))
             continue
         path = f"{root}/{layer}"
-        shaped = {"staging": models.staging, "current": models.current, "mart": models.mart}[layer](source)
         target = _read_or_none(spark, path)
-        delta = incremental.high_water_filter(
-            shaped, None if target is None else target.drop(incremental.MONTH_COL), REVISION_COL[layer])
+        if layer == "staging" and target is not None:
+            # Filter the raw history on its stored epoch column (pushed down).
+            mark = incremental.high_water_mark(target, REVISION_COL[layer])
+            delta = models.staging(incremental.newer_history(source, mark))
+        else:
+            shaped = {"staging": models.staging, "current": models.current, "mart": models.mart}[layer](source)
+            delta = incremental.high_water_filter(
+                shaped, None if target is None else target.drop(incremental.MONTH_COL), REVISION_COL[layer])
         order = [F.col(REVISION_COL[layer])]
         if layer == "staging":
             order.append(F.col("is_valid"))
@@ -180,9 +185,11 @@ def check_unique(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def high_water_filter(spark: SparkSession, table_dir: str) -> DataFrame:
     """Staging rows newer than the mark of a staging target built from older revisions."""
-    staged = models.staging(history_table(spark, table_dir))
-    target = staged.where(F.col(schemas.REVISION_TIME) < F.to_timestamp(F.lit(TARGET_MARK)))
-    delta = incremental.high_water_filter(staged, target, schemas.REVISION_TIME)
+    history = history_table(spark, table_dir)
+    target = models.staging(history).where(
+        F.col(schemas.REVISION_TIME) < F.to_timestamp(F.lit(TARGET_MARK)))
+    mark = incremental.high_water_mark(target, schemas.REVISION_TIME)
+    delta = models.staging(incremental.newer_history(history, mark))
     return delta.select("id", schemas.REVISION_TIME, "is_valid", "valid_from", "hash_value")
 
 
