@@ -262,3 +262,21 @@ LANDING_COVERAGE_SQL = (
     f"LEFT JOIN ({BATCH_PROVENANCE_SQL}) o ON o.valid AND o.path LIKE '%.ndjson' "
     "AND o.window_start <= d AND d < o.window_end GROUP BY d"
 )
+
+# The accepted landed events as (id, epoch-ms time): objects whose name
+# carries a window and whose every line is one JSON object.
+_ACCEPTED_EVENTS_SQL = (
+    "WITH objs AS (SELECT path, bool_and(coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false)) "
+    "AS all_ok FROM feed_lines GROUP BY path) "
+    "SELECT json_extract_string(line, '$.id') AS id, "
+    "TRY_CAST(TRY_CAST(json_extract_string(line, '$.properties.time') AS DOUBLE) AS BIGINT) AS t "
+    "FROM feed_lines JOIN objs USING (path) WHERE all_ok AND regexp_matches(regexp_extract(path, '[^/]*$'), "
+    "'[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}')"
+)
+WINDOW_COUNTS_SQL = (
+    f"WITH w AS ({MONTH_WINDOWS_SQL}), e AS ({_ACCEPTED_EVENTS_SQL}) "
+    "SELECT w.request_id, w.window_start, w.window_end, count(DISTINCT e.id) AS n FROM w "
+    "LEFT JOIN e ON e.id IS NOT NULL AND e.t IS NOT NULL "
+    "AND make_timestamp(e.t * 1000) >= w.window_start AND make_timestamp(e.t * 1000) < w.window_end "
+    "WHERE w.split_time GROUP BY ALL"
+)
