@@ -266,10 +266,11 @@ LANDING_COVERAGE_SQL = (
 # The accepted landed events as (id, epoch-ms time): objects whose name
 # carries a window and whose every line is one JSON object.
 _ACCEPTED_EVENTS_SQL = (
-    "WITH objs AS (SELECT path, bool_and(coalesce(json_valid(line) AND json_type(line) = 'OBJECT', false)) "
+    "WITH objs AS (SELECT path, bool_and(CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END) "
     "AS all_ok FROM feed_lines GROUP BY path) "
-    "SELECT json_extract_string(line, '$.id') AS id, "
-    "TRY_CAST(TRY_CAST(json_extract_string(line, '$.properties.time') AS DOUBLE) AS BIGINT) AS t "
+    "SELECT CASE WHEN json_valid(line) THEN json_extract_string(line, '$.id') END AS id, "
+    "TRY_CAST(TRY_CAST(CASE WHEN json_valid(line) THEN json_extract_string(line, '$.properties.time') END "
+    "AS DOUBLE) AS BIGINT) AS t "
     "FROM feed_lines JOIN objs USING (path) WHERE all_ok AND regexp_matches(regexp_extract(path, '[^/]*$'), "
     "'[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}')"
 )
