@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline.session import shared_dir
+from faultline.session import run_dir
 
 # A word is a run of characters other than ASCII white space.  bytes.split()
 # uses the same six separators.
@@ -42,12 +42,14 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, list[
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+    """Compute ``df`` once, as a table in the shared checkpoint folder, and read it from there.
 
-    Later jobs neither repeat the work nor lose it with an executor.
+    Later jobs neither repeat the work nor lose it with an executor, and Spark
+    knows the table's true size when it plans a join.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    path = run_dir(df.sparkSession, "corpus")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.common import id_and_text, rows_of
-
 UNDETERMINED = "und"
 # Distinct words a task remembers between texts.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 
 
 def letters_of(word: str) -> str:
@@ -42,83 +39,77 @@ def grams_of(word: str, n: int) -> list[str]:
 class LanguageModel:
     """Costs (negative log10 of the relative frequency) of words and n-grams in each language.
 
-    A word or n-gram that a language lacks costs ``missing`` there.
+    ``rows`` says in which row of ``costs`` a word or n-gram is; n-grams are
+    listed by their length.  What a language lacks costs ``missing`` there.
     """
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
-    longest: int
-    missing: float
-    _known: dict[str, int] = field(default_factory=dict, repr=False)
-    _costs: list[np.ndarray] = field(default_factory=list, repr=False)
+    words: dict[str, int]
+    grams: list[dict[str, int]]
+    costs: np.ndarray
 
     @classmethod
-    def fit(cls, counts: Iterable[tuple[str, str, int]], longest: int = 5, missing: float = 7.0) -> LanguageModel:
+    def fit(cls, counts: Iterable[tuple[str, str, int]], longest: int = 4, missing: float = 7.0) -> LanguageModel:
         """Build the model from (language, word, count)."""
-        by_word: dict[str, Counter] = defaultdict(Counter)
-        by_gram: dict[str, Counter] = defaultdict(Counter)
+        tables: list[dict[str, Counter]] = [defaultdict(Counter) for _ in range(longest + 1)]
         for language, word, count in counts:
-            by_word[word][language] += count
+            tables[0][word][language] += count
             for n in range(1, longest + 1):
                 for gram in grams_of(word, n):
-                    by_gram[gram][language] += count
-        languages = sorted({language for seen in by_word.values() for language in seen})
-
-        def costs(table: dict[str, Counter], kind) -> dict[str, np.ndarray]:
-            totals: Counter = Counter()
-            for key, seen in table.items():
-                for language, count in seen.items():
-                    totals[language, kind(key)] += count
-            return {key: np.array([min(missing, math.log10(totals[x, kind(key)] / seen[x])) if seen[x] else missing
-                                   for x in languages]) for key, seen in table.items()}
-
-        return cls(languages, costs(by_word, lambda _: 0), costs(by_gram, len), longest, missing)
-
-    def word_costs(self, word: str) -> np.ndarray | None:
-        """A word's cost in each language; none if nothing in it was ever seen.
-
-        A known word has its own costs.  For an unknown one, the longest n-grams
-        of which any is known are averaged.
+                    tables[n][gram][language] += count
+        languages = sorted({language for seen in tables[0].values() for language in seen})
+        costs, rows = [], []
+        for table in tables:
+            rows.append({key: len(costs) + n for n, key in enumerate(table)})
+            seen = np.array([[found[x] for x in languages] for found in table.values()], float).reshape(len(table), -1)
+            share = seen / np.maximum(seen.sum(axis=0), 1)
+            costs.extend(np.minimum(missing, -np.log10(np.maximum(share, 10.0 ** -missing))))
+        return cls(languages, rows[0], rows[1:], np.array(costs))
+
+    def rows_of(self, word: str) -> tuple[int, ...]:
+        """The rows of which a word's cost is the mean; none if nothing in it was ever seen.
+
+        A known word has its own row.  An unknown one has those of its longest
+        n-grams of which any is known.
         """
         core = letters_of(word)
-        if not core:
-            return None
-        if (own := self.words.get(core)) is not None:
-            return own
-        for n in range(self.longest, 0, -1):
-            if found := [self.grams[g] for g in grams_of(core, n) if g in self.grams]:
-                return np.mean(found, axis=0)
-        return None
-
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The language of the cheapest average word, and its probability against the others."""
+        if core in self.words:
+            return (self.words[core],)
+        for n in range(len(self.grams), 0, -1):
+            table = self.grams[n - 1]
+            if found := tuple(table[g] for g in grams_of(core, n) if g in table):
+                return found
+        return ()
+
+    def predict(self, text: str | None, memory: dict[str, tuple[int, ...]]) -> tuple[str, float]:
+        """The language of the cheapest average word, and its probability against the others.
+
+        ``memory`` keeps the rows of words between calls.
+        """
         if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        counts = Counter(text.lower().split())
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-            self._costs.clear()
-        rows, times = [], []
-        for word, count in counts.items():
-            if (row := self._known.get(word)) is None:
-                costs = self.word_costs(word)
-                row = -1 if costs is None else len(self._costs)
-                self._known[word] = row
-                if costs is not None:
-                    self._costs.append(costs)
-            if row >= 0:
-                rows.append(self._costs[row])
-                times.append(count)
+        if len(memory) > REMEMBERED_WORDS:
+            memory.clear()
+        rows, weights = [], []
+        for word, count in Counter(text.lower().split()).items():
+            found = memory.get(word)
+            if found is None:
+                found = memory[word] = self.rows_of(word)
+            if len(found) == 1:
+                rows.append(found[0])
+                weights.append(count)
+            elif found:
+                rows += found
+                weights += [count / len(found)] * len(found)
         if not rows:
             return self.languages[0], 1 / len(self.languages)
-        mean = np.average(rows, axis=0, weights=times)
+        mean = np.array(weights) @ self.costs[rows] / sum(weights)
         best = int(mean.argmin())
         return self.languages[best], float(1 / np.sum(10 ** (mean[best] - mean)))
 
 
-def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows_per_language: int = 2000,
-        words_per_language: int = 50_000, longest: int = 5) -> LanguageModel:
+def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows_per_language: int = 500,
+        words_per_language: int = 10_000, longest: int = 4) -> LanguageModel:
     """Learn a model from labelled rows.
 
     At most ``rows_per_language`` rows of each language are read, those whose
@@ -132,29 +123,27 @@ def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows_per
     last = (rows.select("lang", "draw").withColumn("n", F.row_number().over(in_turn))
             .where(F.col("n") <= rows_per_language).groupBy("lang").agg(F.max("draw").alias("last")))
     words = (rows.join(last, "lang").where(F.col("draw") <= F.col("last"))
-             .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word"))
-             .select("lang", F.regexp_replace("word", r"^[^\p{L}]+|[^\p{L}]+$", "").alias("word"))
+             .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).groupBy("lang", "word").count()
+             .select("lang", F.regexp_replace("word", r"^[^\p{L}]+|[^\p{L}]+$", "").alias("word"), "count")
              .where(F.col("word").rlike(r"^[\p{L}'’-]+$"))
-             .groupBy("lang", "word").count())
+             .groupBy("lang", "word").agg(F.sum("count").alias("count")))
     by_count = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     kept = words.withColumn("n", F.row_number().over(by_count)).where(F.col("n") <= words_per_language).drop("n")
     return LanguageModel.fit(((r["lang"], r["word"], r["count"]) for r in kept.collect()), longest)
 
 
-def identify(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel) -> DataFrame:
-    """``id``, ``lang_pred`` and ``score`` (0 to 1) of every row, from its whole text.
+def language_of(text: Column, model: LanguageModel) -> Column:
+    """A struct of ``lang_pred`` and ``score`` (0 to 1) for a string column, from whole texts.
 
     ``lang_pred`` is ``und`` with score 0 for a text that is null or has no
     letter.  Languages that are equally likely are taken in alphabetical order.
     The score is the probability that one average word of the text gives to the
     language, so it doesn't approach 1 merely because a text is long.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, texts in rows_of(batches):
-            found = [model.predict(None if t is None else t.decode("utf-8", "replace")) for t in texts]
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array([x for x, _ in found], pa.string()), pa.array([s for _, s in found], pa.float64())],
-                ["id", "lang_pred", "score"])
-
-    rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, lang_pred string, score double")
+    memory: dict[str, tuple[int, ...]] = {}
+
+    @F.pandas_udf("lang_pred string, score double")
+    def predict(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([model.predict(t, memory) for t in texts], columns=["lang_pred", "score"])
+
+    return predict(text)

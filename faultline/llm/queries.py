@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import language, mixing, sharding, simhash
+from faultline.llm import contamination, language, mixing, sharding, simhash
 from faultline.llm.common import table
 
 # Sources take these weights in turn; the mix is 1.5 times the corpus and goes
@@ -31,8 +31,9 @@ def language_model(docs: DataFrame) -> language.LanguageModel:
 def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """In which language is each document?  A quarter of the documents is held out from training."""
     docs = table(spark, table_dir, "documents")
-    found = language.identify(docs, "doc_id", "text", language_model(docs))
-    return found.select(F.col("id").alias("doc_id"), (fold("id", 4) == 2).alias("held_out"), "lang_pred", "score")
+    found = language.language_of(F.col("text"), language_model(docs))
+    return docs.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), found.alias("x")).select(
+        "doc_id", "held_out", "x.*")
 
 
 def document_shards(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -54,3 +55,10 @@ def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     mixed = mixing.mix(table(spark, table_dir, "documents"), "doc_id", "text", "source",
                        SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
     return mixed.withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which documents hold passages of the benchmark, word for word or slightly changed?"""
+    found = contamination.find_passages(table(spark, table_dir, "documents"), "doc_id", "text",
+                                        table(spark, table_dir, "benchmark"), "item_id", "text")
+    return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})

@@ -29,10 +29,10 @@ def place(rows: DataFrame, key_col: str, weights: Mapping[int, float]) -> DataFr
     """Add ``shard`` and ``slot``, the row's place in its shard, counted from 0 without gaps.
 
     Within a shard rows lie in random but repeatable order of their keys; rows
-    with one key share its shard and lie next to each other.  ``rows`` must have
-    no columns of these two names; it should be stored, as it is read twice.
+    with one key share its shard and lie next to each other.  Columns that already
+    have these names are replaced.  ``rows`` should be stored, as it is read twice.
     """
-    drawn = rows.withColumns({"shard": rendezvous_shard(F.col(key_col), weights),
+    drawn = rows.drop("shard", "slot").withColumns({"shard": rendezvous_shard(F.col(key_col), weights),
                               "_order": unit_interval(F.xxhash64(F.col(key_col), F.lit("slot")))})
     return with_running_total(drawn, "shard", ["_order", key_col], F.lit(1), "slot").drop("_order")
 
