@@ -16,7 +16,7 @@ from faultline.session import run_dir
 WORD = r"[^\x20\x09-\x0D]+"
 
 # Rows that one task of a running total orders at once.
-ROWS_PER_RANGE = 20_000
+ROWS_PER_RANGE = 5_000
 
 
 def words_of(text: bytes | None) -> list[bytes]:

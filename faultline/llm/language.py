@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultline.llm.common import saved
+
 UNDETERMINED = "und"
 # Distinct words a task remembers between texts.
 REMEMBERED_WORDS = 500_000
@@ -120,7 +122,7 @@ def fit(labelled: DataFrame, id_col: str, text_col: str, lang_col: str, rows_per
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"),
                            F.xxhash64(F.col(id_col)).alias("draw")).where("text is not null and lang is not null")
     in_turn = Window.partitionBy("lang").orderBy("draw")
-    last = (rows.select("lang", "draw").withColumn("n", F.row_number().over(in_turn))
+    last = saved(rows.select("lang", "draw").withColumn("n", F.row_number().over(in_turn))
             .where(F.col("n") <= rows_per_language).groupBy("lang").agg(F.max("draw").alias("last")))
     words = (rows.join(last, "lang").where(F.col("draw") <= F.col("last"))
              .select("lang", F.explode(F.split(F.lower("text"), r"\s+")).alias("word")).groupBy("lang", "word").count()

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import contamination, language, mixing, sharding, simhash
+from faultline.llm import backoff, contamination, language, mixing, sharding, simhash
 from faultline.llm.common import table
 
 # Sources take these weights in turn; the mix is 1.5 times the corpus and goes
@@ -62,3 +62,10 @@ def benchmark_leaks(spark: SparkSession, table_dir: str) -> DataFrame:
     found = contamination.find_passages(table(spark, table_dir, "documents"), "doc_id", "text",
                                         table(spark, table_dir, "benchmark"), "item_id", "text")
     return found.withColumnsRenamed({"id": "doc_id", "item": "item_id"})
+
+
+def document_likelihood(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How likely is each document under a bigram model?  A seventh of the documents is held out from training."""
+    scored = backoff.score_texts(table(spark, table_dir, "documents"), "doc_id", "text", fold("doc_id", 7) != 2)
+    return scored.withColumnRenamed("id", "doc_id").withColumn("held_out", fold("doc_id", 7) == 2).select(
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
