@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline.llm import backoff, contamination, language, mixing, sharding, simhash
-from faultline.llm.common import table
+from faultline.llm import backoff, contamination, fertility, language, mixing, passages, resampling, sharding, simhash
+from faultline.llm.common import saved, table
 
 # Sources take these weights in turn; the mix is 1.5 times the corpus and goes
 # through no source more than twice.
@@ -69,3 +69,26 @@ def document_likelihood(spark: SparkSession, table_dir: str) -> DataFrame:
     scored = backoff.score_texts(table(spark, table_dir, "documents"), "doc_id", "text", fold("doc_id", 7) != 2)
     return scored.withColumnRenamed("id", "doc_id").withColumn("held_out", fold("doc_id", 7) == 2).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shared_passages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which passages occur in several documents, and in which should they go?"""
+    found = passages.repeated_passages(table(spark, table_dir, "documents"), "doc_id", "text")
+    return found.withColumnsRenamed({"id": "doc_id", "first_id": "first_doc_id"})
+
+
+def tokenizer_quality(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Which documents does a public tokenizer split unlike others of their language?"""
+    return fertility.judge(table(spark, table_dir, "documents"), "doc_id", "text", "lang").withColumnRenamed("id", "doc_id")
+
+
+def target_like_documents(spark: SparkSession, table_dir: str, target_rows: int = 5000) -> DataFrame:
+    """Which four fifths of the documents does a draw weighted towards good, non-toxic text choose?
+
+    The target is a bounded sample of ``target_rows`` documents labelled so.
+    """
+    docs, labels = table(spark, table_dir, "documents"), table(spark, table_dir, "labels")
+    good = saved(labels.where("quality = 1 and coalesce(toxic, 0) = 0").orderBy(F.xxhash64("doc_id"), "doc_id")
+                 .limit(target_rows).select("doc_id"))
+    chosen = resampling.resample(docs, "doc_id", "text", docs.join(good, "doc_id", "left_semi"), share=0.8)
+    return chosen.withColumnRenamed("id", "doc_id")
