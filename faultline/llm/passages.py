@@ -59,8 +59,8 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> D
                                 "paragraph long, shingles binary")
 
 
-def _bands(texts: DataFrame, rows: int, bands: int, seed: int = 11) -> DataFrame:
-    """``paragraph``, ``copies`` and the ``key`` of each of its MinHash bands."""
+def _bands(places: DataFrame, rows: int, bands: int, seed: int = 11) -> DataFrame:
+    """``paragraph`` and the ``key`` of each of its MinHash bands."""
     odds = np.random.default_rng(seed).integers(0, 2**63, (rows * bands, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,10 +79,9 @@ def _bands(texts: DataFrame, rows: int, bands: int, seed: int = 11) -> DataFrame
                     keys.append(key.view(np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.tile(part.column("paragraph").to_numpy(), bands)),
-                     pa.array(np.tile(part.column("copies").to_numpy(), bands)), pa.array(np.concatenate(keys))],
-                    ["paragraph", "copies", "key"])
+                     pa.array(np.concatenate(keys))], ["paragraph", "key"])
 
-    return texts.select("paragraph", "copies", "shingles").mapInArrow(run, "paragraph long, copies long, key long")
+    return places.select("paragraph", "shingles").mapInArrow(run, "paragraph long, key long")
 
 
 @F.pandas_udf("double")
@@ -112,18 +111,24 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     document.  Shorter paragraphs than ``min_words`` (5 at least) are left
     alone; null and empty texts have none.
 
-    Equal paragraphs count once from here on.  The rest meet in MinHash bands.  In
-    each band bucket every paragraph is compared with the one that has most
-    copies; only those unlike it are compared with all others there.  What is
-    left out is a pair that this paragraph links anyway, so clusters lose
-    nothing, and a bucket of many versions of one text costs no more than its size.
+    Paragraphs meet in MinHash bands.  Only buckets that hold different texts
+    matter, and equal texts count once in them.  In each bucket every text is
+    compared with the one that has most copies; only those unlike it are compared
+    with all others there.  What is left out is a pair that this text links
+    anyway, so clusters lose nothing, and a bucket of many versions of one text
+    costs no more than its size.
     """
     places = saved(paragraphs(docs, id_col, text_col, max(min_words, SHINGLE_WORDS)))
-    texts = saved(places.groupBy("paragraph").agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
-    keyed = _bands(texts, band_rows, band_count(similarity, band_rows, recall))
-    shared = saved(keyed.groupBy("key").agg(F.count("*").alias("n"), F.max(F.struct("copies", "paragraph")).alias("top"))
-                   .where("n > 1").select("key", F.col("top.paragraph").alias("hub")))
-    members = saved(keyed.join(shared, "key").select("key", "hub", "paragraph"))
+    keyed = _bands(places, band_rows, band_count(similarity, band_rows, recall))
+    shared = saved(keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"))
+                   .where("low <> high").select("key"))
+    met = saved(keyed.join(shared, "key").distinct())
+    texts = saved(places.join(met.select("paragraph").distinct(), "paragraph", "left_semi").groupBy("paragraph")
+                  .agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
+    counted = met.join(texts.select("paragraph", "copies"), "paragraph")
+    hubs = counted.groupBy("key").agg(F.max(F.struct("copies", "paragraph")).alias("top")).select(
+        "key", F.col("top.paragraph").alias("hub"))
+    members = saved(met.join(hubs, "key"))
     to_hub = saved(_similar(members.where("hub <> paragraph").select(F.col("hub").alias("a"), F.col("paragraph").alias("b"))
                             .distinct(), texts, similarity))
     unlike = members.join(to_hub.where("not similar"), (F.col("hub") == F.col("a")) & (F.col("paragraph") == F.col("b")),
