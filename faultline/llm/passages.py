@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -59,7 +60,7 @@ def paragraphs(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> D
                                 "paragraph long, shingles binary")
 
 
-def _bands(places: DataFrame, rows: int, bands: int, seed: int = 11) -> DataFrame:
+def _bands(places: DataFrame, rows: int, bands: int, seed: int) -> DataFrame:
     """``paragraph`` and the ``key`` of each of its MinHash bands."""
     odds = np.random.default_rng(seed).integers(0, 2**63, (rows * bands, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -101,8 +102,41 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
         "_one", "_two")
 
 
+def _buckets(texts: DataFrame, rows: int, similarity: float, recall: float) -> DataFrame:
+    """``key`` and ``paragraph`` of every MinHash bucket that holds different texts, each text once."""
+    keyed = _bands(texts, rows, band_count(similarity, rows, recall), seed=rows)
+    shared = saved(keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"))
+                   .where("low <> high").select("key"))
+    return saved(keyed.join(shared, "key").distinct())
+
+
+def _bucket_links(met: DataFrame, texts: DataFrame, similarity: float,
+                  crowd: float) -> tuple[list[DataFrame], DataFrame]:
+    """Links ``a``, ``b`` that join what is similar in each bucket, and the texts of buckets left for finer bands.
+
+    Every text is compared with the one of its bucket that has most copies; only
+    those unlike it are compared with all others there.  What is left out is a
+    pair that this text links anyway.  A bucket of more than ``crowd`` texts, some
+    of them unlike, is left for finer bands instead.
+    """
+    counted = met.join(texts.select("paragraph", "copies"), "paragraph")
+    hubs = counted.groupBy("key").agg(F.max(F.struct("copies", "paragraph")).alias("top"), F.count("*").alias("n"))
+    members = saved(met.join(hubs.select("key", "n", F.col("top.paragraph").alias("hub")), "key")
+                    .where("hub <> paragraph"))
+    to_hub = saved(_similar(members.select(F.col("hub").alias("a"), F.col("paragraph").alias("b")).distinct(),
+                            texts, similarity))
+    unlike = saved(members.join(to_hub.where("not similar"), (F.col("hub") == F.col("a")) & (F.col("paragraph") == F.col("b")),
+                                "left_semi"))
+    others = (unlike.where(F.col("n") <= crowd).select("key", F.col("paragraph").alias("a"))
+              .join(members.select("key", F.col("paragraph").alias("b")), "key").where("a <> b")
+              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    crowded = met.join(unlike.where(F.col("n") > crowd).select("key").distinct(), "key", "left_semi")
+    return ([to_hub.where("similar").select("a", "b"), _similar(others, texts, similarity).where("similar").select("a", "b")],
+            texts.join(crowded.select("paragraph").distinct(), "paragraph", "left_semi"))
+
+
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 10, similarity: float = 0.8,
-                      band_rows: int = 3, recall: float = 0.98) -> DataFrame:
+                      recall: float = 0.98, band_rows: int = 3, fine_rows: int = 8, crowd: int = 50) -> DataFrame:
     """Paragraphs that also occur in another document, word for word or nearly.
 
     Returns one row per such place: ``id``, ``start`` and ``length`` (UTF-8
@@ -111,34 +145,20 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     document.  Shorter paragraphs than ``min_words`` (5 at least) are left
     alone; null and empty texts have none.
 
-    Paragraphs meet in MinHash bands.  Only buckets that hold different texts
-    matter, and equal texts count once in them.  In each bucket every text is
-    compared with the one that has most copies; only those unlike it are compared
-    with all others there.  What is left out is a pair that this text links
-    anyway, so clusters lose nothing, and a bucket of many versions of one text
-    costs no more than its size.
+    Paragraphs meet in MinHash bands, tuned so that two of the given similarity
+    do with probability ``recall``, and are then compared exactly.  Only buckets
+    with different texts matter, and equal texts count once in them.  Where many
+    versions of one text crowd a bucket, they are dealt out again by bands of
+    more minima, which only closer texts share.
     """
     places = saved(paragraphs(docs, id_col, text_col, max(min_words, SHINGLE_WORDS)))
-    keyed = _bands(places, band_rows, band_count(similarity, band_rows, recall))
-    shared = saved(keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"))
-                   .where("low <> high").select("key"))
-    met = saved(keyed.join(shared, "key").distinct())
+    met = _buckets(places, band_rows, similarity, recall)
     texts = saved(places.join(met.select("paragraph").distinct(), "paragraph", "left_semi").groupBy("paragraph")
                   .agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
-    counted = met.join(texts.select("paragraph", "copies"), "paragraph")
-    hubs = counted.groupBy("key").agg(F.max(F.struct("copies", "paragraph")).alias("top")).select(
-        "key", F.col("top.paragraph").alias("hub"))
-    members = saved(met.join(hubs, "key"))
-    to_hub = saved(_similar(members.where("hub <> paragraph").select(F.col("hub").alias("a"), F.col("paragraph").alias("b"))
-                            .distinct(), texts, similarity))
-    unlike = members.join(to_hub.where("not similar"), (F.col("hub") == F.col("a")) & (F.col("paragraph") == F.col("b")),
-                          "left_semi")
-    others = (unlike.select("key", F.col("paragraph").alias("a"))
-              .join(members.where("hub <> paragraph").select("key", F.col("paragraph").alias("b")), "key").where("a <> b")
-              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = to_hub.where("similar").select("a", "b").union(
-        _similar(others, texts, similarity).where("similar").select("a", "b"))
-    linked = components(links)
+    links, crowded = _bucket_links(met, texts, similarity, crowd)
+    crowded = saved(crowded)
+    fine_links, _ = _bucket_links(_buckets(crowded, fine_rows, similarity, recall), crowded, similarity, math.inf)
+    linked = components(reduce(DataFrame.union, links + fine_links))
     clustered = places.drop("shingles").join(linked, F.col("paragraph") == F.col("node"), "left").select(
         "id", "start", "length", "words", F.coalesce("component", "paragraph").alias("cluster"))
     across = clustered.groupBy("cluster").agg(F.min("id").alias("first_id"), F.max("id").alias("_last")).where(
