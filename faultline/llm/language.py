@@ -63,7 +63,7 @@ class LanguageModel:
         costs, rows = [], []
         for table in tables:
             rows.append({key: len(costs) + n for n, key in enumerate(table)})
-            seen = np.array([[found[x] for x in languages] for found in table.values()], float).reshape(len(table), -1)
+            seen = np.array([[found[x] for x in languages] for found in table.values()], float).reshape(len(table), len(languages))
             share = seen / np.maximum(seen.sum(axis=0), 1)
             costs.extend(np.minimum(missing, -np.log10(np.maximum(share, 10.0 ** -missing))))
         return cls(languages, rows[0], rows[1:], np.array(costs))

@@ -10,7 +10,7 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.common import id_and_text, rows_of, saved
@@ -85,13 +85,17 @@ def _bands(places: DataFrame, rows: int, bands: int, seed: int) -> DataFrame:
     return places.select("paragraph", "shingles").mapInArrow(run, "paragraph long, key long")
 
 
-@F.pandas_udf("double")
-def jaccard(one: pd.Series, two: pd.Series) -> pd.Series:
+def jaccard(one: Column, two: Column) -> Column:
     """The shared part of two sets of packed 32-bit shingle hashes."""
     def compare(a: bytes, b: bytes) -> float:
         x, y = set(memoryview(a).cast("I")), set(memoryview(b).cast("I"))
         return len(x & y) / len(x | y)
-    return pd.Series([compare(a, b) for a, b in zip(one, two)], dtype=float)
+
+    @F.pandas_udf("double")
+    def compared(ones: pd.Series, twos: pd.Series) -> pd.Series:
+        return pd.Series([compare(a, b) for a, b in zip(ones, twos)], dtype=float)
+
+    return compared(one, two)
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
