@@ -20,16 +20,19 @@ def is_json_object(text: Column) -> Column:
 
     The JSON parser stops after the first complete value, so ``{"a":1} junk``
     would parse.  Wrapping the text in brackets turns trailing content into a
-    syntax error or a second array element, which ``json_array_length`` (a
-    parse that skips over values without building them) exposes.  The first
+    syntax error or a second array element, and wrapping it as the value of a
+    member turns it into a syntax error or a second member; no trailing content
+    closes both.  Neither parse builds the values it skips over.  The first
     and last non-blank characters must be braces, and a strict parse must not
     flag the text as corrupt (single quotes, NaN).
     """
     wrapped = F.concat(F.lit("["), text, F.lit("]"))
+    as_member = F.concat(F.lit('{"value":'), text, F.lit("}"))
     strict = F.from_json(text, _STRICT_PROBE,
                          {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT})
     return F.coalesce(
         (F.json_array_length(wrapped) == 1)
+        & (F.size(F.json_object_keys(as_member)) == 1)
         & F.ltrim(text, F.lit(_WS)).startswith("{")
         & F.rtrim(text, F.lit(_WS)).endswith("}")
         & strict[_CORRUPT].isNull(),

@@ -49,8 +49,8 @@ def to_java(pattern: str) -> str:
     return "".join(out)
 
 
-# Rule 1 (island): one or two words before "island", after an optional "the ".
-ISLAND_PATTERN = r"(?:the )?(\w+ ?\w+) island"
+# Rule 1 (island): one or two words between "of " or "of the " and "island".
+ISLAND_PATTERN = r"of (?:the )?(\w+ ?\w+) island"
 # Rule 2 (direction): coast, bay and compass phrases, removed wherever they occur.
 # Alternatives are tried in the order written, so "north" wins over "northern".
 DIRECTION_PATTERN = (

@@ -128,7 +128,8 @@ def upsert_monthly(spark: SparkSession, path: str, delta: DataFrame, time_col: s
         return {"touched": 0, "emptied": 0}
     touched_df = spark.createDataFrame([(m,) for m in touched_rows], T.StructType(
         [T.StructField(MONTH_COL, T.DateType())]))
-    kept = (target.join(F.broadcast(touched_df), MONTH_COL, "left_semi")
+    # Events without a time have a month of their own, the null one.
+    kept = (target.join(F.broadcast(touched_df), target[MONTH_COL].eqNullSafe(touched_df[MONTH_COL]), "left_semi")
             .join(delta_keys, key, "left_anti"))
     rewritten = kept.unionByName(delta_m.select(*target.columns))
     from faultline import session
@@ -158,9 +159,8 @@ def _clear_months(spark: SparkSession, path: str, schema: T.StructType, months)
     try:
         data_cols = ", ".join(f"`{f.name}`" for f in data_fields)
         for month in months:
-            if month is None:
-                continue
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({MONTH_COL} = DATE'{month.isoformat()}') "
+            value = "NULL" if month is None else f"DATE'{month.isoformat()}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({MONTH_COL} = {value}) "
                       f"SELECT {data_cols} FROM {empty}")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")

@@ -71,21 +71,18 @@ def event_days(events: DataFrame, id_col: str = "id", time_col: str = "propertie
             .distinct())
 
 
-def count_windows(windows: DataFrame, days: DataFrame, keys: list[str]) -> DataFrame:
+def count_windows(windows: DataFrame, days: DataFrame) -> DataFrame:
     """Distinct ids per window.
 
-    ``windows`` holds ``keys`` plus ``window_start``/``window_end``.  Each window
-    is exploded into its days and joined to ``days`` on the day; an id seen on
-    several days of a window counts once.  The window-day table is bounded by
-    the calendar span of the plan, not by the data, and is broadcast so that a
-    day with a burst of events does not land in one reducer.  Windows without
-    events count 0.
+    ``windows`` holds ``window_start`` and ``window_end``.  Each window is exploded into its days and joined to ``days`` on the day; an id seen on
+    several days of a window counts once.  A window that several requests share
+    is counted once.  Windows without events count 0.
     """
-    wdays = windows.select(*keys, F.explode(F.sequence(
+    span = ["window_start", "window_end"]
+    wdays = windows.select(*span).distinct().select(*span, F.explode(F.sequence(
         F.col("window_start"), F.date_sub(F.col("window_end"), 1))).alias("day"))
-    counted = (days.join(F.broadcast(wdays), "day")
-               .groupBy(*keys).agg(F.count_distinct("id").alias("n")))
-    return (windows.join(counted, keys, "left")
+    counted = days.join(wdays, "day").groupBy(*span).agg(F.count_distinct("id").alias("n"))
+    return (windows.join(counted, span, "left")
             .withColumn("n", F.coalesce(F.col("n"), F.lit(0).cast("long"))))
 
 
@@ -106,7 +103,6 @@ def iterative_split(month_plan: DataFrame, days: DataFrame, limit: int = FEED_LI
     """Split until every window fits ``limit``: months, then 7-day pieces,
     then single days, recounting every piece.  All three levels are counted
     in one join, then the coarsest level that fits is kept."""
-    keys = ["request_id", "level", "window_start"]
     months = month_plan.select("request_id", F.lit(0).alias("level"), "window_start", "window_end",
                                F.col("window_start").alias("month_start"),
                                F.lit(None).cast("date").alias("week_start"))
@@ -119,7 +115,7 @@ def iterative_split(month_plan: DataFrame, days: DataFrame, limit: int = FEED_LI
                   .select("request_id", F.lit(2).alias("level"), "w.window_start", "w.window_end",
                           "month_start", "week_start"))
     candidates = months.unionByName(weeks).unionByName(day_pieces)
-    counted = count_windows(candidates, days, keys)
+    counted = count_windows(candidates, days)
     month_n = counted.where("level = 0").select("request_id", "month_start", F.col("n").alias("month_n"))
     week_n = counted.where("level = 1").select("request_id", "week_start", F.col("n").alias("week_n"))
     ranked = (counted.join(month_n, ["request_id", "month_start"], "left")
@@ -137,7 +133,7 @@ def coverage(objects: DataFrame, first_day: str, end_day: str) -> DataFrame:
     reported range before being exploded into days.
     """
     lo, hi = F.to_date(F.lit(first_day)), F.to_date(F.lit(end_day))
-    clipped = objects.select(F.greatest("window_start", lo).alias("s"),
+    clipped = objects.dropna(subset=["window_start", "window_end"]).select(F.greatest("window_start", lo).alias("s"),
                              F.least("window_end", hi).alias("e")).where("s < e")
     per_day = (clipped.select(F.explode(F.sequence("s", F.date_sub("e", 1))).alias("day"))
                .groupBy("day").agg(F.count(F.lit(1)).alias("n_objects")))

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,17 +81,31 @@ def plan_windows(requests: DataFrame, lines: DataFrame, limit: int = params.FEED
     months = windows.month_windows(checked)
     scanned = landing.scan(lines)
     days = windows.event_days(scanned.select("id", F.col("properties.time").alias("properties_time")))
-    counts = windows.count_windows(months.where("split_time"), days, ["request_id", "window_start"])
+    counts = windows.count_windows(months.where("split_time"), days)
     plan = windows.adaptive_windows(months, counts, limit)
     plan = plan.join(checked.select("request_id", "replace"), "request_id")
     return plan.withColumn("path", landing.landing_key(
         F.col("window_start"), F.col("window_end"), F.col("split_time")))
 
 
+def _fetched(spark: SparkSession, root: str) -> DataFrame:
+    """The lines this run has landed so far."""
+    try:
+        return landing.read_landing_store(spark, f"{root}/landing")
+    except AnalysisException as exc:
+        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], "path string, line string")
+
+
 def run_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, lines: DataFrame,
              history: DataFrame, load_ts: str, root: str, fetcher: Fetcher | None = None,
              stop_after: str | None = None) -> DataFrame:
-    """Run (or resume) a range load under ``root``; returns the merged history."""
+    """Run (or resume) a range load under ``root``; returns the merged history.
+
+    A window that an earlier attempt has landed under ``root`` isn't fetched
+    again, and a fetched object replaces the lines it had before.
+    """
     ledger = Ledger(spark, root)
     done = ledger.done()
     if "committed" in done:
@@ -106,7 +121,8 @@ def run_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, lines
     landed = objects.select("path")
     if "landed" not in done:
         pending = (plan.join(landed, "path", "left_anti")
-                   .unionByName(plan.where("replace")).dropDuplicates(["path"]))
+                   .unionByName(plan.where("replace")).dropDuplicates(["path"])
+                   .join(_fetched(spark, root).select("path").distinct(), "path", "left_anti"))
         if fetcher is not None:
             fetched = fetcher(pending)
             landing.write_ndjson(fetched.withColumn("line_no", F.monotonically_increasing_id()),
@@ -116,17 +132,13 @@ def run_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, lines
             raise StopRun("landed")
 
     existing = plan.join(landed, "path", "left_semi").select("path").distinct()
-    loaded_lines = lines.join(F.broadcast(existing), "path", "left_semi")
-    if fetcher is not None:
-        try:
-            loaded_lines = loaded_lines.unionByName(landing.read_landing_store(spark, f"{root}/landing"))
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-                raise
+    fetched = _fetched(spark, root)
+    loaded_lines = (lines.join(existing, "path", "left_semi")
+                    .join(fetched.select("path").distinct(), "path", "left_anti").unionByName(fetched))
     scanned = landing.scan(loaded_lines)
     rows = shape.conform_features(scanned.drop("window_start", "window_end"))
     per_object = land_plans.dedupe_per_object(rows)
-    versions = per_object.join(F.broadcast(scanned.select("path", "window_start").distinct()), "path")
+    versions = landing.provenance(per_object).drop("window_end", "valid")
     merged = hist.merge_versions(history, versions, [F.col("window_start"), F.col("path")],
                                  hist.ts_literal(load_ts))
     merged.write.mode("overwrite").parquet(f"{root}/history")

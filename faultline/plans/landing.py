@@ -46,8 +46,7 @@ def landed_event_days(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def _counted_months(spark: SparkSession, table_dir: str) -> DataFrame:
     split = planned_months(spark, table_dir).where("split_time")
-    return windows.count_windows(split, landed_event_days(spark, table_dir),
-                                 ["request_id", "window_start"])
+    return windows.count_windows(split, landed_event_days(spark, table_dir))
 
 
 def window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -74,8 +73,7 @@ def iterative_window_split(spark: SparkSession, table_dir: str) -> DataFrame:
 def window_overflow_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Planned split windows whose recount still exceeds the feed limit."""
     planned = planned_windows(spark, table_dir).where("split_time")
-    counted = windows.count_windows(planned, landed_event_days(spark, table_dir),
-                                    ["request_id", "window_start"])
+    counted = windows.count_windows(planned, landed_event_days(spark, table_dir))
     return (counted.where(F.col("n") > params.FEED_LIMIT)
             .select("request_id", "window_start", "window_end", "n"))
 
@@ -202,10 +200,10 @@ def explode_features(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def response_landing_key(window_start, window_end):
-    """Landing key of a fetched window given as timestamps."""
-    fmt = "yyyy-MM-dd'T'HH:mm:ss"
-    name = F.format_string("earthquake_%s_%s.ndjson", F.date_format(window_start, fmt),
-                           F.date_format(window_end, fmt))
+    """Landing key of a fetched window given as timestamps: its dates, by which
+    the scan knows it, then its times of day."""
+    parts = [F.date_format(t, fmt) for fmt in ("yyyy-MM-dd", "HHmmss") for t in (window_start, window_end)]
+    name = F.format_string("earthquake_%s_%s_%s-%s.ndjson", *parts)
     return F.concat_ws("/", F.lit(landing.LANDING_PREFIX), F.date_format(window_start, "yyyy"),
                        F.date_format(window_start, "MM"), name)
 
@@ -217,12 +215,12 @@ def land_latest_responses(spark: SparkSession, classified: DataFrame, root: str)
     chosen = responses.latest_per_window(classified).withColumn(
         "path", response_landing_key(F.col("window_start"), F.col("window_end")))
     lines = chosen.select("window_start", "window_end", "response_id", "path",
-                          F.posexplode("features").alias("line_no", "line"))
+                          F.posexplode_outer("features").alias("line_no", "line"))
     landing.write_ndjson(lines.select("path", "line_no", "line"), f"{root}/objects")
     (chosen.select("path", "window_start", "window_end", "response_id", "n_features",
                    F.current_timestamp().alias("landed_at"))
            .write.mode("append").parquet(f"{root}/_landed"))
-    return lines.select("window_start", "window_end", "response_id",
+    return lines.where("line is not null").select("window_start", "window_end", "response_id",
                         F.col("line_no").cast("int").alias("line_no"), "line")
 
 

@@ -123,8 +123,7 @@ def incremental_refresh(spark: SparkSession, history: DataFrame, root: str) -> l
         if target is None:
             incremental.write_monthly(delta, path, TIME_COL[layer])
         else:
-            incremental.upsert_monthly(spark, path, delta.select(
-                *[c for c in target.columns if c != incremental.MONTH_COL]), TIME_COL[layer])
+            incremental.upsert_monthly(spark, path, delta, TIME_COL[layer])
         table = incremental.read_monthly(spark, path).drop(incremental.MONTH_COL)
         n_rows, ok = check_layer(table, layer)
         results.append(LayerResult(layer, n_rows, ok, True))

@@ -56,28 +56,12 @@ def landing_key(window_start: Column, window_end: Column, split_time: Column) ->
 
 
 def read_landing_store(spark: SparkSession, root: str) -> DataFrame:
-    """Read a store written by ``write_ndjson`` as ``(path, line)`` rows."""
-    return (spark.read.text(root)
+    """Read a store written by ``write_ndjson`` as ``(path, line)`` rows.  An
+    empty object holds one blank line, which is no row."""
+    return (spark.read.text(root).where("value <> ''")
             .select(F.col("object_key").alias("path"), F.col("value").alias("line")))
 
 
-def read_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read NDJSON objects under ``root`` as ``(path, line)`` rows; ``path`` is
-    the key relative to ``root``.  A window landed as a directory of part files
-    reads as the directory's key."""
-    root = root.rstrip("/")
-    raw = spark.read.option("recursiveFileLookup", "true").text(root)
-    file_path = F.col("_metadata.file_path")
-    rel = F.regexp_replace(file_path, r"^.*?" + _escape(root) + "/", "")
-    # A directory-per-window layout: "<key>/part-....txt" reads as "<key>".
-    key = F.regexp_replace(rel, r"/part-[^/]*$", "")
-    return raw.select(key.alias("path"), F.col("value").alias("line"))
-
-
-def _escape(text: str) -> str:
-    return "".join("\\" + ch if ch in r".^$*+?()[]{}|\\" else ch for ch in text)
-
-
 def _typed_feature(raw: Column) -> Column:
     """The feature struct with every field converted to its load type."""
     props = raw["properties"]

@@ -8,6 +8,9 @@ from faultline import session
 
 # Tables whose rows carry enough work (JSON text, regex-heavy strings) that a
 # scan yielding fewer splits than the cluster has cores should be spread out.
+# Only a session that asks for it by this setting shuffles them; it suits single
+# files on one machine.
+SPREAD_SETTING = "spark.faultline.spreadSmallScans"
 SPREAD_TABLES = {"feed_lines", "feed_responses", "quake_history"}
 
 
@@ -15,7 +18,8 @@ def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``table_dir`` (``<dir>/<name>.parquet``)."""
     session.prepare(spark)
     df = spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
-    return ensure_parallelism(df) if name in SPREAD_TABLES else df
+    spread = spark.conf.get(SPREAD_SETTING, "false") == "true"
+    return ensure_parallelism(df) if spread and name in SPREAD_TABLES else df
 
 
 def ensure_parallelism(df: DataFrame) -> DataFrame:

@@ -9,8 +9,7 @@ from faultline.functions import places
 CASES = [
     ("12 km SSW of Anchor Point, Alaska", "alaska", "alaska"),
     ("5km NW of The Geysers, CA", "ca", "california"),
-    # "island" also matches inside "islands", so rule 1 decides this one.
-    ("Rat Islands, Aleutian Islands, Alaska", "aleutian islands, alaska", "aleutian"),
+    ("Rat Islands, Aleutian Islands, Alaska", "aleutian islands, alaska", "aleutian islands, alaska"),
     ("south of the Fiji Islands", "south of the fiji islands", "fiji"),
     ("east of the South Sandwich Islands", "east of the south sandwich islands", "south sandwich"),
     ("off the coast of Oregon", "off the coast of oregon", "oregon"),

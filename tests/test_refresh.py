@@ -68,3 +68,16 @@ def test_layer_checks(spark):
     assert refresh.check_layer(df, "staging") == (3, False)
     assert refresh.check_layer(df.where("id is not null"), "staging") == (2, True)
     assert refresh.check_layer(df.where("id is not null"), "current") == (2, False)
+
+
+def test_upsert_keeps_replaces_and_moves_events_without_a_time(spark, tmp_path):
+    path = str(tmp_path / "current")
+    jan, t0, t1 = dt.datetime(2024, 1, 5), dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1)
+    incremental.write_monthly(_rows(spark, [("a", None, t0, 1.0), ("b", None, t0, 2.0), ("c", None, t0, 3.0)]),
+                              path, "properties_time")
+    incremental.upsert_monthly(spark, path, _rows(spark, [("a", None, t1, 1.5), ("b", jan, t1, 2.5)]), "properties_time")
+    rows = lambda: sorted((r.id, r.properties_time, r.v) for r in spark.read.parquet(path).collect())
+    assert rows() == [("a", None, 1.5), ("b", jan, 2.5), ("c", None, 3.0)]
+    # The last events without a time get one, which leaves their month empty.
+    incremental.upsert_monthly(spark, path, _rows(spark, [("a", jan, t1, 1.6), ("c", jan, t1, 3.6)]), "properties_time")
+    assert rows() == [("a", jan, 1.6), ("b", jan, 2.5), ("c", jan, 3.6)]

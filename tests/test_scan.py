@@ -1,10 +1,14 @@
 """Scanning landed lines: strict JSON, object rejection, lenient typing, fingerprints."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from faultline import schemas
+from faultline.functions import jsontext
 from faultline.functions.fingerprint import fingerprint
 from faultline.operators import shape
+from faultline.plans.landing import land_latest_responses
 from faultline.sources import landing
 
 GOOD = "usgs/2023/01/earthquake_2023-01-01_2023-02-01.ndjson"
@@ -76,3 +80,23 @@ def test_landing_round_trip(spark, tmp_path):
     landing.write_ndjson(lines.where("path = 'k/b.ndjson'").withColumn("line", F.lit('{"id":"4"}')), root)
     back = sorted(r["line"] for r in landing.read_landing_store(spark, root).collect())
     assert back == ['{"id":"1","x":{"y":null}}', '{"id":"2"}', '{"id":"4"}']
+
+
+def test_text_that_closes_its_own_wrapping_is_not_one_object(spark):
+    # Made-up lines with trailing content.
+    texts = ['{"a":1}', '{"a":1}] [{"b":1}', '{"a":1},"c":{"b":1}', '{"a":1} {"b":1}', ' {"a":{}} ']
+    df = spark.createDataFrame([(t,) for t in texts], "line string")
+    assert [r[0] for r in df.select(jsontext.is_json_object(F.col("line"))).collect()] == [True, False, False, False, True]
+
+
+def test_landed_windows_scan_back_and_an_empty_refetch_clears_its_object(spark, tmp_path):
+    schema = ("response_id long, window_start timestamp, window_end timestamp, requested_at timestamp, ok boolean, "
+              "n_features int, features array<string>")
+    hour = [dt.datetime(2027, 1, 3, h) for h in (0, 1, 2, 3)]
+    lines = [f'{{"type":"Feature","id":"e{n}","properties":{{"mag":{n}}}}}' for n in range(3)]
+    land = lambda *rows: land_latest_responses(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+    stored = lambda: sorted(r.id for r in landing.scan(landing.read_landing_store(spark, f"{tmp_path}/objects")).collect())
+    land((1, hour[0], hour[1], hour[3], True, 2, lines[:2]), (2, hour[1], hour[2], hour[3], True, 1, lines[2:]))
+    assert stored() == ["e0", "e1", "e2"]
+    land((3, hour[0], hour[1], hour[3], True, 0, []))
+    assert stored() == ["e2"]
