@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
@@ -25,26 +26,34 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str = "id") -> DataFrame
             .select(F.lit(table_name).alias("table_name"), F.col(key).alias("id"), "n"))
 
 
-def member_names(lines: DataFrame, line_col: str = "line", max_depth: int = 6) -> DataFrame:
+def _walk(struct: T.StructType, name: str, path: str) -> Iterator[tuple[str, str, bool]]:
+    """Name, path and whether its kind varies, of every leaf of a merged schema."""
+    for field in struct.fields:
+        own, at = f"{name}_{field.name}" if name else field.name, f"{path}['{field.name}']"
+        if isinstance(field.dataType, T.StructType):
+            yield from _walk(field.dataType, own, at)
+        else:
+            yield own, at, isinstance(field.dataType, T.VariantType)
+
+
+def member_names(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Distinct flattened member names of JSON objects in ``line_col``.
 
-    Object members are joined with ``_``; arrays and scalars are leaves.  Each
-    level maps an object's members to their JSON text and descends into the
-    values that are themselves objects, up to ``max_depth`` levels.
+    Object members are joined with ``_``; arrays and scalars are leaves, at any
+    depth.  One pass merges the schemas of all lines.  Members that are objects
+    in some lines and something else in others are entered in a further pass.
     """
-    level = lines.select(F.explode(F.from_json(F.col(line_col), "map<string,string>")).alias("name", "v"))
-    leaves = []
-    for _ in range(max_depth):
-        keys = F.json_object_keys(F.col("v"))
-        leaves.append(level.where(keys.isNull()).select("name"))
-        level = (level.where(keys.isNotNull())
-                 .select("name", F.explode(F.from_json(F.col("v"), "map<string,string>")).alias("k", "v2"))
-                 .select(F.concat_ws("_", "name", "k").alias("name"), F.col("v2").alias("v")))
-    leaves.append(level.select("name"))
-    out = leaves[0]
-    for extra in leaves[1:]:
-        out = out.unionByName(extra)
-    return out.distinct().withColumnRenamed("name", "column_name")
+    values = lines.select(F.try_parse_json(line_col).alias("value"))
+    names, entered = set(), [("", "$")]
+    while entered:
+        members = [F.try_variant_get("value", path, "variant") for _, path in entered]
+        merged = values.agg(*(F.schema_of_variant_agg(F.when(F.schema_of_variant(m).startswith("OBJECT"), m))
+                              for m in members)).first()
+        found = [leaf for (name, path), schema in zip(entered, merged) if schema.startswith("OBJECT")
+                 for leaf in _walk(T.DataType.fromDDL(schema.replace("OBJECT<", "STRUCT<")), name, path)]
+        names |= {name for name, _, _ in found}
+        entered = [(name, path) for name, path, varies in found if varies]
+    return lines.sparkSession.createDataFrame([(name,) for name in sorted(names)], "column_name string")
 
 
 def drift(source_names: DataFrame, target_names: Sequence[str]) -> DataFrame:

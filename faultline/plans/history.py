@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline import schemas
+from faultline import schemas, session
 from faultline.operators import history as hist
 from faultline.plans import landing as land_plans
 from faultline.plans import params
@@ -41,8 +41,8 @@ def load_ts():
 
 
 def first_load_history(spark: SparkSession, table_dir: str) -> DataFrame:
-    """A new history from the landed batch, when none exists yet."""
-    return hist.first_load(landed_batch(spark, table_dir), load_ts())
+    """A new history table from the landed batch, when none exists yet."""
+    return session.stored(hist.first_load(landed_batch(spark, table_dir), load_ts()), "history")
 
 
 def scd2_expire(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -56,8 +56,9 @@ def scd2_insert(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def scd2_merge(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The history after merging the landed batch."""
-    return hist.merge(history_table(spark, table_dir), landed_batch(spark, table_dir), load_ts())
+    """The history table after merging the landed batch, which is computed once."""
+    batch = session.stored(landed_batch(spark, table_dir), "batch")
+    return session.stored(hist.merge(history_table(spark, table_dir), batch, load_ts()), "history")
 
 
 def accepted_object_batches(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,10 +74,10 @@ def accepted_object_batches(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def batch_history_replay(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The history rebuilt from nothing by merging every accepted object in
-    landing order, each at its landing time."""
+    """The history table rebuilt from nothing by merging every accepted object
+    in landing order, each at its landing time."""
     batches = accepted_object_batches(spark, table_dir)
-    return hist.replay(batches, "landed_at", [F.col("landed_at"), F.col("path")])
+    return session.stored(hist.replay(batches, "landed_at", [F.col("landed_at"), F.col("path")]), "history")
 
 
 def history_as_of(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline import schemas
+from faultline import schemas, session
 from faultline.functions import places, times
+from faultline.operators import incremental
 from faultline.plans import params
 from faultline.sources.tables import read_table
 
@@ -79,14 +80,21 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---- reports over the history -------------------------------------------------
 
+def _by_month(df: DataFrame, name: str, time_col: str) -> DataFrame:
+    """Store a layer partitioned by event month and read it back."""
+    path = session.run_dir(df.sparkSession, name)
+    incremental.write_monthly(df, path, time_col)
+    return incremental.read_monthly(df.sparkSession, path).select(df.columns)
+
+
 def staging_model(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Staging rows (full build)."""
-    return staging(history_table(spark, table_dir))
+    """The staging table (full build), stored by event month."""
+    return _by_month(staging(history_table(spark, table_dir)), "staging", schemas.EVENT_TIME)
 
 
 def current_model(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current rows (full build)."""
-    return current_table(spark, table_dir)
+    """The current table (full build), stored by event month."""
+    return _by_month(current_table(spark, table_dir), "current", schemas.EVENT_TIME)
 
 
 def event_time_cutoff(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -96,8 +104,8 @@ def event_time_cutoff(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def mart_model(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The reporting mart (full build)."""
-    return mart_table(spark, table_dir)
+    """The reporting mart (full build), stored by event month."""
+    return _by_month(mart_table(spark, table_dir), "mart", "time")
 
 
 def epoch_millis(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job needs for correct results: event times are UTC, and
 # timestamps before 1900 (the feed starts in 1568) must survive a Parquet
@@ -68,6 +68,13 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a new table under the shared folder and read it from there."""
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -2,21 +2,31 @@
 
 import pytest
 
+from faultline.operators import history as hist
 from faultline.plans import dashboard, history, landing, models, refresh
 
 from .conftest import data_dir
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
+
+def _merged(spark, table_dir):
+    return hist.merge(history.history_table(spark, table_dir), history.landed_batch(spark, table_dir), history.load_ts())
+
+
+def _replayed(spark, table_dir):
+    return hist.replay(history.accepted_object_batches(spark, table_dir), "landed_at", ["landed_at", "path"])
+
+
 PLANS = {
-    "scd2_merge": history.scd2_merge,
-    "batch_history_replay": history.batch_history_replay,
+    "scd2_merge": _merged,
+    "batch_history_replay": _replayed,
     "top_places": dashboard.top_places,
     "window_counts": landing.window_counts,
     "iterative_window_split": landing.iterative_window_split,
     "version_diffs": history.version_diffs,
     "high_water_filter": refresh.high_water_filter,
-    "mart_model": models.mart_model,
+    "mart_model": models.mart_table,
 }
 
 
@@ -32,7 +42,7 @@ def test_no_cartesian_or_python(spark, name):
 
 
 def test_filters_reach_the_scan(spark):
-    plan = _plan(models.mart_model(spark, data_dir("sf0.001")))
+    plan = _plan(models.mart_table(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(is_valid), IsNotNull(properties_time), EqualTo(is_valid,true)" in plan
 
 
