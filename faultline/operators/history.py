@@ -49,11 +49,11 @@ def batch_per_id(conformed: DataFrame, landed_at: DataFrame | None = None) -> Da
     object landed last, then the greater path and fingerprint (deterministic).
 
     ``conformed`` carries ``path`` lineage; ``landed_at`` maps ``path`` to its
-    landing time (one row per object, so it is broadcast).
+    landing time.
     """
     df = conformed
     if landed_at is not None:
-        df = df.join(F.broadcast(landed_at.select("path", "landed_at")), "path", "left")
+        df = df.join(landed_at.select("path", "landed_at"), "path", "left")
     else:
         df = df.withColumn("landed_at", F.lit(None).cast("timestamp"))
     df = df.withColumn("_fp", fingerprint(PAYLOAD))

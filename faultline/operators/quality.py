@@ -26,14 +26,13 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str = "id") -> DataFrame
             .select(F.lit(table_name).alias("table_name"), F.col(key).alias("id"), "n"))
 
 
-def _walk(struct: T.StructType, name: str, path: str) -> Iterator[tuple[str, str, bool]]:
-    """Name, path and whether its kind varies, of every leaf of a merged schema."""
+def _walk(struct: T.StructType, name: str, path: str) -> Iterator[tuple[str, str, T.DataType]]:
+    """Name, path and type of every member of a merged schema, at any depth."""
     for field in struct.fields:
         own, at = f"{name}_{field.name}" if name else field.name, f"{path}['{field.name}']"
+        yield own, at, field.dataType
         if isinstance(field.dataType, T.StructType):
             yield from _walk(field.dataType, own, at)
-        else:
-            yield own, at, isinstance(field.dataType, T.VariantType)
 
 
 def member_names(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -41,18 +40,24 @@ def member_names(lines: DataFrame, line_col: str = "line") -> DataFrame:
 
     Object members are joined with ``_``; arrays and scalars are leaves, at any
     depth.  One pass merges the schemas of all lines.  Members that are objects
-    in some lines and something else in others are entered in a further pass.
+    in some lines and something else in others are entered in a further pass; a
+    last one finds those that are null in some lines, which are leaves there.
     """
     values = lines.select(F.try_parse_json(line_col).alias("value"))
-    names, entered = set(), [("", "$")]
+    names, objects, entered = set(), [], [("", "$")]
     while entered:
         members = [F.try_variant_get("value", path, "variant") for _, path in entered]
         merged = values.agg(*(F.schema_of_variant_agg(F.when(F.schema_of_variant(m).startswith("OBJECT"), m))
                               for m in members)).first()
         found = [leaf for (name, path), schema in zip(entered, merged) if schema.startswith("OBJECT")
                  for leaf in _walk(T.DataType.fromDDL(schema.replace("OBJECT<", "STRUCT<")), name, path)]
-        names |= {name for name, _, _ in found}
-        entered = [(name, path) for name, path, varies in found if varies]
+        objects += [(name, path) for name, path, kind in found if isinstance(kind, T.StructType)]
+        names |= {name for name, _, kind in found if not isinstance(kind, T.StructType)}
+        entered = [(name, path) for name, path, kind in found if isinstance(kind, T.VariantType)]
+    if objects:
+        nulls = values.agg(*(F.bool_or(F.is_variant_null(F.try_variant_get("value", path, "variant")))
+                             for _, path in objects)).first()
+        names |= {name for (name, _), null in zip(objects, nulls) if null}
     return lines.sparkSession.createDataFrame([(name,) for name in sorted(names)], "column_name string")
 
 

@@ -62,15 +62,9 @@ def scd2_merge(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def accepted_object_batches(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Per accepted object, its batch (one row per id) with the object's
-    landing time and window."""
-    conformed = land_plans.scanned(spark, table_dir)
-    from faultline.operators import shape
-    rows = shape.conform_features(conformed.drop("window_start", "window_end"))
-    batches = land_plans.dedupe_per_object(rows)
-    windows = conformed.select("path", "window_start", "window_end").distinct()
-    return (batches.join(F.broadcast(landed_times(spark, table_dir)), "path", "left")
-            .join(F.broadcast(windows), "path", "left"))
+    """Per accepted object, its batch (one row per id) with the object's landing time."""
+    return land_plans.dedupe_per_object(land_plans.conformed(spark, table_dir)).join(
+        landed_times(spark, table_dir), "path", "left")
 
 
 def batch_history_replay(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -211,14 +211,25 @@ def fetched_batch(responses: DataFrame, start: str, end: str) -> DataFrame:
     return best.select(*schemas.FLAT_COLUMNS)
 
 
-def daily_catch_up(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Merge fetched features from the cursor's date up to today."""
-    history = read_table(spark, table_dir, "quake_history").select(*schemas.HISTORY_COLUMNS)
+def catch_up(spark: SparkSession, history: DataFrame, responses: DataFrame, today: str, load_ts: str,
+             root: str) -> DataFrame:
+    """Merge what was fetched for the days from the history's last event up to ``today``.
+
+    The fetched windows of those days are landed under ``root``, except those a
+    stopped run has landed there before.  Returns the stored history.
+    """
     start = hist_plans.cursor(history).first()["cursor_date"].isoformat()
-    responses = read_table(spark, table_dir, "feed_responses")
-    root = session.run_dir(spark, "daily")
-    land_plans.land_latest_responses(spark, land_plans.responses.classify(responses), f"{root}/landing")
-    batch = fetched_batch(responses, start, params.TODAY)
-    merged = hist.merge(history, batch, hist.ts_literal(params.LOAD_TS))
+    planned = land_plans.responses.classify(responses).where(
+        (F.col("window_end") >= F.to_timestamp(F.lit(start))) & (F.col("window_start") < F.to_timestamp(F.lit(today))))
+    land_plans.land_latest_responses(spark, land_plans.not_yet_landed(spark, planned, f"{root}/landing"),
+                                     f"{root}/landing")
+    merged = hist.merge(history, fetched_batch(responses, start, today), hist.ts_literal(load_ts))
     merged.write.mode("overwrite").parquet(f"{root}/history")
     return spark.read.parquet(f"{root}/history")
+
+
+def daily_catch_up(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Merge fetched features from the cursor's date up to today."""
+    history = read_table(spark, table_dir, "quake_history").select(*schemas.HISTORY_COLUMNS)
+    return catch_up(spark, history, read_table(spark, table_dir, "feed_responses"), params.TODAY, params.LOAD_TS,
+                    session.run_dir(spark, "daily"))

@@ -7,6 +7,7 @@ documents (``feed_responses``).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,29 +40,29 @@ def month_windows(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def landed_event_days(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distinct (day, id) pairs of the accepted landed features."""
+    """Distinct (day, id) pairs of the accepted landed features, stored, as plans count them several times."""
     scanned = landing.scan(read_table(spark, table_dir, "feed_lines"))
-    return windows.event_days(scanned.select("id", F.col("properties.time").alias("properties_time")))
-
-
-def _counted_months(spark: SparkSession, table_dir: str) -> DataFrame:
-    split = planned_months(spark, table_dir).where("split_time")
-    return windows.count_windows(split, landed_event_days(spark, table_dir))
+    return session.stored(windows.event_days(
+        scanned.select("id", F.col("properties.time").alias("properties_time"))), "event-days")
 
 
 def window_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Distinct landed events per monthly window of the split requests."""
-    return _counted_months(spark, table_dir).select("request_id", "window_start", "window_end", "n")
+    split = planned_months(spark, table_dir).where("split_time")
+    return windows.count_windows(split, landed_event_days(spark, table_dir)).select(
+        "request_id", "window_start", "window_end", "n")
 
 
-def planned_windows(spark: SparkSession, table_dir: str, limit: int = params.FEED_LIMIT) -> DataFrame:
+def planned_windows(spark: SparkSession, table_dir: str, days: DataFrame) -> DataFrame:
+    """The windows of every valid request, cut where ``days`` holds more events than the feed returns."""
     months = planned_months(spark, table_dir)
-    return windows.adaptive_windows(months, _counted_months(spark, table_dir), limit)
+    counts = windows.count_windows(months.where("split_time"), days)
+    return session.stored(windows.adaptive_windows(months, counts, params.FEED_LIMIT), "plan")
 
 
 def adaptive_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Monthly windows, with those over the feed limit cut into 7-day pieces."""
-    return planned_windows(spark, table_dir)
+    return planned_windows(spark, table_dir, landed_event_days(spark, table_dir))
 
 
 def iterative_window_split(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -72,8 +73,8 @@ def iterative_window_split(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def window_overflow_report(spark: SparkSession, table_dir: str) -> DataFrame:
     """Planned split windows whose recount still exceeds the feed limit."""
-    planned = planned_windows(spark, table_dir).where("split_time")
-    counted = windows.count_windows(planned, landed_event_days(spark, table_dir))
+    days = landed_event_days(spark, table_dir)
+    counted = windows.count_windows(planned_windows(spark, table_dir, days).where("split_time"), days)
     return (counted.where(F.col("n") > params.FEED_LIMIT)
             .select("request_id", "window_start", "window_end", "n"))
 
@@ -98,7 +99,7 @@ def window_paths(plan: DataFrame) -> DataFrame:
 
 def pending_windows(spark: SparkSession, table_dir: str) -> DataFrame:
     """Planned windows that need a fetch: replace is set or the exact object is missing."""
-    plan = window_paths(planned_windows(spark, table_dir))
+    plan = window_paths(planned_windows(spark, table_dir, landed_event_days(spark, table_dir)))
     replace = valid_requests(spark, table_dir).select("request_id", "replace")
     landed = read_table(spark, table_dir, "landing_objects").select("path")
     missing = plan.join(landed, "path", "left_anti")
@@ -208,6 +209,17 @@ def response_landing_key(window_start, window_end):
                        F.date_format(window_start, "MM"), name)
 
 
+def not_yet_landed(spark: SparkSession, classified: DataFrame, root: str) -> DataFrame:
+    """The responses whose window ``land_latest_responses`` hasn't landed under ``root``."""
+    try:
+        landed = spark.read.parquet(f"{root}/_landed").select("window_start", "window_end").distinct()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return classified
+    return classified.join(landed, ["window_start", "window_end"], "left_anti")
+
+
 def land_latest_responses(spark: SparkSession, classified: DataFrame, root: str) -> DataFrame:
     """Write the latest usable response of each window as one NDJSON object
     per window under ``root`` and record every landed window, empty ones

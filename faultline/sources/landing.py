@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultline import schemas
+from faultline import schemas, session
 from faultline.functions import jsontext
 
 # The window in an object name: two ISO dates joined by an underscore.
@@ -80,48 +80,18 @@ def _typed_feature(raw: Column) -> Column:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Parse each ``(path, line)`` row: ``well_formed`` and the typed ``feature``.
-
-    The JSON text is parsed once into a column of its own; the typed struct is
-    built from that column in a second projection, which the optimizer keeps
-    separate because the parse is referenced by every field.
-    """
-    raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
-    ok = jsontext.is_json_object(F.col("line"))
-    parsed = lines.select("path", "line", ok.alias("well_formed"), raw.alias("_raw"))
-    return parsed.select(
-        "path", "line", "well_formed",
-        F.when(F.col("well_formed"), _typed_feature(F.col("_raw"))).alias("feature"),
-    )
-
-
-def object_status(lines: DataFrame) -> DataFrame:
-    """One row per object present in ``lines``: whether it is accepted.
-
-    Accepted means its name carries a window and none of its lines is
-    malformed.  The result has one row per landing object, so its size is
-    bounded by the number of load windows, not by the number of lines.
-    """
-    per_object = (lines.select("path", jsontext.is_json_object(F.col("line")).alias("ok"))
-                  .groupBy("path").agg(F.min(F.col("ok").cast("int")).alias("all_ok")))
-    return (provenance(per_object)
-            .select("path", "window_start", "window_end",
-                    (F.col("valid") & (F.col("all_ok") == 1)).alias("accepted")))
-
-
 def scan(lines: DataFrame) -> DataFrame:
     """The accepted features: ``path``, ``window_start``, ``window_end`` and the
     nested, typed feature columns ``id``, ``type``, ``properties``, ``geometry``.
 
-    Rejected objects are left out whole; every line of an accepted object is
-    well formed, so lines are only parsed, not checked again.  The object
-    table is joined by broadcast: it holds one row per landing object (bounded
-    by the window plan), never one per line.
+    An object is rejected whole if its name carries no window or one of its
+    lines is malformed.  Only the keys of objects with a malformed line are
+    stored; Spark then knows how few they are when it plans the join, and every
+    line of the other objects is parsed once, where it lies.
     """
-    status = object_status(lines).where("accepted").drop("accepted")
+    broken = session.stored(quarantine(lines).select("path").distinct(), "broken-objects")
     raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
-    parsed = (lines.join(F.broadcast(status), "path")
+    parsed = (provenance(lines.join(broken, "path", "left_anti")).where("valid")
               .select("path", "window_start", "window_end", raw.alias("_raw")))
     return (parsed.select("path", "window_start", "window_end",
                           _typed_feature(F.col("_raw")).alias("feature"))

@@ -1,14 +1,15 @@
 """Merging landed objects into the version history as they arrive.
 
-The source is a file stream of landed lines ``(path, line, landed_at)``; an
-object's lines arrive together in one file.  Each micro-batch runs the batch
+The source is a file stream of landed lines ``(path, line, landed_at)``; all
+lines of an object arrive before the next trigger.  Each micro-batch runs the batch
 scan (objects with a malformed line or no window in their name are
 rejected), reduces every object to one row per event, and extends each
 event's version chain from its valid version: consecutive equal payloads
 collapse, a superseded version is closed at its successor's landing time.
 
-The history is an append-only version log partitioned by micro-batch id:
-a closed version is appended again in its closed form, never rewritten in
+The history is an append-only version log partitioned by a bucket of the event
+id and by micro-batch id; a micro-batch reads only the buckets of its own events.
+A closed version is appended again in its closed form, never rewritten in
 place.  Re-running a micro-batch after a failure overwrites only its own
 partition, so a restart from the checkpoint neither loses nor duplicates rows.
 ``history_view`` folds the log into the SCD2 table.
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faultline import schemas
+from faultline import schemas, session
 from faultline.functions.fingerprint import fingerprint
 from faultline.operators import history as hist
 from faultline.operators import shape
@@ -33,6 +34,8 @@ LINE_SCHEMA = T.StructType([
     T.StructField("landed_at", T.TimestampType()),
 ])
 BATCH_COL = "batch_id"
+BUCKET_COL = "id_bucket"
+BUCKETS = 32
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,12 +61,14 @@ def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root
     scanned = landing.scan(batch.select("path", "line"))
     rows = shape.conform_features(scanned.drop("window_start", "window_end"))
     landed = batch.select("path", "landed_at").distinct()
-    versions = dedupe_per_object(rows).join(F.broadcast(landed), "path")
-    versions = versions.withColumn("_existing", F.lit(False))
+    versions = session.stored(dedupe_per_object(rows).join(landed, "path")
+                              .withColumn("_existing", F.lit(False)), "micro-batch")
+    bucket = F.pmod(F.xxhash64("id"), F.lit(BUCKETS)).cast("int")
 
     log = _read_or_none(spark, f"{root}/log")
     if log is not None:
-        log = log.where(F.col(BATCH_COL) != batch_id)
+        touched = [row[0] for row in versions.select(bucket).distinct().collect()]
+        log = log.where((F.col(BATCH_COL) != batch_id) & F.col(BUCKET_COL).isin(touched))
         valid = (history_view(log).where("is_valid")
                  .join(versions.select("id").distinct(), "id", "left_semi"))
         prior = valid.select(*schemas.FLAT_COLUMNS, F.lit(None).cast("string").alias("path"),
@@ -89,9 +94,10 @@ def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root
         *schemas.FLAT_COLUMNS, F.col("_next").isNull().alias("is_valid"),
         F.col("landed_at").alias("valid_from"), F.col("_next").alias("valid_to"),
         fingerprint(schemas.PAYLOAD_COLUMNS).alias("hash_value"))
-    (closed_prior.unionByName(fresh).withColumn(BATCH_COL, F.lit(batch_id))
+    (closed_prior.unionByName(fresh).withColumns({BATCH_COL: F.lit(batch_id), BUCKET_COL: bucket})
+     .hint("rebalance", BUCKET_COL)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH_COL).parquet(f"{root}/log"))
+     .partitionBy(BUCKET_COL, BATCH_COL).parquet(f"{root}/log"))
 
     # The last object holding each event, for the current-state view.
     seen = versions.select("id", "path", "landed_at", schemas.REVISION_TIME, "properties_mag")
@@ -101,12 +107,10 @@ def merge_micro_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root
      .partitionBy(BATCH_COL).parquet(f"{root}/sightings"))
 
 
-def start(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1,
-          available_now: bool = True):
+def start(spark: SparkSession, source_dir: str, root: str, available_now: bool = True):
     """Start the merge stream over ``source_dir`` (Parquet files of landed
     lines); state, log and checkpoint live under ``root``."""
-    stream = (spark.readStream.schema(LINE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    stream = spark.readStream.schema(LINE_SCHEMA).parquet(source_dir)
     writer = (stream.writeStream
               .foreachBatch(lambda df, batch_id: merge_micro_batch(spark, df, batch_id, root))
               .option("checkpointLocation", f"{root}/_checkpoint"))

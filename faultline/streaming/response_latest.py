@@ -4,7 +4,9 @@ Responses are classified as they arrive; usable ones are exploded into
 features and folded into a stateful aggregate per event id that keeps the
 feature with the greatest revision time (then the later fetch, then the
 larger response id).  The aggregate's state lives in the checkpoint, so the
-query restarts where it stopped.  A second query appends every failed
+query restarts where it stopped.  Each trigger writes only the events it changed,
+to a partition of its own, so a repeated trigger replaces what it wrote before.
+A second query appends every failed
 response to a report table so that no fetch error is swallowed.
 """
 
@@ -25,6 +27,7 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("status_code", T.IntegerType()),
     T.StructField("body", T.StringType()),
 ])
+CHANGE_SCHEMA = "id string, response_id long, updated long, mag double, batch_id long"
 
 
 def feature_revisions(classified: DataFrame) -> DataFrame:
@@ -44,10 +47,9 @@ def latest_per_event(revisions: DataFrame) -> DataFrame:
             .select("id", "b.response_id", "b.updated", "b.mag"))
 
 
-def start(spark: SparkSession, source_dir: str, root: str, files_per_trigger: int = 1):
+def start(spark: SparkSession, source_dir: str, root: str):
     """Start both queries over ``source_dir`` (Parquet files of responses)."""
-    stream = (spark.readStream.schema(RESPONSE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir))
+    stream = spark.readStream.schema(RESPONSE_SCHEMA).parquet(source_dir)
     classified = responses.classify(stream)
     failed = (classified.where(~F.col("ok"))
               .select("response_id", "window_start", "window_end", "requested_at", "status_code")
@@ -55,19 +57,22 @@ def start(spark: SparkSession, source_dir: str, root: str, files_per_trigger: in
               .option("checkpointLocation", f"{root}/_checkpoint_failed")
               .trigger(availableNow=True).start())
 
-    def write_latest(df: DataFrame, batch_id: int) -> None:
-        # Complete mode hands over the whole current result each trigger.
-        df.write.mode("overwrite").parquet(f"{root}/latest")
+    def write_changed(df: DataFrame, batch_id: int) -> None:
+        (df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(f"{root}/latest"))
 
     latest = (latest_per_event(feature_revisions(classified)).writeStream
-              .outputMode("complete").foreachBatch(write_latest)
+              .outputMode("update").foreachBatch(write_changed)
               .option("checkpointLocation", f"{root}/_checkpoint_latest")
               .trigger(availableNow=True).start())
     return failed, latest
 
 
 def latest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/latest")
+    """One row per event: what the last trigger that changed it wrote."""
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{root}/latest")
+    last = F.max_by(F.struct("response_id", "updated", "mag"), "batch_id")
+    return changes.groupBy("id").agg(last.alias("b")).select("id", "b.response_id", "b.updated", "b.mag")
 
 
 def failures(spark: SparkSession, root: str) -> DataFrame:
