@@ -30,11 +30,3 @@ def fingerprint(columns: Sequence[str]) -> Column:
     if len(columns) > 63:
         raise ValueError("a fingerprint covers at most 63 columns")
     return F.xxhash64(null_mask(columns), *[F.col(c) for c in columns])
-
-
-def payload_equal(left: str, right: str, columns: Sequence[str]) -> Column:
-    """Null-safe equality of ``columns`` between two aliased frames."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}"))
-    return cond

@@ -12,11 +12,6 @@ def epoch_millis(ms: Column) -> Column:
     return F.timestamp_millis(ms)
 
 
-def millis_of(ts: Column) -> Column:
-    """A timestamp as epoch milliseconds."""
-    return F.unix_millis(ts)
-
-
 def calendar_parts(ts: Column) -> dict[str, Column]:
     """UTC year, month and day of week (Sunday = 1) as longs.
 

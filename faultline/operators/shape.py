@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faultline import schemas
-from faultline.functions.fingerprint import fingerprint
 
 
 def _flat_columns(dtype: T.StructType, prefix: str, parent: Column | None) -> list[Column]:
@@ -71,11 +70,6 @@ def conform_features(scanned: DataFrame, lineage: Sequence[str] = ("path",)) ->
     return conform(split_coordinates(flat), lineage=lineage)
 
 
-def with_fingerprint(df: DataFrame, name: str = "hash_value",
-                     payload: Sequence[str] = tuple(schemas.PAYLOAD_COLUMNS)) -> DataFrame:
-    return df.withColumn(name, fingerprint(list(payload)))
-
-
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """One row per ``keys``: the row with the greatest ``order`` tuple.
 
