@@ -228,6 +228,8 @@ def land_latest_responses(spark: SparkSession, classified: DataFrame, root: str)
         "path", response_landing_key(F.col("window_start"), F.col("window_end")))
     lines = chosen.select("window_start", "window_end", "response_id", "path",
                           F.posexplode_outer("features").alias("line_no", "line"))
+    # A line break within JSON text is white space between members; in strings it is escaped.
+    lines = lines.withColumn("line", F.translate("line", "\r\n", "  "))
     landing.write_ndjson(lines.select("path", "line_no", "line"), f"{root}/objects")
     (chosen.select("path", "window_start", "window_end", "response_id", "n_features",
                    F.current_timestamp().alias("landed_at"))
@@ -242,6 +244,16 @@ def land_responses(spark: SparkSession, table_dir: str) -> DataFrame:
     return land_latest_responses(spark, classified_responses(spark, table_dir), root)
 
 
+def land_and_reload_round_trip(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The features that the landing store gives back once the latest usable response of every window is landed."""
+    root = session.run_dir(spark, "landing")
+    land_latest_responses(spark, classified_responses(spark, table_dir), root)
+    landed = spark.read.parquet(f"{root}/_landed").select("path", "window_start", "window_end")
+    features = landing.scan(landing.read_landing_store(spark, f"{root}/objects"), keep=["line"])
+    return features.drop("window_start", "window_end").join(landed, "path").select(
+        "window_start", "window_end", "id", F.col("properties.updated").alias("updated"), F.col("line").alias("feature"))
+
+
 # ---- reference SQL (DuckDB) --------------------------------------------------------
 
 _STRICT_DATE = ("CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "

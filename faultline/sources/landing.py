@@ -12,6 +12,8 @@ quarantine), and so is an object whose name carries no window.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def landing_key(window_start: Column, window_end: Column, split_time: Column) ->
 def read_landing_store(spark: SparkSession, root: str) -> DataFrame:
     """Read a store written by ``write_ndjson`` as ``(path, line)`` rows.  An
     empty object holds one blank line, which is no row."""
-    return (spark.read.text(root).where("value <> ''")
+    return (spark.read.text(root, lineSep="\n").where("value <> ''")
             .select(F.col("object_key").alias("path"), F.col("value").alias("line")))
 
 
@@ -80,9 +82,10 @@ def _typed_feature(raw: Column) -> Column:
     )
 
 
-def scan(lines: DataFrame) -> DataFrame:
+def scan(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The accepted features: ``path``, ``window_start``, ``window_end`` and the
     nested, typed feature columns ``id``, ``type``, ``properties``, ``geometry``.
+    Columns of ``lines`` named in ``keep`` pass through.
 
     An object is rejected whole if its name carries no window or one of its
     lines is malformed.  Only the keys of objects with a malformed line are
@@ -92,10 +95,10 @@ def scan(lines: DataFrame) -> DataFrame:
     broken = session.stored(quarantine(lines).select("path").distinct(), "broken-objects")
     raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
     parsed = (provenance(lines.join(broken, "path", "left_anti")).where("valid")
-              .select("path", "window_start", "window_end", raw.alias("_raw")))
-    return (parsed.select("path", "window_start", "window_end",
+              .select("path", "window_start", "window_end", *keep, raw.alias("_raw")))
+    return (parsed.select("path", "window_start", "window_end", *keep,
                           _typed_feature(F.col("_raw")).alias("feature"))
-            .select("path", "window_start", "window_end", "feature.*"))
+            .select("path", "window_start", "window_end", *keep, "feature.*"))
 
 
 def quarantine(lines: DataFrame) -> DataFrame:

@@ -126,6 +126,19 @@ def test_responses_are_classified_and_the_last_of_each_window_landed(spark, tabl
     assert sorted((r.response_id, r.line_no, json.loads(r.line)["properties"]["mag"]) for r in landed) == [(1, 0, 1.0), (3, 0, 1.5)]
 
 
+def test_landed_features_come_back_whole(spark, tmp_path):
+    # A made-up document with line breaks between members and line separators inside a text.
+    place = "one\u2028two\u0085three\nfour"
+    body = document(feature("p", 1.0, 5, 1, place=place, unknown=None), feature("q", 2.0, 6, 1))
+    pretty = json.dumps(json.loads(body), indent=1, ensure_ascii=False).replace("\n", "\r\n")
+    schema = "response_id long, window_start timestamp, window_end timestamp, requested_at timestamp, status_code int, body string"
+    rows = [(1, DAYS[0], DAYS[1], DAYS[3], 200, pretty), (2, DAYS[1], DAYS[2], DAYS[2], 200, body), (3, DAYS[1], DAYS[2], DAYS[3], 200, document())]
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/feed_responses.parquet")
+    got = sorted(landing.land_and_reload_round_trip(spark, str(tmp_path)).collect(), key=lambda r: r.id)
+    assert [(r.window_start, r.window_end, r.id, r.updated) for r in got] == [(DAYS[0], DAYS[1], "p", 5), (DAYS[0], DAYS[1], "q", 6)]
+    assert [json.loads(r.feature) for r in got] == json.loads(body)["features"]
+
+
 def test_batches_and_new_columns_of_landed_lines(spark, tables):
     rows = landing.batch_dedupe(spark, tables).collect()
     assert sorted((r.path, r.id, r.properties_mag) for r in rows) == [(JANUARY, "a", 1.1), (JANUARY, "b", 2.0), (MARCH, "a", 1.2)]
