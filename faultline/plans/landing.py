@@ -182,6 +182,33 @@ def schema_drift(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality.drift(expanded, target)
 
 
+def unmerged_landings(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Landed objects that were rejected, or whose events or latest revisions the history lacks.
+
+    ``n_absent`` of an object's ``n_ids`` events are not in the history at all,
+    ``n_behind`` only with other revisions.
+    """
+    ok = landing.jsontext.is_json_object(F.col("line"))
+    raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, landing.jsontext.STRICT_JSON)
+    parsed = (read_table(spark, table_dir, "feed_lines").select("path", ok.alias("ok"), raw.alias("raw"))
+              .select("path", "ok", F.when(F.col("ok"), landing._typed_feature(F.col("raw"))).alias("feature")))
+    events = parsed.groupBy("path", F.col("feature.id").alias("id")).agg(
+        F.max("feature.properties.updated").alias("updated"), F.bool_and("ok").alias("ok"))
+    stored = read_table(spark, table_dir, "quake_history").select(
+        F.col("id").alias("stored_id"), F.col(schemas.REVISION_TIME).alias("stored_updated")).distinct()
+    known = stored.select(F.col("stored_id").alias("known_id")).distinct()
+    compared = (events.join(known, F.col("id") == F.col("known_id"), "left")
+                .join(stored, (F.col("id") == F.col("stored_id")) & F.col("updated").eqNullSafe(F.col("stored_updated")), "left"))
+    objects = landing.provenance(compared.groupBy("path").agg(
+        F.bool_and("ok").alias("ok"), F.count("id").alias("n_ids"),
+        F.count_if(F.col("id").isNotNull() & F.col("known_id").isNull()).alias("n_absent"),
+        F.count_if(F.col("known_id").isNotNull() & F.col("stored_id").isNull()).alias("n_behind")))
+    return (objects.withColumn("rejected", ~(F.col("ok") & F.col("valid")))
+            .where("rejected or n_absent > 0 or n_behind > 0")
+            .join(read_table(spark, table_dir, "landing_objects").select("path", "landed_at"), "path", "left")
+            .select("path", "landed_at", "rejected", "n_ids", "n_absent", "n_behind"))
+
+
 # ---- feed responses ------------------------------------------------------------------
 
 def classified_responses(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -148,6 +148,11 @@ def test_batches_and_new_columns_of_landed_lines(spark, tables):
     assert drift["properties_place"] == "missing" and "properties_mag" not in drift
 
 
+def test_unmerged_landings_are_rejected_absent_or_behind(spark, tables):
+    assert sorted(tuple(r) for r in landing.unmerged_landings(spark, tables).collect()) == [
+        (JANUARY, OBJECTS[0][1], False, 2, 1, 1), (FEBRUARY, OBJECTS[1][1], True, 1, 1, 0), (MARCH, OBJECTS[2][1], False, 1, 0, 1)]
+
+
 def test_reports_over_the_history(spark, tables):
     assert [(r.id, r.valid_from, r.changed) for r in history.version_diffs(spark, tables).collect()] == [
         ("x", LOADED, ["properties_mag", "properties_updated"])]
