@@ -89,8 +89,8 @@ def scan(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     An object is rejected whole if its name carries no window or one of its
     lines is malformed.  Only the keys of objects with a malformed line are
-    stored; Spark then knows how few they are when it plans the join, and every
-    line of the other objects is parsed once, where it lies.
+    stored; Spark then knows how few they are when it plans the join.  So lines
+    are read twice, to check them and to parse them, but not shuffled.
     """
     broken = session.stored(quarantine(lines).select("path").distinct(), "broken-objects")
     raw = F.from_json(F.col("line"), schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
