@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -42,37 +43,41 @@ def repeated_lines(text: bytes) -> int:
 
 
 class Vocabulary:
-    """Token counts of words under a SentencePiece model, which never joins words."""
+    """Tokens of words under a SentencePiece model, which never joins words."""
 
     def __init__(self, model: bytes):
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
-        size = self.pieces.get_piece_size()
-        self.is_byte = np.array([self.pieces.is_byte(n) for n in range(size)])
-        self.memory: dict[bytes, list[int]] = {}
+        self.is_byte = np.array([self.pieces.is_byte(n) for n in range(self.pieces.get_piece_size())])
+        self.memory: dict[int, bytes] = {}
 
-    def measures(self, text: bytes, chars: int) -> tuple[float, float, float] | tuple[None, None, None]:
+    def tokens(self, texts: list[bytes], words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of all words of ``texts``, whose hashes are ``words``, and where each word's begin and end."""
+        if len(self.memory) > REMEMBERED_WORDS:
+            self.memory.clear()
+        distinct, first, place = np.unique(words, return_index=True, return_inverse=True)
+        keys = distinct.tolist()
+        if unseen := [n for n, key in enumerate(keys) if key not in self.memory]:
+            written = b" ".join(texts).split()
+            found = self.pieces.encode([written[first[n]].decode("utf-8", "replace") for n in unseen], num_threads=1)
+            self.memory.update((keys[n], array("i", tokens).tobytes()) for n, tokens in zip(unseen, found))
+        packed = [self.memory[key] for key in keys]
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
+        ends = np.concatenate([[0], np.cumsum(sizes[place])])
+        shift = (np.cumsum(sizes) - sizes)[place] - ends[:-1]
+        return (np.frombuffer(b"".join(packed), np.int32)[np.arange(ends[-1]) + np.repeat(shift, sizes[place])], ends)
+
+    def measures(self, tokens: np.ndarray, chars: int) -> tuple[float, float, float] | tuple[None, None, None]:
         """Characters per token, share of byte-fallback tokens, and entropy of the tokens from 0 to 1.
 
         Entropy is relative to that of as many tokens all different.
         """
-        counts = Counter(text.split())
-        if not counts:
-            return None, None, None
-        if len(self.memory) > REMEMBERED_WORDS:
-            self.memory.clear()
-        if unseen := [word for word in counts if word not in self.memory]:
-            found = self.pieces.encode([word.decode("utf-8", "replace") for word in unseen], num_threads=1)
-            self.memory.update(zip(unseen, map(tuple, found)))
-        tokens = [self.memory[word] for word in counts]
-        flat = np.fromiter((token for word in tokens for token in word), np.int64)
-        times = np.repeat(list(counts.values()), [len(word) for word in tokens])
-        seen = np.bincount(flat, times, len(self.is_byte))
-        total = seen.sum()
+        total = len(tokens)
         if not total:
             return None, None, None
+        seen = np.bincount(tokens)
         some = seen[seen > 0] / total
         entropy = -(some * np.log2(some)).sum() / np.log2(total) if total > 1 else 1.0
-        return chars / total, seen[self.is_byte].sum() / total, float(entropy)
+        return chars / total, float(self.is_byte[tokens].mean()), float(entropy)
 
 
 def _measured(docs: DataFrame, id_col: str, text_col: str, group_col: str, model: bytes) -> DataFrame:
@@ -83,11 +88,12 @@ def _measured(docs: DataFrame, id_col: str, text_col: str, group_col: str, model
             texts = batch.column("text").to_pylist()
             for _, chunk in chunks(texts):
                 words, edges = hasher.words(chunk)
+                tokens, ends = vocabulary.tokens(chunk, words)
                 for text, a, b in zip(chunk, edges, edges[1:]):
                     decoded = text.decode("utf-8", "replace")
                     chars = len(decoded) - sum(map(decoded.count, SPACES))
                     rows.append((b - a, chars, sum(text.count(s) for s in SYMBOLS), repeated_lines(text),
-                                 repeated_words(words[a:b]), *vocabulary.measures(text, chars)))
+                                 repeated_words(words[a:b]), *vocabulary.measures(tokens[ends[a]:ends[b]], chars)))
             if rows:
                 columns = list(zip(*rows))
                 yield pa.RecordBatch.from_arrays(
