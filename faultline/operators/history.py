@@ -150,6 +150,22 @@ def drop_repeats(versions: DataFrame, order: Sequence[Column]) -> DataFrame:
             .drop("_prev"))
 
 
+def match_versions(history: DataFrame, versions: DataFrame, order: Sequence[Column],
+                   load_ts: Column) -> tuple[DataFrame, DataFrame]:
+    """The history with changed versions closed, and those of ``versions`` it lacks.
+
+    The latter keep their columns; ``_rn`` of ``_k`` is their place among the
+    new versions of their id.
+    """
+    chain = drop_repeats(versions, order)
+    w = Window.partitionBy("id").orderBy(*order)
+    chain = (chain.withColumn("_rn", F.row_number().over(w))
+             .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("id"))))
+    firsts = chain.where("_rn = 1")
+    rewritten, unchanged = _match(history, firsts, load_ts, close_all=F.col("_k") >= 2)
+    return rewritten, chain.join(unchanged.withColumn("_rn", F.lit(1)), ["id", "_rn"], "left_anti")
+
+
 def merge_versions(history: DataFrame, versions: DataFrame, order: Sequence[Column],
                    load_ts: Column) -> DataFrame:
     """Merge several new versions per id at one load time.
@@ -159,15 +175,8 @@ def merge_versions(history: DataFrame, versions: DataFrame, order: Sequence[Colu
     version is compared with the valid history rows as in ``merge``, and all
     new versions but the last are stored already closed.
     """
-    chain = drop_repeats(versions, order)
-    w = Window.partitionBy("id").orderBy(*order)
-    chain = (chain.withColumn("_rn", F.row_number().over(w))
-             .withColumn("_k", F.count(F.lit(1)).over(Window.partitionBy("id"))))
-    firsts = chain.where("_rn = 1")
-    rewritten, unchanged = _match(history, firsts, load_ts, close_all=F.col("_k") >= 2)
-    fresh = chain.join(unchanged.withColumn("_rn", F.lit(1)), ["id", "_rn"], "left_anti")
-    appended = new_versions(fresh, load_ts, last_valid=F.col("_rn") == F.col("_k"))
-    return rewritten.unionByName(appended)
+    rewritten, fresh = match_versions(history, versions, order, load_ts)
+    return rewritten.unionByName(new_versions(fresh, load_ts, last_valid=F.col("_rn") == F.col("_k")))
 
 
 def replay(versions: DataFrame, load_ts_col: str, order: Sequence[Column]) -> DataFrame:
@@ -205,6 +214,29 @@ def null_repair(history: DataFrame, markers: Sequence[str] = ("None", "nan")) ->
     return history.select(*cols)
 
 
+def _without_repeats(history: DataFrame) -> DataFrame:
+    """One of the rows that are equal in every column but ``hash_value``."""
+    return history.groupBy(*(c for c in HISTORY if c != "hash_value")).agg(F.min("hash_value").alias("hash_value"))
+
+
+def repair(history: DataFrame) -> DataFrame:
+    """Give each id at most one valid version, and every version consistent audit columns.
+
+    Of an id's valid versions the last loaded one stays valid, ties by the later
+    revision.  A closed version without a possible end ends when the id's next
+    version begins, or at once if there is none.  Rows equal but for their hash
+    become one.  Repairing again changes nothing.
+    """
+    rows = _without_repeats(history.repartition("id"))
+    newest = Window.partitionBy("id").orderBy(F.desc("is_valid"), F.desc("valid_from"), F.desc_nulls_last(schemas.REVISION_TIME))
+    later = Window.partitionBy("id").orderBy(F.unix_micros("valid_from")).rangeBetween(1, Window.unboundedFollowing)
+    ranked = rows.withColumns({"_stays": F.col("is_valid") & (F.row_number().over(newest) == 1),
+                               "_next": F.min("valid_from").over(later)})
+    end = F.when(F.col("valid_to") >= F.col("valid_from"), F.col("valid_to")).otherwise(F.coalesce("_next", "valid_from"))
+    return _without_repeats(ranked.withColumns({"is_valid": F.col("_stays"), "valid_to": F.when(~F.col("_stays"), end)})
+                            ).select(*HISTORY)
+
+
 def integrity_faults(history: DataFrame) -> DataFrame:
     """Ids with more than one valid row or inconsistent audit columns."""
     bad = ((F.col("is_valid") & F.col("valid_to").isNotNull())

@@ -109,6 +109,11 @@ def history_null_repair(spark: SparkSession, table_dir: str) -> DataFrame:
     return hist.null_repair(history_table(spark, table_dir))
 
 
+def history_repair(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The history table with one valid version per event and consistent audit columns."""
+    return session.stored(hist.repair(history_null_repair(spark, table_dir)), "history")
+
+
 # ---- reference SQL (DuckDB) --------------------------------------------------------
 
 HISTORY_AS_OF_SQL = (

@@ -26,7 +26,7 @@ from faultline.operators import history as hist
 from faultline.operators import shape, windows
 from faultline.plans import history as hist_plans
 from faultline.plans import landing as land_plans
-from faultline.plans import params
+from faultline.plans import params, refresh
 from faultline.sources import landing
 from faultline.sources.tables import read_table
 
@@ -233,3 +233,12 @@ def daily_catch_up(spark: SparkSession, table_dir: str) -> DataFrame:
     history = read_table(spark, table_dir, "quake_history").select(*schemas.HISTORY_COLUMNS)
     return catch_up(spark, history, read_table(spark, table_dir, "feed_responses"), params.TODAY, params.LOAD_TS,
                     session.run_dir(spark, "daily"))
+
+
+def nightly_update(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The mart after a night: fetched events are merged into the repaired history, then the models refreshed from it."""
+    history, root = hist_plans.history_repair(spark, table_dir), session.run_dir(spark, "night")
+    refresh.full_refresh(spark, history, f"{root}/models")
+    merged = catch_up(spark, history, read_table(spark, table_dir, "feed_responses"), params.TODAY, params.LOAD_TS, root)
+    refresh.incremental_refresh(spark, merged, f"{root}/models")
+    return refresh.incremental.read_monthly(spark, f"{root}/models/mart").drop(refresh.incremental.MONTH_COL)

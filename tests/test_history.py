@@ -100,3 +100,17 @@ def test_integrity_and_cursor(spark, two_loads):
     _, _, _, h2 = two_loads
     assert hist.integrity_faults(h2).count() == 0
     assert hist.event_cursor(hist.empty_history(spark)).count() == 0
+
+
+def test_repair_leaves_one_valid_version_and_sound_audit_columns(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    row = lambda key, mag, valid, start, end, code=1: {
+        "id": key, "properties_mag": mag, "is_valid": valid, "valid_from": day(start), "valid_to": end and day(end), "hash_value": code}
+    broken = spark.createDataFrame([
+        row("a", 1.0, True, 1, None), row("a", 1.0, True, 1, None, code=2), row("a", 2.0, True, 5, 9), row("a", 0.5, False, 3, 2),
+        row("b", 1.0, False, 4, None), row("c", 1.0, False, 2, 3), row("c", 2.0, True, 3, None)], schemas.HISTORY_SCHEMA)
+    got = hist.repair(broken)
+    assert sorted((r.id, r.properties_mag, r.is_valid, r.valid_from.day, r.valid_to and r.valid_to.day) for r in got.collect()) == [
+        ("a", 0.5, False, 3, 5), ("a", 1.0, False, 1, 3), ("a", 2.0, True, 5, None), ("b", 1.0, False, 4, 4),
+        ("c", 1.0, False, 2, 3), ("c", 2.0, True, 3, None)]
+    assert hist.integrity_faults(got).isEmpty() and hist.repair(got).exceptAll(got).isEmpty()

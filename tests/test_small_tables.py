@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline import schemas
-from faultline.plans import dashboard, history, jobs, landing, params
+from faultline.plans import dashboard, history, jobs, landing, params, reloads
 from faultline.streaming import replay
 
 JANUARY = "usgs/2023/01/earthquake_2023-01-01_2023-02-01.ndjson"
@@ -56,11 +56,17 @@ DAYS = [dt.datetime(2027, 1, day) for day in range(7, 11)]
 RESPONSES = [
     (1, DAYS[0], DAYS[1], DAYS[3], 200, document(feature("early", 1.0, 5, millis(2027, 1, 7, 5)))),
     (2, DAYS[1], DAYS[2], DAYS[3], 200, document(feature("y", 1.0, 5, millis(2027, 1, 8, 5)), feature("z", 2.0, 5, millis(2027, 1, 8, 6)))),
-    (3, DAYS[1], DAYS[2], DAYS[3] + dt.timedelta(hours=1), 200, document(feature("y", 1.5, 6, millis(2027, 1, 8, 5)))),
+    (3, DAYS[1], DAYS[2], DAYS[3] + dt.timedelta(hours=1), 200, document(feature("y", 1.5, millis(2027, 1, 9), millis(2027, 1, 8, 5)))),
     (4, DAYS[2], DAYS[3], DAYS[3], 503, "<html>busy</html>"),
     (5, DAYS[2], DAYS[3], DAYS[3], 200, document()),
 ]
 
+MAY = "usgs/2023/05/earthquake_2023-05-01_2023-06-01.ndjson"
+REFETCHES = [(1, JANUARY, DAYS[0], 200), (2, JANUARY, DAYS[1], 200), (3, FEBRUARY, DAYS[1], 500), (4, MARCH, DAYS[2], 200),
+             (5, MARCH, DAYS[1], 200), (6, MAY, DAYS[1], 200)]
+REFETCHED = [(1, feature("b", 9.0, 9, millis(2023, 1, 6))), (2, feature("a", 1.1, 2, millis(2023, 1, 5))), (4, '{"id":'),
+             (6, feature("n", 6.0, 1, millis(2023, 5, 6)))]
+
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
@@ -70,6 +76,8 @@ def tables(spark, tmp_path_factory):
             ("landing_objects", OBJECTS, "path string, landed_at timestamp"),
             ("load_requests", REQUESTS, "request_id long, start_date string, end_date string, replace boolean, split_time boolean"),
             ("quake_history", HISTORY, schemas.HISTORY_SCHEMA),
+            ("window_refetches", REFETCHES, "refetch_id long, path string, requested_at timestamp, status_code int"),
+            ("refetch_lines", REFETCHED, "refetch_id long, line string"),
             ("feed_responses", RESPONSES, "response_id long, window_start timestamp, window_end timestamp, "
                                           "requested_at timestamp, status_code int, body string")):
         spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
@@ -106,6 +114,26 @@ def test_daily_load_starts_at_the_last_event_and_lands_each_window_once(spark, t
     assert sorted((r.response_id, r.n_features) for r in landed) == [(1, 1), (3, 1), (5, 0)]
 
 
+def test_a_night_brings_newer_revisions_into_the_mart(spark, tables):
+    mart = jobs.nightly_update(spark, tables)
+    assert sorted((r.id, r.mag, r.year) for r in mart.collect()) == [
+        ("a", 1.0, 2023), ("x", 5.0, 2027), ("y", 1.5, 2027)]
+
+
+def test_refetched_windows_replace_their_objects_whole(spark, tables, tmp_path):
+    assert versions(reloads.replace_landed_windows(spark, tables)) == [
+        ("a", 1.0, False, LOADED, NOW), ("a", 1.1, True, NOW, None), ("n", 6.0, True, NOW, None), *OLD_X]
+    assert sorted(map(tuple, reloads.window_load_ledger(spark, tables).collect())) == sorted([
+        (JANUARY, "replaced", 2, 2, 3, 1, 1, 1), (FEBRUARY, "failed", None, 1, 2, None, None, 0),
+        (MARCH, "replaced", 5, 2, 1, 0, 1, 0), (MAY, "new", 6, 1, 0, 1, 0, 1)])
+    read = lambda name: spark.read.parquet(f"{tables}/{name}.parquet")
+    taken = reloads.taken_refetches(read("window_refetches"), read("refetch_lines"))
+    for _ in range(2):  # a repeated run lands nothing again
+        reloads.land_refetches(spark, taken, read("refetch_lines"), str(tmp_path))
+        assert spark.read.parquet(f"{tmp_path}/_landed").count() == 3
+        assert {r.path for r in landing.landing.read_landing_store(spark, f"{tmp_path}/objects").collect()} == {JANUARY, MAY}
+
+
 def test_pending_and_overflowing_windows(spark, tables, monkeypatch):
     day = dt.date
     pending = sorted((r.request_id, r.window_start, r.window_end) for r in landing.pending_windows(spark, tables).collect())
