@@ -194,4 +194,4 @@ def test_streams_end_where_batches_do(spark, tables):
     got = sorted(tuple(r) for r in replay.landing_stream_merge(spark, tables).collect())
     assert got == [("a", MARCH, 3, 1.2), ("b", JANUARY, 1, 2.0)]
     got = sorted(tuple(r) for r in replay.response_stream_latest(spark, tables).collect())
-    assert got == [("early", 1, 5, 1.0), ("y", 3, 6, 1.5), ("z", 2, 5, 2.0)]
+    assert got == [("early", 1, 5, 1.0), ("y", 3, millis(2027, 1, 9), 1.5), ("z", 2, 5, 2.0)]
