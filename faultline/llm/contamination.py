@@ -139,7 +139,7 @@ class BenchmarkIndex:
         while len(missed) > (1 - TARGET_RECALL) * len(trials) and len(size.repetitions) < MOST_REPETITIONS:
             added = self._repetition(size, rng)
             size.repetitions.append(added)
-            missed = [(n, words) for n, words in missed if not any(item == n for item, _ in self._matches(
+            missed = [(n, words) for n, words in missed if not any(item == n for item, _, _ in self._matches(
                 np.concatenate([words, np.full(2 * size.window, FOREIGN)]), size, added,
                 np.arange(int(rng.integers(stride)), len(words), stride)))]
         return size
@@ -170,13 +170,13 @@ class BenchmarkIndex:
         return Repetition(odds, samples, likely, signatures[order], np.repeat(size.members, size.stride)[order],
                           np.tile(np.arange(size.stride), len(size.members))[order])
 
-    def _matches(self, words: np.ndarray, size: Size, by: Repetition, starts: np.ndarray) -> Iterator[tuple[int, int]]:
-        """Items that share a signature with a window, and where in ``words`` they would begin."""
+    def _matches(self, words: np.ndarray, size: Size, by: Repetition, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Items that share a signature with a window, and where in ``words`` the window and they would begin."""
         starts, found = sampled_walks(words, starts, size.window, by.odds, by.samples, by.likely)
         first, last = (np.searchsorted(by.signatures, found, side) for side in ("left", "right"))
         for n in np.flatnonzero(last > first):
             for k in range(first[n], last[n]):
-                yield int(by.items[k]), int(starts[n] - by.offsets[k])
+                yield int(by.items[k]), int(starts[n]), int(starts[n] - by.offsets[k])
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, object, int, int, int]]:
         """(text number, item key, edits, words of the item, first word) of every item found in a text."""
@@ -195,8 +195,9 @@ class BenchmarkIndex:
             starts = np.arange(0, moved[-1], size.stride)
             starts = starts[foreign[starts + size.window - 1] - foreign[starts] <= size.allowed]
             for by in size.repetitions:
-                for item, place in self._matches(words, size, by, starts):
-                    text = int(np.searchsorted(moved, max(place, 0), "right")) - 1
+                for item, window, place in self._matches(words, size, by, starts):
+                    # The middle of the window lies in the text, even where the item's first words are missing.
+                    text = int(np.searchsorted(moved, window + size.window // 2, "right")) - 1
                     places[text, item].add(max(0, place - int(moved[text])))
         for (text, item), found in sorted(places.items()):
             length = len(self.items[item])

@@ -162,6 +162,13 @@ def test_benchmark_passages_are_found_exact_and_edited(spark):
     assert nothing.count() == 0
 
 
+def test_a_document_may_begin_inside_a_benchmark_item():
+    item = prose(100, 30)
+    index = contamination.BenchmarkIndex([(7, item.encode())])
+    texts = [prose(1, 50), " ".join(item.split()[1:]) + " " + prose(2, 50), prose(3, 50)]
+    assert list(index.search([text.encode() for text in texts])) == [(1, 7, 1, 30, 0)]
+
+
 def test_passages_inside_other_paragraphs_repeat(spark):
     shared = f"{prose(50, 30)}. {prose(51, 60)}."
     near = shared.replace(shared.split()[60], "changed", 1)
