@@ -19,15 +19,12 @@ PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 SHORTEST_ITEM = 5
 # A passage may differ from its item in this share of the item's words.
 CHANGED_WORDS = 0.2
-# Repetitions are added until this share of trial passages is found, which have TRIAL_CHANGES changed.
-TARGET_RECALL, TRIAL_CHANGES, MOST_REPETITIONS = 0.95, 0.1, 24
-SAMPLES = 5
 # Words of benchmark text searched for in one pass over the corpus.
 BLOCK_WORDS = 100_000
 # Bytes of corpus text looked at together, few enough to stay in a processor's cache.
 CHUNK_BYTES = 1 << 20
-# The numbers of a word that no item has, and of what lies behind the end of a window.
-FOREIGN, BEYOND = np.uint64(0x2545F4914F6CDD1D), np.uint64(1)
+# Places of items looked at together.
+PLACES_AT_ONCE = 1 << 20
 
 
 def plain(text: bytes | None) -> bytes:
@@ -35,62 +32,49 @@ def plain(text: bytes | None) -> bytes:
     return text.lower().translate(None, PUNCTUATION) if text else b""
 
 
-@dataclass
-class Size:
-    """Items of about one length, and the windows in which they are looked for.
+def changes_allowed(words: int) -> int:
+    """How many words of an item of this length a passage may change."""
+    return int(words * CHANGED_WORDS)
+
 
-    Corpus windows begin at every ``stride``-th word.  Items are indexed at
-    ``stride`` offsets, so one of them meets a window wherever a passage begins.
+def unchanged_run(words: int) -> int:
+    """The length of the run of unchanged words that every passage of an item of this length has.
+
+    The changes cut the words left unchanged into at most one more run than
+    there are changes; the longest run has at least their mean length.
     """
+    changes = changes_allowed(words)
+    return math.ceil((words - changes) / (changes + 1))
 
-    window: int
-    stride: int
-    allowed: int
-    members: list[int]
-    repetitions: list[Repetition]
 
+def runs(words: np.ndarray, longest: int) -> Iterator[tuple[int, np.ndarray]]:
+    """For each length from 2 to ``longest``, a hash of the run of so many words that begins at each word."""
+    hashes = words
+    for length in range(2, min(longest, len(words)) + 1):
+        hashes = hashes[:-1] * MIX + words[length - 1:]
+        yield length, hashes
 
-@dataclass
-class Repetition:
-    """One random walk, and the item positions behind each sampled signature."""
 
-    odds: np.ndarray
-    samples: np.ndarray
-    likely: list[np.ndarray]
-    signatures: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
+def bits_of(hashes: np.ndarray) -> np.ndarray:
+    """A table that is true at the low bits of each hash, and at few other places."""
+    table = np.zeros(1 << max(12, (16 * len(hashes)).bit_length()), bool)
+    table[hashes & np.uint64(len(table) - 1)] = True
+    return table
 
 
-def sampled_walks(words: np.ndarray, starts: np.ndarray, window: int, odds: np.ndarray, samples: np.ndarray,
-                  likely: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Embed the window at each start and hash the embedding's sampled places.
+def among(hashes: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """Which hashes may be among those of the table from ``bits_of``?"""
+    return table[hashes & np.uint64(len(table) - 1)]
 
-    The embedding writes the current word at every step and then, by a random
-    bit drawn for the step and the word, stays or goes on to the next word.  Two
-    windows that differ by a few edits soon walk in step again, so their
-    embeddings differ in few places.  ``words`` holds a random number for each
-    word.  With ``likely``, walks whose first samples belong to no item end early.
-    Returns the starts of the walks that ended and their signatures.
-    """
-    at, signature, step = starts.copy(), np.zeros(len(starts), np.uint64), 0
-    for n, sample in enumerate(samples):
-        while True:
-            here = words[at]
-            if step >= window:  # from here on a walk may have left its window
-                here[at - starts >= window] = BEYOND
-            if step == sample:
-                break
-            here *= odds[step]
-            here >>= np.uint64(63)
-            at += here.view(np.int64)
-            step += 1
-        signature = (signature ^ here) * MIX
-        signature ^= signature >> np.uint64(29)
-        if likely is not None and n < len(likely):
-            kept = likely[n][signature & np.uint64(len(likely[n]) - 1)]
-            at, starts, signature = at[kept], starts[kept], signature[kept]
-    return starts, signature
+
+@dataclass
+class Runs:
+    """All runs of one length in the items that are found by it, in the order of their hashes."""
+
+    table: np.ndarray
+    hashes: np.ndarray
+    items: np.ndarray
+    offsets: np.ndarray
 
 
 def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
@@ -104,112 +88,80 @@ def fewest_edits(item: np.ndarray, text: np.ndarray) -> int:
 
 
 class BenchmarkIndex:
-    """Signatures of benchmark items by which corpus windows of about their size are found."""
+    """Short runs of words of benchmark items, by which all their passages are found.
+
+    A passage within the allowed changes always shares an unchanged run with its
+    item (see ``unchanged_run``), so looking up every run misses none.
+    """
 
-    def __init__(self, items: list[tuple[object, bytes]], seed: int = 5):
-        rng = np.random.default_rng(seed)
+    def __init__(self, items: list[tuple[object, bytes]]):
         self.hasher = WordHasher()
         words, edges = self.hasher.words([plain(text) for _, text in items])
         kept = [(key, words[start:end]) for (key, _), start, end in zip(items, edges, edges[1:])
                 if end - start >= SHORTEST_ITEM]
         self.keys, self.items = [key for key, _ in kept], [words for _, words in kept]
-        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *self.items]))
-        self.known = np.zeros(1 << (32 * len(known)).bit_length(), np.uint64)
-        self.rare = {}
-        for word in known:
-            place = int(word) & (len(self.known) - 1)
-            if self.known[place]:
-                self.rare[int(word)] = True
-            else:
-                self.known[place] = word
-        self.rare = np.array(sorted(self.rare), np.uint64)
-        by_size = defaultdict(list)
+        self.lengths = np.array([len(words) for words in self.items], np.int64)
+        self.allowed = np.array([changes_allowed(n) for n in self.lengths], np.int64)
+        pairs, by_length = [np.zeros(0, np.uint64)], defaultdict(list)
         for n, words in enumerate(self.items):
-            by_size[int(2 * math.log2(len(words)))].append(n)
-        self.sizes = [self._size(max(SHORTEST_ITEM, math.ceil(2 ** (size / 2))), members, rng)
-                      for size, members in sorted(by_size.items())]
-        self.gap = 2 * max((size.window for size in self.sizes), default=0)
-
-    def _size(self, shortest: int, members: list[int], rng: np.random.Generator) -> Size:
-        """Index the items of one size as often as it takes to find edited copies of them."""
-        stride = max(1, shortest // 4)
-        longest = max(len(self.items[n]) for n in members)
-        size = Size(shortest - stride + 1, stride, int(longest * CHANGED_WORDS), members, [])
-        trials = missed = [(n, self._edited(self.items[n], rng)) for n in rng.permutation(members)[:200]]
-        while len(missed) > (1 - TARGET_RECALL) * len(trials) and len(size.repetitions) < MOST_REPETITIONS:
-            added = self._repetition(size, rng)
-            size.repetitions.append(added)
-            missed = [(n, words) for n, words in missed if not any(item == n for item, _, _ in self._matches(
-                np.concatenate([words, np.full(2 * size.window, FOREIGN)]), size, added,
-                np.arange(int(rng.integers(stride)), len(words), stride)))]
-        return size
-
-    def _edited(self, words: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """A trial passage: the item with some words replaced, dropped or doubled."""
-        edited = list(words)
-        for _ in range(int(len(words) * TRIAL_CHANGES)):
-            place = int(rng.integers(len(edited)))
-            edited[place:place + 1] = [[FOREIGN], [], [edited[place], FOREIGN]][int(rng.integers(3))]
-        return np.array(edited, np.uint64)
-
-    def _repetition(self, size: Size, rng: np.random.Generator) -> Repetition:
-        steps = 2 * size.window
-        odds = rng.integers(0, 2**63, steps, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        samples = np.sort(rng.choice(steps, min(SAMPLES, steps), replace=False))
-        texts = [self.items[n] for n in size.members]
-        words = np.concatenate([*texts, np.full(steps, FOREIGN)])
-        starts = (np.cumsum([0, *map(len, texts)])[:-1, None] + np.arange(size.stride)).ravel()
-        likely = []
-        for n in range(2):
-            _, seen = sampled_walks(words, starts, size.window, odds, samples[:n + 1])
-            table = np.zeros(1 << max(12, (16 * len(starts)).bit_length()), bool)
-            table[seen & np.uint64(len(table) - 1)] = True
-            likely.append(table)
-        _, signatures = sampled_walks(words, starts, size.window, odds, samples)
-        order = np.argsort(signatures, kind="stable")
-        return Repetition(odds, samples, likely, signatures[order], np.repeat(size.members, size.stride)[order],
-                          np.tile(np.arange(size.stride), len(size.members))[order])
-
-    def _matches(self, words: np.ndarray, size: Size, by: Repetition, starts: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """Items that share a signature with a window, and where in ``words`` the window and they would begin."""
-        starts, found = sampled_walks(words, starts, size.window, by.odds, by.samples, by.likely)
-        first, last = (np.searchsorted(by.signatures, found, side) for side in ("left", "right"))
-        for n in np.flatnonzero(last > first):
-            for k in range(first[n], last[n]):
-                yield int(by.items[k]), int(starts[n]), int(starts[n] - by.offsets[k])
+            hashes = dict(runs(words, max(2, unchanged_run(len(words)))))
+            pairs.append(hashes[2])
+            by_length[max(hashes)].append((n, hashes[max(hashes)]))
+        self.pairs = bits_of(np.concatenate(pairs))
+        self.runs = {length: self._sorted(found) for length, found in by_length.items()}
+
+    @staticmethod
+    def _sorted(found: list[tuple[int, np.ndarray]]) -> Runs:
+        hashes = np.concatenate([x for _, x in found])
+        order = np.argsort(hashes, kind="stable")
+        return Runs(bits_of(hashes), hashes[order], np.repeat([n for n, _ in found], [len(x) for _, x in found])[order],
+                    np.concatenate([np.arange(len(x)) for _, x in found])[order])
+
+    def _places(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Item, a word inside the passage, and where the item would begin, for every run that is also an item's.
+
+        A change touches at most two pairs of neighbouring words.  Places around
+        which fewer pairs belong to any item than must be left are no passages.
+        """
+        for length, hashes in runs(words, max(self.runs, default=0)):
+            if length == 2:
+                pairs = np.concatenate([[0], np.cumsum(among(hashes, self.pairs)), [0]])
+                pairs[-1] = pairs[-2]
+            if length not in self.runs:
+                continue
+            by = self.runs[length]
+            at = np.flatnonzero(among(hashes, by.table))
+            first, last = (np.searchsorted(by.hashes, hashes[at], side) for side in ("left", "right"))
+            at, first, count = (x[last > first] for x in (at, first, last - first))
+            parts = np.cumsum(count) // PLACES_AT_ONCE
+            for part in np.unique(parts):
+                inside, begin, n = (x[parts == part] for x in (at, first, count))
+                rank = np.repeat(begin - np.cumsum(n) + n, n) + np.arange(n.sum())
+                item, inside = by.items[rank], np.repeat(inside, n)
+                start = inside - by.offsets[rank]
+                low = np.maximum(start - self.allowed[item], 0)
+                high = np.minimum(start + self.lengths[item] + self.allowed[item], len(words))
+                likely = pairs[high] - pairs[low] >= self.lengths[item] - 1 - 2 * self.allowed[item]
+                yield item[likely], inside[likely], start[likely]
 
     def search(self, texts: list[bytes]) -> Iterator[tuple[int, object, int, int, int]]:
         """(text number, item key, edits, words of the item, first word) of every item found in a text."""
-        hashes, edges = self.hasher.words([plain(text) for text in texts])
-        known = self.known[hashes & np.uint64(len(self.known) - 1)] == hashes
-        if len(self.rare):
-            known |= np.isin(hashes, self.rare)
-        # A gap of foreign words keeps windows within one text.
-        moved = edges + self.gap * np.arange(len(edges))
-        words = np.full(moved[-1] + self.gap, FOREIGN)
-        words[np.arange(len(hashes)) + self.gap * np.repeat(np.arange(len(texts)), np.diff(edges))] = np.where(known, hashes, FOREIGN)
-        foreign = np.cumsum(words == FOREIGN)
+        words, edges = self.hasher.words([plain(text) for text in texts])
         places: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for size in self.sizes:
-            # A window with more foreign words than an item may have changed is no passage.
-            starts = np.arange(0, moved[-1], size.stride)
-            starts = starts[foreign[starts + size.window - 1] - foreign[starts] <= size.allowed]
-            for by in size.repetitions:
-                for item, window, place in self._matches(words, size, by, starts):
-                    # The middle of the window lies in the text, even where the item's first words are missing.
-                    text = int(np.searchsorted(moved, window + size.window // 2, "right")) - 1
-                    places[text, item].add(max(0, place - int(moved[text])))
+        for items, inside, starts in self._places(words):
+            text = np.searchsorted(edges, inside, "right") - 1
+            for n, item, start in zip(text.tolist(), items.tolist(), (starts - edges[text]).tolist()):
+                places[n, item].add(start)
         for (text, item), found in sorted(places.items()):
-            length = len(self.items[item])
-            allowed = int(length * CHANGED_WORDS)
+            length, allowed = int(self.lengths[item]), int(self.allowed[item])
             best = None
             for start in sorted(found):
-                around = hashes[edges[text] + max(0, start - allowed):min(edges[text + 1],
-                                                                         edges[text] + start + length + allowed)]
+                around = words[edges[text] + max(0, start - allowed):min(edges[text + 1],
+                                                                        edges[text] + start + length + allowed)]
                 if np.isin(self.items[item], around).sum() >= length - allowed:
                     edits = fewest_edits(self.items[item], around)
                     if edits <= allowed and (best is None or edits < best[0]):
-                        best = edits, start
+                        best = edits, max(0, start)
                 if best and best[0] == 0:
                     break
             if best:
@@ -227,11 +179,10 @@ def find_passages(docs: DataFrame, id_col: str, text_col: str,
     ``start`` (about which word the passage begins at).  Null texts hold nothing;
     benchmark items that repeat are each reported.
 
-    Windows of about the items' size are embedded by random walks and compared
-    by a few sampled places, as often as it takes to find the target share of
-    edited trial passages; the edit distance then decides.  The items are the
-    query: they are passed to the tasks in blocks of ``BLOCK_WORDS`` words, one
-    pass over ``docs`` for each block.
+    Every such passage shares a short run of unchanged words with its item.  All
+    runs of the items are looked up in the texts, so none is missed; the edit
+    distance then decides.  The items are the query: they are passed to the tasks
+    in blocks of ``BLOCK_WORDS`` words, one pass over ``docs`` for each block.
     """
     items = benchmark.where(F.col(item_text_col).isNotNull()).select(
         F.col(item_col).alias("item"), F.col(item_text_col).cast("binary").alias("text"),

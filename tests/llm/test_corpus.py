@@ -157,7 +157,7 @@ def test_benchmark_passages_are_found_exact_and_edited(spark):
     found = contamination.find_passages(documents(spark, texts + ODD), "doc_id", "text", benchmark, "item", "text").collect()
     pairs = {(r.id, r.item) for r in found}
     assert pairs <= {(n, n) for n in range(40)} and len(pairs) == len(found)
-    assert {(n, n) for n in range(0, 40, 3)} <= pairs and len(pairs) >= 36
+    assert pairs == {(n, n) for n in range(40)}
     nothing = contamination.find_passages(documents(spark, texts), "doc_id", "text", benchmark.where("false"), "item", "text")
     assert nothing.count() == 0
 
@@ -169,6 +169,20 @@ def test_a_document_may_begin_inside_a_benchmark_item():
     assert list(index.search([text.encode() for text in texts])) == [(1, 7, 1, 30, 0)]
 
 
+@pytest.mark.parametrize("length", [5, 6, 10, 14, 19, 20, 37, 60])
+def test_every_passage_with_a_fifth_of_its_words_changed_is_found(length):
+    rng = random.Random(length)
+    items = [prose(1000 * length + n, length) for n in range(60)]
+    index = contamination.BenchmarkIndex([(n, item.encode()) for n, item in enumerate(items)])
+    texts = []
+    for n, item in enumerate(items):
+        words = item.split()
+        for place in sorted(rng.sample(range(length), length // 5), reverse=True):
+            words[place:place + 1] = [["new"], [], [words[place], "new"]][rng.randrange(3)]
+        texts.append(f"{prose(n, 30 * (n % 2))} {' '.join(words)} {prose(-n - 1, 30)}".encode())
+    assert {(n, n) for n in range(60)} <= {(text, item) for text, item, *_ in index.search(texts)}
+
+
 def test_passages_inside_other_paragraphs_repeat(spark):
     shared = f"{prose(50, 30)}. {prose(51, 60)}."
     near = shared.replace(shared.split()[60], "changed", 1)
