@@ -20,6 +20,12 @@ def url_patterns(url: Column) -> Column:
     return F.when(host != "", F.array_distinct(F.concat(domains, paths)))
 
 
+def in_host_case(pattern: Column) -> Column:
+    """The pattern with its host in lower case; paths tell capitals apart."""
+    host = F.substring_index(pattern, "/", 1)
+    return F.concat(F.lower(host), F.substr(pattern, F.length(host) + 1))
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """When each pattern was on each list: ``list``, ``pattern``, ``since`` and ``until`` (exclusive, null if still).
 
@@ -27,7 +33,7 @@ def validity(entries: DataFrame) -> DataFrame:
     false where the pattern was taken off.  Of entries with one date the one that
     lists wins.  Entries with a null in any column say nothing.
     """
-    dated = (entries.select("list", F.lower("pattern").alias("pattern"), "dated", "listed").dropna()
+    dated = (entries.select("list", in_host_case(F.col("pattern")).alias("pattern"), "dated", "listed").dropna()
              .groupBy("list", "pattern", "dated").agg(F.max("listed").alias("listed")))
     history = Window.partitionBy("list", "pattern").orderBy("dated")
     return (dated.withColumn("was", F.lag("listed").over(history))

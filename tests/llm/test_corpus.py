@@ -223,13 +223,14 @@ def test_lists_count_as_they_stood_at_the_fetch(spark):
     entries = spark.createDataFrame([
         ("spam", "bad.example", "2025-01-10", True), ("spam", "bad.example", "2025-03-01", False),
         ("spam", "bad.example", "2025-05-01", True), ("adult", "site.example/x", "2025-01-01", True),
-        ("adult", None, "2025-01-01", True)], "list string, pattern string, dated string, listed boolean").withColumn(
+        ("adult", None, "2025-01-01", True), ("spam", "Shop.example/Ads/X", "2025-01-01", True)], "list string, pattern string, dated string, listed boolean").withColumn(
             "dated", F.col("dated").cast("timestamp"))
     cases = [("http://www.BAD.example:80/p?q", "2025-01-09", []), ("http://www.bad.example", "2025-01-10", ["spam"]),
              ("http://bad.example/", "2025-03-01", []), ("http://bad.example/", "2025-09-01", ["spam"]),
              ("http://notbad.example/", "2025-02-01", []), ("https://u@site.example/x/y", "2025-02-01", ["adult"]),
              ("https://site.example/xy", "2025-02-01", []), (None, "2025-02-01", []), ("no url", "2025-02-01", []),
-             ("http://bad.example/", None, [])]
+             ("http://shop.example/Ads/X", "2025-02-01", ["spam"]), ("http://SHOP.example/Ads/X/y", "2025-02-01", ["spam"]),
+             ("http://shop.example/ads/x", "2025-02-01", []), ("http://bad.example/", None, [])]
     captures = spark.createDataFrame([(n, u, t, "x") for n, (u, t, _) in enumerate(cases * 2)],
                                      "page long, url string, at string, pattern string").withColumn("at", F.col("at").cast("timestamp"))
     got = {r.id: r.lists for r in urllists.active_listings(captures, "page", "url", "at", entries).collect()}
