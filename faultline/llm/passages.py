@@ -10,12 +10,12 @@ from functools import reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.common import id_and_text, rows_of, saved
 from faultline.llm.components import components
-from faultline.llm.wordhash import MIX, WordHasher, chunks, mixed
+from faultline.llm.wordhash import BASE, IS_SPACE, WordHasher, chunks, mixed, powers
 
 SHINGLE_WORDS = 5
 # A paragraph ends with its line, or with a sentence; text put into the middle of a paragraph is then found as well.
@@ -28,36 +28,63 @@ def band_count(similarity: float, rows: int, recall: float) -> int:
 
 
 def paragraphs(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """``id``, ``start`` and ``length`` (in UTF-8 bytes), ``words``, ``paragraph`` (a hash of its lower-cased words)
-    and ``shingles`` (packed 32-bit hashes) of every paragraph of at least ``min_words`` words."""
+    """The stretches of each text that are looked for in other texts.
+
+    These are the paragraphs of at least ``min_words`` words, and the
+    ``min_words`` words that begin or end with any paragraph, whatever follows or
+    precedes it; so short paragraphs are looked for together with their
+    neighbours.  Returns ``id``, ``start`` and ``length`` (in UTF-8 bytes),
+    ``words``, ``paragraph`` (a hash of the lower-cased words), ``shingles``
+    (packed 32-bit hashes; null for stretches that only count if equal), and
+    ``before`` and ``after``: from and up to which byte the neighbouring
+    paragraphs reach.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for ids, texts in rows_of(batches):
             for first, chunk in chunks(texts):
-                spans = [(n, *m.span()) for n, text in enumerate(chunk) for m in PARAGRAPH.finditer(text)]
-                words, edges = hasher.words([chunk[n][a:b].lower() for n, a, b in spans])
-                sizes = np.diff(edges)
-                kept = np.flatnonzero(sizes >= min_words)
-                if not len(kept):
+                words, edges = hasher.words([text.lower() for text in chunk])
+                if len(words) < min_words:
                     continue
+                data = np.frombuffer(b" ".join(chunk), np.uint8)
+                begins, ends = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True)).reshape(-1, 2).T
+                borders = np.cumsum([0, *(len(text) + 1 for text in chunk)])
+                spans = np.array([(n, *m.span()) for n, text in enumerate(chunk) for m in PARAGRAPH.finditer(text)])
+                spans[:, 1:] += borders[spans[:, :1]]
+                spans = np.column_stack([spans, np.searchsorted(begins, spans[:, 1:])])
+                spans = spans[spans[:, 4] > spans[:, 3]]
+                whole = spans[spans[:, 4] - spans[:, 3] >= min_words]
+                low = np.unique(np.concatenate([spans[:, 3], spans[:, 4] - min_words]))
+                low = low[(low >= 0) & (low + min_words <= len(words))]
+                text = np.searchsorted(edges, low, "right") - 1
+                low, text = (x[low + min_words <= edges[text + 1]] for x in (low, text))
+                text, start, end, low, high = np.concatenate([whole, np.column_stack(
+                    [text, begins[low], ends[low + min_words - 1], low, low + min_words])]).T
+
                 grams = words[:-SHINGLE_WORDS + 1].copy()
                 for i in range(1, SHINGLE_WORDS):
                     grams = mixed(grams + words[i:len(words) - SHINGLE_WORDS + 1 + i])
                 packed = (grams >> np.uint64(32)).astype("<u4").tobytes()
-                places = (np.arange(len(words)) - np.repeat(edges[:-1], sizes)).astype(np.uint64)
-                sums = np.concatenate([[0], np.cumsum(mixed(words + places * MIX), dtype=np.uint64)]).astype(np.uint64)
-                own = mixed(sums[edges[1:]] - sums[edges[:-1]])[kept]
-                text, start, end = np.array(spans)[kept].T
+                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(BASE, len(words)), dtype=np.uint64)])
+                own = mixed((sums[high] - sums[low]) * powers(pow(BASE, -1, 2**64), len(words))[low])
+                # The paragraphs of the words next to the stretch, and min_words words at least.
+                before = spans[np.maximum(np.searchsorted(spans[:, 3], low - 1, "right") - 1, 0), 3]
+                before = np.maximum(np.minimum(before, low - min_words), edges[text])
+                after = spans[np.searchsorted(spans[:, 3], high, "right") - 1, 4]
+                after = np.minimum(np.maximum(after, high + min_words), edges[text + 1])
+                offset = borders[text]
                 yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + text)), pa.array(start, pa.int32()), pa.array(end - start, pa.int32()),
-                    pa.array(sizes[kept], pa.int32()), pa.array(own.view(np.int64)),
-                    pa.array([packed[4 * a:4 * (b - SHINGLE_WORDS + 1)]
-                              for a, b in zip(edges[kept], edges[kept + 1])], pa.binary())],
-                    ["id", "start", "length", "words", "paragraph", "shingles"])
+                    ids.take(pa.array(first + text)), pa.array(start - offset, pa.int32()),
+                    pa.array(end - start, pa.int32()), pa.array(high - low, pa.int32()), pa.array(own.view(np.int64)),
+                    pa.array([packed[4 * a:4 * (b - SHINGLE_WORDS + 1)] for a, b in whole[:, 3:]]
+                             + [None] * (len(low) - len(whole)), pa.binary()),
+                    pa.array(np.minimum(begins[before], start) - offset, pa.int32()),
+                    pa.array(np.maximum(ends[after - 1], end) - offset, pa.int32())],
+                    ["id", "start", "length", "words", "paragraph", "shingles", "before", "after"])
 
     rows = id_and_text(docs, id_col, text_col)
     return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, start int, length int, words int, "
-                                "paragraph long, shingles binary")
+                                "paragraph long, shingles binary, before int, after int")
 
 
 def _bands(places: DataFrame, rows: int, bands: int, seed: int) -> DataFrame:
@@ -139,15 +166,75 @@ def _bucket_links(met: DataFrame, texts: DataFrame, similarity: float,
             texts.join(crowded.select("paragraph").distinct(), "paragraph", "left_semi"))
 
 
+def equal_neighbours(before: Column, after: Column, first_before: Column, first_after: Column) -> Column:
+    """Over how many bytes and words the texts around two equal stretches are equal too, on either side."""
+    def common(ones: list[bytes], twos: list[bytes]) -> int:
+        return next((n for n, (one, two) in enumerate(zip(ones, twos)) if one != two), min(len(ones), len(twos)))
+
+    @F.pandas_udf("left int, right int, more int")
+    def compared(before: pd.Series, after: pd.Series, first_before: pd.Series, first_after: pd.Series) -> pd.DataFrame:
+        rows = []
+        for a, b, c, d in zip(before, after, first_before, first_after):
+            left = common(a.lower().split()[::-1], c.lower().split()[::-1])
+            right = common(b.lower().split(), d.lower().split())
+            rows.append((len(a) - len(_without_last(a, left)) if left else 0,
+                         len(b) - len(_without_last(b[::-1], right)) if right else 0, left + right))
+        return pd.DataFrame(rows, columns=["left", "right", "more"])
+
+    return compared(before, after, first_before, first_after)
+
+
+def _without_last(text: bytes, words: int) -> bytes:
+    """The text up to where its last ``words`` words begin."""
+    rest = text.rsplit(None, words)
+    kept = rest[0] if len(rest) > words else b""
+    return text[:len(text) - len(text[len(kept):].lstrip())]
+
+
+def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
+    """Leave out places inside others, and extend those to be removed over neighbouring words that the first
+    document of their cluster has as well."""
+    end = F.col("start") + F.col("length")
+    own = Window.partitionBy("id", "removed")
+    earlier = own.orderBy("start", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    later = own.orderBy(end.desc(), "start").rowsBetween(Window.unboundedPreceding, -1)
+    placed = saved(found.withColumns({"_reached": F.max(end).over(earlier), "_next": F.min("start").over(later)})
+                   .where(F.coalesce(F.col("_reached") < end, F.lit(True)))
+                   .withColumn("open", F.coalesce("removed", F.lit(False)) & (
+                       F.coalesce(F.col("_reached") < F.col("start") - 1, F.lit(True))
+                       | F.coalesce(F.col("_next") > end + 1, F.lit(True))))
+                   .drop("_reached", "_next"))
+    asked = placed.where("open")
+    place = ["cluster", "id", "start", "length", "before", "after"]
+    wanted = asked.select(*place, "words", "first_id", F.lit(False).alias("kept")).union(
+        asked.groupBy("cluster").agg(F.first("first").alias("first")).select(
+            "cluster", "first.*", F.lit(0), F.col("first.id"), F.lit(True)))
+    around = saved(wanted.join(rows, "id").select(
+        "cluster", "id", "start", "length", "words", "first_id", "kept",
+        F.expr("substring(text, before + 1, start - before)").alias("before"),
+        F.expr("substring(text, start + length + 1, after - start - length)").alias("after")))
+    firsts = around.where("kept").select("cluster", F.col("before").alias("_before"), F.col("after").alias("_after"))
+    grown = around.where("not kept").join(firsts, "cluster").withColumn(
+        "x", equal_neighbours(F.col("before"), F.col("after"), F.col("_before"), F.col("_after")))
+    return placed.where("not open").select("id", "start", "length", "words", "cluster", "first_id", "removed").union(
+        grown.select("id", F.col("start") - F.col("x.left"), F.col("length") + F.col("x.left") + F.col("x.right"),
+                     F.col("words") + F.col("x.more"), "cluster", "first_id", F.lit(True)))
+
+
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 10, similarity: float = 0.8,
                       recall: float = 0.98, band_rows: int = 3, fine_rows: int = 8, crowd: int = 50) -> DataFrame:
-    """Paragraphs that also occur in another document, word for word or nearly.
+    """Passages that also occur in another document, word for word or nearly.
 
     Returns one row per such place: ``id``, ``start`` and ``length`` (UTF-8
     bytes of the text), ``words``, ``cluster``, ``first_id`` (the smallest id in
     which the cluster occurs) and ``removed``, false only for places in that
-    document.  Shorter paragraphs than ``min_words`` (5 at least) are left
-    alone; null and empty texts have none.
+    document.  Places may overlap.  Passages of fewer than ``min_words`` words (5
+    at least) are left alone; null and empty texts have none.  Ids must be
+    unique.
+
+    Paragraphs of ``min_words`` words or more are found if they are similar,
+    shorter ones if they are equal together with their neighbours.  Places to be
+    removed reach as far as their words equal those around the cluster's first place.
 
     Paragraphs meet in MinHash bands, tuned so that two of the given similarity
     do with probability ``recall``, and are then compared exactly.  Only buckets
@@ -156,16 +243,19 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     more minima, which only closer texts share.
     """
     places = saved(paragraphs(docs, id_col, text_col, max(min_words, SHINGLE_WORDS)))
-    met = _buckets(places, band_rows, similarity, recall)
-    texts = saved(places.join(met.select("paragraph").distinct(), "paragraph", "left_semi").groupBy("paragraph")
+    comparable = places.where("shingles is not null")
+    met = _buckets(comparable, band_rows, similarity, recall)
+    texts = saved(comparable.join(met.select("paragraph").distinct(), "paragraph", "left_semi").groupBy("paragraph")
                   .agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
     links, crowded = _bucket_links(met, texts, similarity, crowd)
     crowded = saved(crowded)
     fine_links, _ = _bucket_links(_buckets(crowded, fine_rows, similarity, recall), crowded, similarity, math.inf)
     linked = components(reduce(DataFrame.union, links + fine_links))
     clustered = places.drop("shingles").join(linked, F.col("paragraph") == F.col("node"), "left").select(
-        "id", "start", "length", "words", F.coalesce("component", "paragraph").alias("cluster"))
-    across = clustered.groupBy("cluster").agg(F.min("id").alias("first_id"), F.max("id").alias("_last")).where(
-        "first_id <> _last").drop("_last")
-    return clustered.join(across, "cluster").select("id", "start", "length", "words", "cluster", "first_id",
-                                                    (F.col("id") != F.col("first_id")).alias("removed"))
+        "id", "start", "length", "words", "before", "after", F.coalesce("component", "paragraph").alias("cluster"))
+    across = clustered.groupBy("cluster").agg(
+        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "start", "length", "before", "after"))).alias("first"), F.max("id").alias("_last")).where(
+        "first.id <> _last").drop("_last")
+    found = clustered.join(across, "cluster").withColumns(
+        {"first_id": F.col("first.id"), "removed": F.col("id") != F.col("first.id")})
+    return _extended(found, id_and_text(docs, id_col, text_col))

@@ -189,11 +189,29 @@ def test_passages_inside_other_paragraphs_repeat(spark):
     texts = [f"{prose(1, 40)}. {prose(2, 5)} {shared} {prose(3, 30)}", f"{prose(4, 12)}. {shared}", f"{near}\n{prose(5, 20)}",
              prose(6, 200), *ODD]
     found = passages.repeated_passages(documents(spark, texts), "doc_id", "text").collect()
-    assert {r.id for r in found} == {0, 1, 2} and {r.first_id for r in found} == {0}
+    # The last of the odd texts begins with the same 39 words as the first text.
+    assert {r.id for r in found} == {0, 1, 2, len(texts) - 1} and {r.first_id for r in found} == {0}
     assert all(r.removed == (r.id != 0) for r in found)
     assert any(texts[1].encode()[r.start:r.start + r.length].decode().strip() == prose(51, 60) + "." for r in found if r.id == 1)
 
 
+def test_passages_of_short_lines_go_whole_and_as_far_as_they_are_equal(spark):
+    lines = "\n".join(prose(60 + n, 4) + "." for n in range(12))
+    cut = prose(80, 40)
+    texts = [f"{prose(81, 20)} {lines}\n{prose(82, 6)} {cut}", f"{prose(83, 30)}\n{lines} {prose(84, 30)}",
+             f"{prose(85, 30)}. {prose(86, 15)} {prose(82, 6)} {cut}"]
+    found = passages.repeated_passages(documents(spark, texts), "doc_id", "text").collect()
+    gone = {n: set() for n in range(3)}
+    for r in found:
+        if r.removed:
+            gone[r.id].update(range(r.start, r.start + r.length))
+    for n, shared in ((1, lines), (2, f"{prose(82, 6)} {cut}")):
+        start = texts[n].index(shared)
+        solid = {at for at in range(len(texts[n])) if not texts[n][at].isspace()}
+        assert gone[n] & solid == set(range(start, start + len(shared))) & solid
+    assert not gone[0]
+
+
 def test_word_and_line_counts_of_quality_rules(spark):
     texts = ODD[:-1] + ["a b c a b c", "x\ny\nx\n\n\nx", "a b c d " * 20, prose(7, 80), "# * | " + prose(8, 60)]
     rows = {r.id: r for r in fertility.judge(documents(spark, texts), "doc_id", "text", "source").collect()}
