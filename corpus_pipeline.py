@@ -15,10 +15,18 @@ from faultline.llm.common import saved, table
 from faultline.llm.queries import MIX_EPOCHS, MIX_SHARE, SHARDS, SOURCE_WEIGHTS, language_model
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` isn't an ``id`` of ``rejected``."""
-    return docs.join(saved(rejected.select(F.col("id").alias("doc_id")).distinct()), "doc_id", "left_anti").select(
-        docs.columns)
+# A number that tells every row from all others, whatever its doc_id.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``, stored so that every later read sees the same numbers."""
+    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The ``numbered`` rows whose number isn't in the only column of ``rejected``; their numbers are dropped."""
+    return rows.join(saved(rejected.toDF(ROW).distinct()), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,20 +36,26 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return without(docs, simhash.near_duplicates(docs, "doc_id", "text").where("id <> component"))
+    """Keep one row of every group of near copies: the one with the smallest id, null last."""
+    rows = numbered(docs)
+    ranked = rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place"), "text")
+    copies = simhash.near_duplicates(ranked, "place", "text").where(f"id.{ROW} <> component.{ROW}")
+    return without(rows, copies.select(f"id.{ROW}"))
 
 
 def clean_of_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return without(docs, contamination.find_passages(docs, "doc_id", "text", table(spark, sf_dir, "benchmark"),
-                                                     "item_id", "text"))
+    rows = numbered(docs)
+    return without(rows, contamination.find_passages(rows, ROW, "text", table(spark, sf_dir, "benchmark"),
+                                                     "item_id", "text").select("id"))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each source to its target number of words; documents taken twice are repeated."""
-    return mixing.take(docs, mixing.mix(docs, "doc_id", "text", "source", SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS),
-                       "doc_id", "text")
+    rows = numbered(docs)
+    order = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col(ROW))]
+    mixed = mixing.mix(rows, ROW, "text", "source", SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS, order_by=order)
+    return mixing.take(rows, mixed, ROW, "text").drop(ROW)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

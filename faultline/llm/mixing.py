@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.llm.common import saved, unit_interval, with_running_total, word_count
@@ -41,10 +41,11 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, epo
 
 
 def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float],
-        share: float = 1.0, epochs: float = 1.0, seed: int = 17) -> DataFrame:
+        share: float = 1.0, epochs: float = 1.0, seed: int = 17, order_by: Sequence[Column] = ()) -> DataFrame:
     """How many words of each row a mix of the sources takes.
 
-    Every source is put in random but repeatable order and taken from its start
+    Every source is put in random but repeatable order, drawn from the columns
+    ``order_by`` (the id if there are none), and taken from its start
     until its target (see ``source_targets``) is reached to the word, going round
     again where the target exceeds the source.  Returns one row per input row:
     ``id``, ``size`` (words), ``source_size``, ``target`` and ``taken``, repeats
@@ -53,8 +54,8 @@ def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: S
     wordless texts have size 0 and give nothing.
     """
     rows = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                             word_count(F.col(text_col)).alias("size"))
-                 .withColumn("_order", unit_interval(F.xxhash64(F.col("id"), F.lit(seed)))))
+                             word_count(F.col(text_col)).alias("size"),
+                             unit_interval(F.xxhash64(*(order_by or [F.col(id_col)]), F.lit(seed))).alias("_order")))
     targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
     targets = targets.select(F.col("source").alias("_source"), "source_size", "target")
     placed = with_running_total(rows, "source", ["_order", "id", "size"], F.col("size"), "before")

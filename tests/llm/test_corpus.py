@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from faultline.llm import (backoff, contamination, fertility, language, mixing, passages, resampling, sharding, simhash,
                            urllists)
 from faultline.llm.components import components
@@ -115,6 +116,28 @@ def test_mix_reaches_targets_to_the_word_and_rows_follow_it(spark):
     assert sum(len(r.text.encode().split()) for r in kept.collect()) == sum(taken.values())
 
 
+def test_rows_without_an_id_or_with_a_repeated_one_pass_through_all_stages(spark, tmp_path):
+    item, copy = prose(300, 30), prose(301, 80)
+    rows = [(n, prose(400 + n, 60)) for n in range(20)]
+    rows += [(None, prose(500 + n, 60)) for n in range(6)] + [(3, prose(510 + n, 60)) for n in range(2)]
+    unique = {text for _, text in rows}
+    rows += [(None, copy)] * 3 + [(50, copy)] * 2 + [(None, f"{prose(302, 30)} {item}"), (4, f"{prose(303, 30)} {item}")]
+    spark.createDataFrame([(i, t, "x", "a") for i, t in rows], "doc_id long, text string, lang string, source string"
+                          ).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = corpus_pipeline.saved(stage(spark, docs, str(tmp_path)))
+        if name == "benchmark decontamination":
+            assert Counter((r.doc_id, r.text) for r in docs.collect()) == Counter(
+                [(i, t) for i, t in rows if t in unique] + [(50, copy)])
+    # The mix takes 1.5 times the words of the one source.
+    placed = docs.collect()
+    assert sum(len(r.text.split()) for r in placed) == 1.5 * (28 * 60 + 80)
+    assert {r.text for r in placed} >= unique | {copy}
+    assert len({(r.shard, r.slot) for r in placed}) == len(placed)
+
+
 def test_languages_of_held_out_texts(spark):
     vowels = {"x": "aeiou", "y": "äöüßy"}
     rng = random.Random(4)
