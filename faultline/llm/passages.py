@@ -194,21 +194,27 @@ def _without_last(text: bytes, words: int) -> bytes:
 def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
     """Leave out places inside others, and extend those to be removed over neighbouring words that the first
     document of their cluster has as well."""
+    found = saved(found)
     end = F.col("start") + F.col("length")
-    own = Window.partitionBy("id", "removed")
-    earlier = own.orderBy("start", F.desc("length")).rowsBetween(Window.unboundedPreceding, -1)
+    own, removed_end = Window.partitionBy("id"), F.when(F.col("removed"), end)
+    earlier = own.orderBy("start", F.desc("length"), F.desc("removed")).rowsBetween(Window.unboundedPreceding, -1)
     later = own.orderBy(end.desc(), "start").rowsBetween(Window.unboundedPreceding, -1)
-    placed = saved(found.withColumns({"_reached": F.max(end).over(earlier), "_next": F.min("start").over(later)})
+    # A place to be removed counts also inside one that is kept.
+    placed = saved(found.withColumns({
+        "_reached": F.when(F.col("removed"), F.max(removed_end).over(earlier)).otherwise(F.max(end).over(earlier)),
+        "_next": F.min(F.when(F.col("removed"), F.col("start"))).over(later)})
                    .where(F.coalesce(F.col("_reached") < end, F.lit(True)))
-                   .withColumn("open", F.coalesce("removed", F.lit(False)) & (
-                       F.coalesce(F.col("_reached") < F.col("start") - 1, F.lit(True))
-                       | F.coalesce(F.col("_next") > end + 1, F.lit(True))))
+                   .withColumns({"before": F.when(F.col("_reached") >= F.col("start") - 1, F.col("start")).otherwise(F.col("before")),
+                                 "after": F.when(F.col("_next") <= end + 1, end).otherwise(F.col("after"))})
+                   .withColumn("open", F.coalesce("removed", F.lit(False))
+                               & ((F.col("before") < F.col("start")) | (F.col("after") > end)))
                    .drop("_reached", "_next"))
     asked = placed.where("open")
-    place = ["cluster", "id", "start", "length", "before", "after"]
-    wanted = asked.select(*place, "words", "first_id", F.lit(False).alias("kept")).union(
-        asked.groupBy("cluster").agg(F.first("first").alias("first")).select(
-            "cluster", "first.*", F.lit(0), F.col("first.id"), F.lit(True)))
+    place = ["id", "start", "length", "before", "after", "words", "first_id"]
+    firsts = (found.where("not removed").join(asked.select("cluster").distinct(), "cluster", "left_semi")
+              .groupBy("cluster").agg(F.min(F.struct(*place)).alias("first")))
+    wanted = asked.select("cluster", *place, F.lit(False).alias("kept")).union(
+        firsts.select("cluster", "first.*", F.lit(True)))
     around = saved(wanted.join(rows, "id").select(
         "cluster", "id", "start", "length", "words", "first_id", "kept",
         F.expr("substring(text, before + 1, start - before)").alias("before"),
@@ -253,9 +259,7 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     linked = components(reduce(DataFrame.union, links + fine_links))
     clustered = places.drop("shingles").join(linked, F.col("paragraph") == F.col("node"), "left").select(
         "id", "start", "length", "words", "before", "after", F.coalesce("component", "paragraph").alias("cluster"))
-    across = clustered.groupBy("cluster").agg(
-        F.min(F.when(F.col("id").isNotNull(), F.struct("id", "start", "length", "before", "after"))).alias("first"), F.max("id").alias("_last")).where(
-        "first.id <> _last").drop("_last")
-    found = clustered.join(across, "cluster").withColumns(
-        {"first_id": F.col("first.id"), "removed": F.col("id") != F.col("first.id")})
+    across = clustered.groupBy("cluster").agg(F.min("id").alias("first_id"), F.max("id").alias("_last")).where(
+        "first_id <> _last").drop("_last")
+    found = clustered.join(across, "cluster").withColumn("removed", F.col("id") != F.col("first_id"))
     return _extended(found, id_and_text(docs, id_col, text_col))
