@@ -9,7 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultline.llm.common import saved
@@ -22,13 +22,13 @@ LETTERS = [*range(ord("a"), ord("z") + 1), *range(0xC0, 0x100)]
 # A word's frequency vector says how many of its letters are in each of these
 # many groups.  A letter's group is its place among LETTERS modulo their number.
 GROUPS = 12
-# The words of a task agree in the counts of the first groups.
+# The words of a task agree in the counts of the first groups: in this many at least.
 TOP = 3
 # Words, and words that look for them, that one task compares at most.
-BLOCK = 50_000
+BLOCK = 100_000
 # A node of the trie with this many words or fewer isn't divided further.
 LEAF = 4
-PAIRS_AT_ONCE = 1_000_000
+PAIRS_AT_ONCE = 1 << 18
 
 
 def word_counts(docs: DataFrame, text_col: str, min_length: int = 6, min_count: int = 5) -> DataFrame:
@@ -39,7 +39,7 @@ def word_counts(docs: DataFrame, text_col: str, min_length: int = 6, min_count:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, texts in chunks(batch.column(0).to_pylist(), 1 << 24):
+            for _, texts in chunks(batch.column(0).to_pylist(), 1 << 22):
                 counts = Counter(itertools.chain.from_iterable(LETTER_RUN.findall(t.lower()) for t in texts))
                 yield pa.RecordBatch.from_arrays([pa.array(counts, pa.binary()).cast(pa.string()),
                                                   pa.array(counts.values(), pa.int64())], ["word", "n"])
@@ -139,6 +139,19 @@ def near_words(table: pa.Table) -> pa.Table:
                      "near_n": pa.array(n[best], pa.int64()), "n_near": pa.array(count, pa.int64())})
 
 
+def first_counts(levels: int) -> list[Column]:
+    """A word's letters in each of the first ``levels`` groups."""
+    return [F.regexp_count("word", F.lit("[" + "".join(map(chr, LETTERS[g::GROUPS])) + "]")) for g in range(levels)]
+
+
+def shared_levels(words: DataFrame, most: int) -> int:
+    """In how many first counts words must agree so that no more than ``most`` do, if any number is enough."""
+    for levels in range(TOP, GROUPS):
+        if not words.groupBy(*first_counts(levels)).count().where(F.col("count") > most).take(1):
+            return levels
+    return GROUPS
+
+
 def nearest(words: DataFrame, block: int = BLOCK) -> DataFrame:
     """``word``, ``n_near`` and the most frequent near word (``near``, ``near_n``) of all words that have one.
 
@@ -147,8 +160,8 @@ def nearest(words: DataFrame, block: int = BLOCK) -> DataFrame:
     two such places only one is visited by the other's words.  A crowded place is
     cut into blocks, and every part of its visitors sees every block.
     """
-    counts = [F.regexp_count("word", F.lit("[" + "".join(map(chr, LETTERS[g::GROUPS])) + "]")) for g in range(TOP)]
-    steps = [s for s in itertools.product((1, 0, -1), repeat=TOP)
+    counts = first_counts(shared_levels(words, block // 5))
+    steps = [s for s in itertools.product((1, 0, -1), repeat=len(counts))
              if s.count(1) <= 1 and s.count(-1) <= 1 and next((x for x in s if x), 1) == 1]
     places = F.array(*(F.struct(F.array(*(c + x for c, x in zip(counts, s))).alias("place"), F.lit(any(s)).alias("guest"))
                        for s in steps))
