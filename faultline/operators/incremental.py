@@ -1,14 +1,16 @@
-"""Incremental refresh: high-water marks, keyed upserts and month-partitioned
-table writes that rewrite only the months a change touches."""
+"""Incremental refresh: high-water marks, month-partitioned writes and keyed
+upserts that write only the parts of a table a change touches."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from faultline import session
+from faultline.operators.shape import latest_per_key
+from faultline.sources.parted import PartedTable
 
 MONTH_COL = "event_month"
 
@@ -61,107 +63,43 @@ def newer_history(history: DataFrame, mark_micros, column: str = "properties_upd
 
 def newest_per_key(delta: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One row per key: the greatest ``order`` tuple (null lowest)."""
-    from faultline.operators.shape import latest_per_key
     return latest_per_key(delta, [key], order)
 
 
-def keyed_upsert(target: DataFrame, delta: DataFrame, key: str = "id") -> DataFrame:
-    """Replace every target row whose key is in the delta and insert the rest.
-    Nothing is deleted otherwise."""
-    keys = delta.select(key).distinct()
-    return target.join(keys, key, "left_anti").unionByName(delta)
-
-
-def check_schema(model: DataFrame, target: DataFrame, ignore: Sequence[str] = (MONTH_COL,)) -> None:
+def check_schema(model: DataFrame, target: DataFrame) -> None:
     """Fail when the model's columns or types differ from the target's."""
-    def shape(df: DataFrame) -> list[tuple[str, str]]:
-        return [(f.name, f.dataType.simpleString()) for f in df.schema.fields if f.name not in ignore]
-    if shape(model) != shape(target):
-        raise SchemaDriftError(f"model columns {shape(model)} differ from target {shape(target)}")
+    if model.dtypes != target.dtypes:
+        raise SchemaDriftError(f"model columns {model.dtypes} differ from target {target.dtypes}")
 
 
 def with_month(df: DataFrame, time_col: str) -> DataFrame:
     return df.withColumn(MONTH_COL, F.trunc(F.to_date(F.col(time_col)), "month"))
 
 
-def _spread(df: DataFrame, key: str) -> DataFrame:
-    # Rebalance on the month: adaptive execution splits a month too big for
-    # one task (an aftershock sequence) into several files and packs small
-    # months together, without the sampling pass a range partitioning needs.
-    return df.hint("rebalance", MONTH_COL)
-
+def write_monthly(df: DataFrame, path: str, time_col: str) -> DataFrame:
+    """Write a new table at ``path``, partitioned by the month of ``time_col``, and read it back.
 
-def write_monthly(df: DataFrame, path: str, time_col: str, key: str = "id") -> None:
-    """Overwrite the table at ``path``, partitioned by the month of ``time_col``.
-
-    A full overwrite leaves no partition of an earlier write behind.
+    A month too big for one task gets several files, small months share a task.
     """
-    (_spread(with_month(df, time_col), key).write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(MONTH_COL).parquet(path))
-
+    dated = with_month(df, time_col)
+    dated.hint("rebalance", MONTH_COL).write.partitionBy(MONTH_COL).parquet(path)
+    return df.sparkSession.read.schema(dated.schema).parquet(path)
 
-def read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
 
+def upsert(table: PartedTable, delta: DataFrame, key: str = "id") -> list[str]:
+    """Replace all rows whose key is in ``delta`` by its rows, and add those with new keys.
 
-def upsert_monthly(spark: SparkSession, path: str, delta: DataFrame, time_col: str,
-                   key: str = "id") -> dict[str, int]:
-    """Upsert ``delta`` into the month-partitioned table at ``path``.
-
-    Only touched months are rewritten: the months of the delta rows and the
-    months holding target rows of delta keys (an event whose time moved leaves
-    its old month).  Touched months are rewritten with dynamic partition
-    overwrite; a touched month left with no rows is overwritten as an empty
-    static partition so no stale rows remain.  Returns counts for logging.
+    Nothing is deleted otherwise.  Only touched parts are written again: those of
+    the delta and those that hold a key of it, which an event whose time moved
+    leaves.  All of them change in one step.  Returns their names, at most one for
+    each part of the table.
     """
-    target = spark.read.parquet(path)
+    delta, target = session.stored(delta, "delta"), table.read()
     check_schema(delta, target)
-    delta_m = with_month(delta, time_col)
-    delta_keys = delta.select(key).distinct()
-    # Only key and month columns of the target are read to find old months.
-    old_months = target.select(key, MONTH_COL).join(delta_keys, key, "left_semi").select(MONTH_COL)
-    touched = old_months.unionByName(delta_m.select(MONTH_COL)).distinct()
-    touched_rows = [r[MONTH_COL] for r in touched.collect()]
-    # The touched-month list has one entry per calendar month at most.
-    if not touched_rows:
-        return {"touched": 0, "emptied": 0}
-    touched_df = spark.createDataFrame([(m,) for m in touched_rows], T.StructType(
-        [T.StructField(MONTH_COL, T.DateType())]))
-    # Events without a time have a month of their own, the null one.
-    kept = (target.join(F.broadcast(touched_df), target[MONTH_COL].eqNullSafe(touched_df[MONTH_COL]), "left_semi")
-            .join(delta_keys, key, "left_anti"))
-    rewritten = kept.unionByName(delta_m.select(*target.columns))
-    from faultline import session
-    staged = session.run_dir(spark, "upsert-stage")
-    # Write to a staging path first: the rewrite reads the table it replaces.
-    _spread(rewritten, key).write.mode("overwrite").partitionBy(MONTH_COL).parquet(staged)
-    restaged = spark.read.parquet(staged)
-    present = {r[MONTH_COL] for r in restaged.select(MONTH_COL).distinct().collect()}
-    (restaged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(MONTH_COL).parquet(path))
-    emptied = [m for m in touched_rows if m not in present]
-    if emptied:
-        _clear_months(spark, path, target.schema, emptied)
-    return {"touched": len(touched_rows), "emptied": len(emptied)}
-
-
-def _clear_months(spark: SparkSession, path: str, schema: T.StructType, months) -> None:
-    """Overwrite each month in ``months`` with no rows (a static partition
-    overwrite), through a temporary catalog table over ``path``."""
-    name = f"faultline_upsert_{uuid.uuid4().hex[:8]}"
-    data_fields = [f for f in schema.fields if f.name != MONTH_COL]
-    empty = f"{name}_empty"
-    spark.createDataFrame([], T.StructType(data_fields)).createOrReplaceTempView(empty)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet PARTITIONED BY ({MONTH_COL}) "
-              f"LOCATION '{path}'")
-    try:
-        data_cols = ", ".join(f"`{f.name}`" for f in data_fields)
-        for month in months:
-            value = "NULL" if month is None else f"DATE'{month.isoformat()}'"
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({MONTH_COL} = {value}) "
-                      f"SELECT {data_cols} FROM {empty}")
-    finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.dropTempView(empty)
+    keys = delta.select(key).distinct()
+    touched = [r[0] for r in target.join(keys, key, "left_semi").select(table.part)
+               .unionByName(delta.select(table.part)).distinct().collect()]
+    if touched:
+        kept = table.read(touched).join(keys, key, "left_anti").select(target.columns)
+        table.replace(kept.unionByName(delta), touched)
+    return touched

@@ -9,6 +9,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# The checks of each layer: columns without nulls, and whether ids are unique.
+NOT_NULL = {
+    "history": ("id", "is_valid", "valid_from", "hash_value"),
+    "staging": ("id", "valid_from", "hash_value"),
+    "current": ("id",),
+    "mart": ("id",),
+}
+UNIQUE = {"current", "mart"}
+
+
 def null_counts(df: DataFrame, table_name: str, columns: Sequence[str]) -> DataFrame:
     """One row per checked column: its null count and whether it passed.
     All columns are counted in a single aggregate over one scan."""
@@ -71,3 +81,26 @@ def drift(source_names: DataFrame, target_names: Sequence[str]) -> DataFrame:
     added = source_names.join(target, "column_name", "left_anti").withColumn("change", F.lit("added"))
     missing = target.join(source_names, "column_name", "left_anti").withColumn("change", F.lit("missing"))
     return added.unionByName(missing)
+
+
+def check_layer(df: DataFrame, layer: str) -> tuple[int, bool]:
+    """Row count and whether the layer's checks pass, in one job.
+
+    Rows are first aggregated per id (row count and null counts of the other
+    checked columns, partially on the map side), then folded into one row:
+    total rows, rows with a null id, the largest per-id count and the null
+    counts.
+    """
+    others = [c for c in NOT_NULL[layer] if c != "id"]
+    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"),
+                                  *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
+    total = per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("null_id"),
+        F.coalesce(F.max(F.when(F.col("id").isNotNull(), F.col("n"))), F.lit(0)).alias("max_n"),
+        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in others],
+    ).first()
+    ok = total["null_id"] == 0 and all(total[f"_null_{c}"] == 0 for c in others)
+    if layer in UNIQUE:
+        ok = ok and total["max_n"] <= 1
+    return int(total["rows"]), bool(ok)

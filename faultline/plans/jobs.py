@@ -240,5 +240,7 @@ def nightly_update(spark: SparkSession, table_dir: str) -> DataFrame:
     history, root = hist_plans.history_repair(spark, table_dir), session.run_dir(spark, "night")
     refresh.full_refresh(spark, history, f"{root}/models")
     merged = catch_up(spark, history, read_table(spark, table_dir, "feed_responses"), params.TODAY, params.LOAD_TS, root)
-    refresh.incremental_refresh(spark, merged, f"{root}/models")
-    return refresh.incremental.read_monthly(spark, f"{root}/models/mart").drop(refresh.incremental.MONTH_COL)
+    failed = [r.layer for r in refresh.incremental_refresh(spark, merged, f"{root}/models") if not r.passed]
+    if failed:
+        raise refresh.FailedChecksError(f"not refreshed: {', '.join(failed)}")
+    return refresh.layer_table(spark, f"{root}/models", "mart").read()

@@ -8,12 +8,14 @@ mart     - 14 short-named columns per current event since 1950, with
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import schemas, session
 from faultline.functions import places, times
-from faultline.operators import incremental
+from faultline.operators import incremental, quality
 from faultline.plans import params
 from faultline.sources.tables import read_table
 
@@ -80,11 +82,15 @@ def current_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ---- reports over the history -------------------------------------------------
 
-def _by_month(df: DataFrame, name: str, time_col: str) -> DataFrame:
-    """Store a layer partitioned by event month and read it back."""
-    path = session.run_dir(df.sparkSession, name)
-    incremental.write_monthly(df, path, time_col)
-    return incremental.read_monthly(df.sparkSession, path).select(df.columns)
+def _by_month(df: DataFrame, layer: str, time_col: str) -> DataFrame:
+    """Store a layer partitioned by event month, run its checks on the stored table and read it back.
+
+    Failed checks are reported as a warning; the refresh jobs stop at them.
+    """
+    table = incremental.write_monthly(df, session.run_dir(df.sparkSession, layer), time_col).select(df.columns)
+    if not quality.check_layer(table, layer)[1]:
+        warnings.warn(f"{layer} has nulls in required columns or an id more than once", stacklevel=3)
+    return table
 
 
 def staging_model(spark: SparkSession, table_dir: str) -> DataFrame:

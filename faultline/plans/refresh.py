@@ -9,6 +9,7 @@ run; a failed check stops the later layers.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,20 +17,16 @@ from pyspark.sql import functions as F
 
 from faultline import schemas, session
 from faultline.operators import incremental, quality
-from faultline.plans import models, params
+from faultline.plans import history as hist_plans
+from faultline.plans import models
+from faultline.sources.parted import PartedTable, month_of
 from faultline.sources.tables import read_table
 
 # Cut-off of the targets used to show an incremental run against older state.
 TARGET_MARK = "2026-01-01 00:00:00"
 
 LAYERS = ("staging", "current", "mart")
-NOT_NULL = {
-    "history": ("id", "is_valid", "valid_from", "hash_value"),
-    "staging": ("id", "valid_from", "hash_value"),
-    "current": ("id",),
-    "mart": ("id",),
-}
-UNIQUE = {"current", "mart"}
+MODELS = {"staging": models.staging, "current": models.current, "mart": models.mart}
 TIME_COL = {"staging": schemas.EVENT_TIME, "current": schemas.EVENT_TIME, "mart": "time"}
 REVISION_COL = {"staging": schemas.REVISION_TIME, "current": schemas.REVISION_TIME, "mart": "updated"}
 
@@ -42,103 +39,76 @@ class LayerResult:
     refreshed: bool
 
 
-def checks(df: DataFrame, layer: str) -> tuple[DataFrame, DataFrame | None]:
-    nulls = quality.null_counts(df, layer, NOT_NULL[layer])
-    dups = quality.duplicate_keys(df, layer) if layer in UNIQUE else None
-    return nulls, dups
+def results_frame(spark: SparkSession, results: list[LayerResult]) -> DataFrame:
+    return spark.createDataFrame(
+        [(r.layer, r.n_rows, r.passed, r.refreshed) for r in results],
+        "layer string, n_rows bigint, passed boolean, refreshed boolean")
 
 
-def check_layer(df: DataFrame, layer: str) -> tuple[int, bool]:
-    """Row count and whether the layer's checks pass, in one job.
+class FailedChecksError(RuntimeError):
+    """A layer's checks failed, so later layers are out of date."""
 
-    Rows are first aggregated per id (row count and null counts of the other
-    checked columns, partially on the map side), then folded into one row:
-    total rows, rows with a null id, the largest per-id count and the null
-    counts.
-    """
-    others = [c for c in NOT_NULL[layer] if c != "id"]
-    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"),
-                                  *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
-    total = per_id.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("null_id"),
-        F.coalesce(F.max(F.when(F.col("id").isNotNull(), F.col("n"))), F.lit(0)).alias("max_n"),
-        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in others],
-    ).first()
-    ok = total["null_id"] == 0 and all(total[f"_null_{c}"] == 0 for c in others)
-    if layer in UNIQUE:
-        ok = ok and total["max_n"] <= 1
-    return int(total["rows"]), bool(ok)
 
+class StopRun(RuntimeError):
+    """Raised to stop a refresh after one of its writes."""
 
-def results_frame(spark: SparkSession, results: list[LayerResult]) -> DataFrame:
-    return spark.createDataFrame(
-        [(r.layer, r.n_rows, r.passed, r.refreshed) for r in results],
-        "layer string, n_rows bigint, passed boolean, refreshed boolean")
 
+def layer_table(spark: SparkSession, root: str, layer: str, wrote: Callable[[str], None] = lambda step: None) -> PartedTable:
+    """A stored layer, in which readers see each refresh whole or not at all."""
+    return PartedTable(spark, f"{root}/{layer}", month_of(TIME_COL[layer]), lambda step: wrote(f"{layer} {step}"))
 
-def full_refresh(spark: SparkSession, history: DataFrame, root: str) -> list[LayerResult]:
-    """Rebuild and overwrite each layer under ``root``, checking as it goes."""
+
+def _refresh(layers: Callable[[str, DataFrame], DataFrame], history: DataFrame) -> list[LayerResult]:
+    """Bring one layer after the other up to date and check it; a failed check stops the later ones."""
     results: list[LayerResult] = []
     source = history
-    failed = False
     for layer in LAYERS:
-        if failed:
+        if results and not results[-1].passed:
             results.append(LayerResult(layer, None, None, False))
             continue
-        built = {"staging": models.staging, "current": models.current, "mart": models.mart}[layer](source)
-        path = f"{root}/{layer}"
-        incremental.write_monthly(built, path, TIME_COL[layer])
-        table = incremental.read_monthly(spark, path).drop(incremental.MONTH_COL)
-        n_rows, ok = check_layer(table, layer)
+        source = layers(layer, source)
+        n_rows, ok = quality.check_layer(source, layer)
         results.append(LayerResult(layer, n_rows, ok, True))
-        failed = not ok
-        source = table
     return results
 
 
-def incremental_refresh(spark: SparkSession, history: DataFrame, root: str) -> list[LayerResult]:
-    """Upsert each layer under ``root`` from rows newer than its mark."""
-    results: list[LayerResult] = []
-    source = history
-    failed = False
-    for layer in LAYERS:
-        if failed:
-            results.append(LayerResult(layer, None, None, False))
-            continue
-        path = f"{root}/{layer}"
-        target = _read_or_none(spark, path)
+def full_refresh(spark: SparkSession, history: DataFrame, root: str) -> list[LayerResult]:
+    """Rebuild each layer under ``root``, checking as it goes."""
+    def rebuilt(layer: str, source: DataFrame) -> DataFrame:
+        table = layer_table(spark, root, layer)
+        table.replace(MODELS[layer](source))
+        return table.read()
+
+    return _refresh(rebuilt, history)
+
+
+def incremental_refresh(spark: SparkSession, history: DataFrame, root: str,
+                        wrote: Callable[[str], None] = lambda step: None) -> list[LayerResult]:
+    """Upsert each layer under ``root`` from rows newer than its mark.
+
+    A layer and its mark change in one step, so a refresh that was stopped
+    anywhere goes on where it was when it is started again.
+    """
+    def upserted(layer: str, source: DataFrame) -> DataFrame:
+        table = layer_table(spark, root, layer, wrote)
+        target = table.read() if table.exists() else None
         if layer == "staging" and target is not None:
             # Filter the raw history on its stored epoch column (pushed down).
             mark = incremental.high_water_mark(target, REVISION_COL[layer])
             delta = models.staging(incremental.newer_history(source, mark))
         else:
-            shaped = {"staging": models.staging, "current": models.current, "mart": models.mart}[layer](source)
-            delta = incremental.high_water_filter(
-                shaped, None if target is None else target.drop(incremental.MONTH_COL), REVISION_COL[layer])
+            delta = incremental.high_water_filter(MODELS[layer](source), target, REVISION_COL[layer])
         order = [F.col(REVISION_COL[layer])]
         if layer == "staging":
             order.append(F.col("is_valid"))
         delta = incremental.newest_per_key(delta, "id", order + [F.col(TIME_COL[layer])])
         if target is None:
-            incremental.write_monthly(delta, path, TIME_COL[layer])
+            table.replace(delta)
         else:
-            incremental.upsert_monthly(spark, path, delta, TIME_COL[layer])
-        table = incremental.read_monthly(spark, path).drop(incremental.MONTH_COL)
-        n_rows, ok = check_layer(table, layer)
-        results.append(LayerResult(layer, n_rows, ok, True))
-        failed = not ok
-        source = table
-    return results
+            incremental.upsert(table, delta.select(target.columns))
+        return table.read()
 
-
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
+    return _refresh(upserted, history)
 
 
 def history_table(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -151,25 +121,47 @@ def full_refresh_models(spark: SparkSession, table_dir: str) -> DataFrame:
     return results_frame(spark, full_refresh(spark, history_table(spark, table_dir), root))
 
 
+def older_models(spark: SparkSession, history: DataFrame, root: str) -> None:
+    """Layers as a full refresh left them when the history was shorter."""
+    full_refresh(spark, history.where(F.col("valid_from") < F.to_timestamp(F.lit(TARGET_MARK))), root)
+
+
 def refresh_models(spark: SparkSession, table_dir: str) -> DataFrame:
     """Incremental refresh over targets built from the older history."""
-    root = session.run_dir(spark, "models")
-    history = history_table(spark, table_dir)
-    older = history.where(F.col("valid_from") < F.to_timestamp(F.lit(TARGET_MARK)))
-    full_refresh(spark, older, root)
+    root, history = session.run_dir(spark, "models"), history_table(spark, table_dir)
+    older_models(spark, history, root)
     return results_frame(spark, incremental_refresh(spark, history, root))
 
 
+def resume_refresh_models(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The mart after a refresh from the repaired history that was stopped after each of its writes in turn."""
+    root, history = session.run_dir(spark, "models"), hist_plans.history_repair(spark, table_dir)
+    older_models(spark, history, root)
+    stops = [f"{layer} {step}" for layer in LAYERS for step in ("rows", "list")]
+
+    def stop(step: str) -> None:
+        if step in stops:
+            stops.remove(step)
+            raise StopRun(step)
+
+    while True:
+        try:
+            incremental_refresh(spark, history, root, stop)
+        except StopRun:
+            continue
+        return layer_table(spark, root, "mart").read()
+
+
 # ---- checks and single-step reports ----------------------------------------------------
 
 def check_not_null(spark: SparkSession, table_dir: str) -> DataFrame:
     """Null counts of the required columns of every layer (full builds)."""
     history = history_table(spark, table_dir)
     staged, cur, mart = models.build_all(history)
-    frames = [quality.null_counts(history, "history", NOT_NULL["history"]),
-              quality.null_counts(staged, "staging", NOT_NULL["staging"]),
-              quality.null_counts(cur, "current", NOT_NULL["current"]),
-              quality.null_counts(mart, "mart", NOT_NULL["mart"])]
+    frames = [quality.null_counts(history, "history", quality.NOT_NULL["history"]),
+              quality.null_counts(staged, "staging", quality.NOT_NULL["staging"]),
+              quality.null_counts(cur, "current", quality.NOT_NULL["current"]),
+              quality.null_counts(mart, "mart", quality.NOT_NULL["mart"])]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -197,22 +189,20 @@ def keyed_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     from older revisions; the table as read back after the upsert."""
     cur = models.current(models.staging(history_table(spark, table_dir)))
     target = cur.where(F.col(schemas.REVISION_TIME) < F.to_timestamp(F.lit(TARGET_MARK)))
-    path = f"{session.run_dir(spark, 'upsert')}/current"
-    incremental.write_monthly(target, path, schemas.EVENT_TIME)
-    delta = incremental.high_water_filter(cur, target, schemas.REVISION_TIME)
+    table = layer_table(spark, session.run_dir(spark, "upsert"), "current")
+    table.replace(target)
+    delta = incremental.high_water_filter(cur, table.read(), schemas.REVISION_TIME)
     delta = incremental.newest_per_key(delta, "id", [F.col(schemas.REVISION_TIME),
                                                      F.xxhash64(*schemas.CURRENT_COLUMNS)])
-    incremental.upsert_monthly(spark, path, delta.select(*schemas.CURRENT_COLUMNS), schemas.EVENT_TIME)
-    return spark.read.parquet(path).select(*schemas.CURRENT_COLUMNS)
+    incremental.upsert(table, delta.select(*schemas.CURRENT_COLUMNS))
+    return table.read()
 
 
 def monthly_partitioned_write(spark: SparkSession, table_dir: str) -> DataFrame:
     """Write the mart by event month; rows per partition as read back."""
     mart = models.mart_table(spark, table_dir)
-    path = f"{session.run_dir(spark, 'mart')}/mart"
-    incremental.write_monthly(mart, path, "time")
-    return (spark.read.parquet(path).groupBy(incremental.MONTH_COL)
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+    stored = incremental.write_monthly(mart, session.run_dir(spark, "mart"), "time")
+    return stored.groupBy(incremental.MONTH_COL).agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 # ---- reference SQL (DuckDB) --------------------------------------------------------
@@ -225,10 +215,10 @@ def _nulls_sql(table: str, source: str, cols) -> str:
 
 
 CHECK_NOT_NULL_SQL = " UNION ALL ".join([
-    _nulls_sql("history", "quake_history", NOT_NULL["history"]),
-    _nulls_sql("staging", f"({models.STAGING_SQL})", NOT_NULL["staging"]),
-    _nulls_sql("current", f"({models.CURRENT_SQL})", NOT_NULL["current"]),
-    _nulls_sql("mart", f"({models.MART_SQL})", NOT_NULL["mart"]),
+    _nulls_sql("history", "quake_history", quality.NOT_NULL["history"]),
+    _nulls_sql("staging", f"({models.STAGING_SQL})", quality.NOT_NULL["staging"]),
+    _nulls_sql("current", f"({models.CURRENT_SQL})", quality.NOT_NULL["current"]),
+    _nulls_sql("mart", f"({models.MART_SQL})", quality.NOT_NULL["mart"]),
 ])
 CHECK_UNIQUE_SQL = (
     f"SELECT 'current' AS table_name, id, count(*) AS n FROM ({models.CURRENT_SQL}) "

@@ -19,6 +19,13 @@ REQUIRED_CONF = {
     "spark.sql.parquet.int96RebaseModeInRead": "CORRECTED",
 }
 
+# Tables with many small parts cost time for each file and folder, not for their
+# bytes, so several tasks should write them and a few should list them.
+PARTS_CONF = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
+
 # Settings that matter for speed at scale; applied only when building a session.
 TUNING_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -30,8 +37,8 @@ TUNING_CONF = {
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings results depend on to an existing session."""
-    for key, value in REQUIRED_CONF.items():
+    """Apply the settings results depend on, and those for tables in parts, to an existing session."""
+    for key, value in (REQUIRED_CONF | PARTS_CONF).items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark

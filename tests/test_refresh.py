@@ -5,8 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from faultline.operators import incremental
+from faultline.operators import incremental, quality
 from faultline.plans import refresh
+from faultline.sources.parted import PartedTable, month_of
 
 SCHEMA = "id string, properties_time timestamp, properties_updated timestamp, v double"
 
@@ -15,33 +16,57 @@ def _rows(spark, rows):
     return spark.createDataFrame(rows, SCHEMA)
 
 
-def _months(spark, path):
-    return sorted(str(r[0]) for r in spark.read.parquet(path).select("event_month").distinct().collect())
+def _table(spark, path, rows=None, wrote=lambda step: None):
+    table = PartedTable(spark, str(path), month_of("properties_time"), wrote)
+    if rows is not None:
+        table.replace(_rows(spark, rows))
+    return table
 
 
 def test_upsert_moves_an_event_between_months(spark, tmp_path):
-    path = str(tmp_path / "current")
     jan, feb, mar = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5), dt.datetime(2024, 3, 5)
     t0, t1 = dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1)
-    incremental.write_monthly(_rows(spark, [("a", jan, t0, 1.0), ("b", feb, t0, 2.0), ("c", feb, t0, 3.0)]),
-                              path, "properties_time")
+    table = _table(spark, tmp_path, [("a", jan, t0, 1.0), ("b", feb, t0, 2.0), ("c", feb, t0, 3.0), ("d", None, t0, 4.0)])
+    before = table.folders()
     # a moves from January to March, leaving January empty; b is revised in place.
-    delta = _rows(spark, [("a", mar, t1, 1.5), ("b", feb, t1, 2.5)])
-    stats = incremental.upsert_monthly(spark, path, delta, "properties_time")
-    assert stats == {"touched": 3, "emptied": 1}
-    table = spark.read.parquet(path)
-    got = sorted((r["id"], str(r["event_month"]), r["v"]) for r in table.collect())
-    assert got == [("a", "2024-03-01", 1.5), ("b", "2024-02-01", 2.5), ("c", "2024-02-01", 3.0)]
-    assert _months(spark, path) == ["2024-02-01", "2024-03-01"]
+    touched = incremental.upsert(table, _rows(spark, [("a", mar, t1, 1.5), ("b", feb, t1, 2.5)]))
+    assert sorted(touched) == ["2024-01", "2024-02", "2024-03"]
+    assert sorted(r[:1] + r[3:] for r in table.read().collect()) == [("a", 1.5), ("b", 2.5), ("c", 3.0), ("d", 4.0)]
+    assert sorted(table.folders()) == ["2024-02", "2024-03", "none"] and table.folders()["none"] == before["none"]
+    assert incremental.upsert(table, _rows(spark, [])) == []
+
+
+@pytest.mark.parametrize("stop", ["rows", "list"])
+def test_readers_see_a_stopped_change_whole_or_not_at_all(spark, tmp_path, stop):
+    jan, feb = dt.datetime(2024, 1, 5), dt.datetime(2024, 2, 5)
+    _table(spark, tmp_path, [("a", jan, jan, 1.0), ("b", feb, jan, 2.0)])
+    delta = _rows(spark, [("a", feb, feb, 1.5), ("b", jan, feb, 2.5)])
+
+    def halt(step):
+        if step == stop:
+            raise refresh.StopRun
+
+    with pytest.raises(refresh.StopRun):
+        incremental.upsert(_table(spark, tmp_path, wrote=halt), delta)
+    table = _table(spark, tmp_path)
+    rows = lambda: sorted((r.id, r.v) for r in table.read().collect())
+    assert rows() == ([("a", 1.0), ("b", 2.0)] if stop == "rows" else [("a", 1.5), ("b", 2.5)])
+    incremental.upsert(table, delta)
+    assert rows() == [("a", 1.5), ("b", 2.5)]
+
+
+def test_an_empty_table_keeps_its_columns(spark, tmp_path):
+    table = _table(spark, tmp_path / "a", [])
+    assert table.exists() and table.read().count() == 0 and table.read().columns == _rows(spark, []).columns
+    written = incremental.write_monthly(_rows(spark, []), str(tmp_path / "b"), "properties_time")
+    assert written.count() == 0 and "v" in written.columns
 
 
 def test_upsert_rejects_a_changed_schema(spark, tmp_path):
-    path = str(tmp_path / "t")
     now = dt.datetime(2024, 1, 1)
-    incremental.write_monthly(_rows(spark, [("a", now, now, 1.0)]), path, "properties_time")
+    table = _table(spark, tmp_path, [("a", now, now, 1.0)])
     with pytest.raises(incremental.SchemaDriftError):
-        incremental.upsert_monthly(spark, path, _rows(spark, [("a", now, now, 1.0)]).withColumn("x", F.lit(1)),
-                                   "properties_time")
+        incremental.upsert(table, _rows(spark, [("a", now, now, 1.0)]).withColumn("x", F.lit(1)))
 
 
 def test_high_water_filter_is_strict_and_loads_all_on_empty_target(spark):
@@ -53,31 +78,10 @@ def test_high_water_filter_is_strict_and_loads_all_on_empty_target(spark):
     assert incremental.high_water_filter(src, empty, "properties_updated").count() == 3
 
 
-def test_keyed_upsert_replaces_all_rows_of_a_key(spark):
-    now = dt.datetime(2024, 1, 1)
-    target = _rows(spark, [("a", now, now, 1.0), ("a", now, now, 1.1), ("b", now, now, 2.0)])
-    delta = _rows(spark, [("a", now, now, 9.0), ("d", now, now, 4.0)])
-    got = sorted((r.id, r.v) for r in incremental.keyed_upsert(target, delta).collect())
-    assert got == [("a", 9.0), ("b", 2.0), ("d", 4.0)]
-
-
 def test_layer_checks(spark):
     rows = [("a", 1, dt.datetime(2024, 1, 1), 5), ("a", 2, dt.datetime(2024, 1, 1), 6),
             (None, 3, dt.datetime(2024, 1, 1), 7)]
     df = spark.createDataFrame(rows, "id string, k int, valid_from timestamp, hash_value long")
-    assert refresh.check_layer(df, "staging") == (3, False)
-    assert refresh.check_layer(df.where("id is not null"), "staging") == (2, True)
-    assert refresh.check_layer(df.where("id is not null"), "current") == (2, False)
-
-
-def test_upsert_keeps_replaces_and_moves_events_without_a_time(spark, tmp_path):
-    path = str(tmp_path / "current")
-    jan, t0, t1 = dt.datetime(2024, 1, 5), dt.datetime(2024, 4, 1), dt.datetime(2024, 5, 1)
-    incremental.write_monthly(_rows(spark, [("a", None, t0, 1.0), ("b", None, t0, 2.0), ("c", None, t0, 3.0)]),
-                              path, "properties_time")
-    incremental.upsert_monthly(spark, path, _rows(spark, [("a", None, t1, 1.5), ("b", jan, t1, 2.5)]), "properties_time")
-    rows = lambda: sorted((r.id, r.properties_time, r.v) for r in spark.read.parquet(path).collect())
-    assert rows() == [("a", None, 1.5), ("b", jan, 2.5), ("c", None, 3.0)]
-    # The last events without a time get one, which leaves their month empty.
-    incremental.upsert_monthly(spark, path, _rows(spark, [("a", jan, t1, 1.6), ("c", jan, t1, 3.6)]), "properties_time")
-    assert rows() == [("a", jan, 1.6), ("b", jan, 2.5), ("c", jan, 3.6)]
+    assert quality.check_layer(df, "staging") == (3, False)
+    assert quality.check_layer(df.where("id is not null"), "staging") == (2, True)
+    assert quality.check_layer(df.where("id is not null"), "current") == (2, False)
