@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultline.llm.common import saved
+from faultline.session import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def components(links: DataFrame) -> DataFrame:
     logarithm of its length.  Minima are taken before rows are shuffled, so a
     node with very many neighbours is no burden.
     """
-    left = saved(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-                 .distinct())
+    left = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+                  .distinct(), "links")
     placed = None
     turn = 0
     while not left.isEmpty():
@@ -33,11 +33,12 @@ def components(links: DataFrame) -> DataFrame:
             F.struct(F.col("a").alias("node"), F.col("b").alias("other")),
             F.struct(F.col("b").alias("node"), F.col("a").alias("other")),
             F.struct(F.col("b").alias("node"), F.col("b").alias("other")))).alias("x")).select("x.*")
-        moves = saved(around.groupBy("node").agg(F.min(first).alias("to")).select("node", F.col("to.other").alias("to")))
+        moves = stored(around.groupBy("node").agg(F.min(first).alias("to")).select("node", F.col("to.other").alias("to")), "moves")
         to_a = moves.select(F.col("node").alias("a"), F.col("to").alias("new_a"))
         to_b = moves.select(F.col("node").alias("b"), F.col("to").alias("new_b"))
-        left = saved(left.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
-                     .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
+        left = stored(left.join(to_a, "a").join(to_b, "b").where("new_a <> new_b")
+                      .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct(),
+                      "links")
         if placed is None:
             placed = moves.withColumnRenamed("to", "place")
         else:
