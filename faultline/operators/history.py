@@ -18,9 +18,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from faultline import schemas
+from faultline import schemas, session
 from faultline.functions.fingerprint import fingerprint
 from faultline.operators.shape import latest_per_key
+from faultline.sources.parted import PartedTable
 
 PAYLOAD = schemas.PAYLOAD_COLUMNS
 FLAT = schemas.FLAT_COLUMNS
@@ -141,6 +142,19 @@ def merge(history: DataFrame, batch: DataFrame, load_ts: Column) -> DataFrame:
     return rewritten.unionByName(new_versions(fresh, load_ts))
 
 
+def merge_into(table: PartedTable, batch: DataFrame, load_ts: Column) -> list[str]:
+    """``merge`` a batch into a history stored in buckets of ids, and write only the buckets with an id of the batch.
+
+    Closed and appended versions become visible in one step.  Returns the buckets
+    written.
+    """
+    batch = session.stored(batch, "batch")
+    touched = [r[0] for r in batch.select(table.part).distinct().collect()]
+    if touched:
+        table.replace(merge(table.read(touched), batch, load_ts), touched)
+    return touched
+
+
 def drop_repeats(versions: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Per id, drop versions whose payload equals the previous one in ``order``."""
     w = Window.partitionBy("id").orderBy(*order)

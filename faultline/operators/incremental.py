@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from faultline import session
 from faultline.operators.shape import latest_per_key
@@ -86,20 +87,39 @@ def write_monthly(df: DataFrame, path: str, time_col: str) -> DataFrame:
     return df.sparkSession.read.schema(dated.schema).parquet(path)
 
 
-def upsert(table: PartedTable, delta: DataFrame, key: str = "id") -> list[str]:
+def upsert(table: PartedTable, delta: DataFrame, key: str = "id", keys: DataFrame | None = None) -> list[str]:
     """Replace all rows whose key is in ``delta`` by its rows, and add those with new keys.
 
-    Nothing is deleted otherwise.  Only touched parts are written again: those of
-    the delta and those that hold a key of it, which an event whose time moved
-    leaves.  All of them change in one step.  Returns their names, at most one for
-    each part of the table.
+    ``keys`` (one column) may name more keys whose rows go.  Nothing is deleted
+    otherwise.  Only touched parts are written again: those of the delta and those
+    that hold a key of it, which an event whose time moved leaves.  All of them
+    change in one step.  Returns their names, at most one for each part of the table.
     """
     delta, target = session.stored(delta, "delta"), table.read()
     check_schema(delta, target)
-    keys = delta.select(key).distinct()
+    keys = delta.select(key).distinct() if keys is None else keys
     touched = [r[0] for r in target.join(keys, key, "left_semi").select(table.part)
                .unionByName(delta.select(table.part)).distinct().collect()]
     if touched:
         kept = table.read(touched).join(keys, key, "left_anti").select(target.columns)
         table.replace(kept.unionByName(delta), touched)
     return touched
+
+
+def sync_columns(table: PartedTable, model: T.StructType) -> dict[str, list[str]]:
+    """Give a stored table the columns of its model; returns those ``added``, ``dropped`` and ``retyped``.
+
+    Added columns are null in the rows there are, and a column of another type is
+    converted.  Only a conversion writes the rows again; for the other changes a
+    new list of columns is enough.
+    """
+    now = table.read()
+    types, wanted = dict(now.dtypes), {f.name: f.dataType.simpleString() for f in model.fields}
+    changes = {"added": [c for c in wanted if c not in types], "dropped": [c for c in types if c not in wanted],
+               "retyped": [c for c in wanted if c in types and types[c] != wanted[c]]}
+    if changes["retyped"]:
+        table.replace(now.select(*((F.col(f"`{f.name}`") if f.name in types else F.lit(None)).cast(f.dataType).alias(f.name)
+                                   for f in model.fields)))
+    elif list(types) != list(wanted):
+        table.set_columns(model)
+    return changes

@@ -11,10 +11,16 @@ from pyspark.sql import functions as F
 
 from faultline import schemas, session
 from faultline.operators import history as hist
+from faultline.operators import shape
 from faultline.plans import landing as land_plans
 from faultline.plans import params
+from faultline.sources import landing
+from faultline.sources.parted import PartedTable, bucket_of
 from faultline.sources.tables import read_table
 
+# Buckets of ids in which a history is stored to be merged into.
+BUCKETS = 256
+
 # The load time a history report is taken at.
 AS_OF = "2025-01-01 00:00:00"
 
@@ -61,6 +67,30 @@ def scd2_merge(spark: SparkSession, table_dir: str) -> DataFrame:
     return session.stored(hist.merge(history_table(spark, table_dir), batch, load_ts()), "history")
 
 
+def bucketed_history(spark: SparkSession, path: str, buckets: int = BUCKETS) -> PartedTable:
+    """A history stored in buckets of neighbouring ids, so that a merge writes few of them."""
+    return PartedTable(spark, path, bucket_of("id", buckets))
+
+
+def newly_landed_batch(history: DataFrame, lines: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row per id over the accepted objects landed since the history's last load.  Only their lines are parsed."""
+    last = history.agg(F.max(F.unix_micros("valid_from"))).first()[0]
+    new = objects.select("path", "landed_at")
+    if last is not None:
+        new = new.where(F.col("landed_at") > F.timestamp_micros(F.lit(last)))
+        lines = lines.join(new, "path", "left_semi")
+    return hist.batch_per_id(shape.conform_features(landing.scan(lines).drop("window_start", "window_end")), new)
+
+
+def history_partitioned_merge(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The history after merging newly landed objects into only those of its buckets that hold their ids."""
+    history, table = history_table(spark, table_dir), bucketed_history(spark, session.run_dir(spark, "history"))
+    table.replace(history)
+    hist.merge_into(table, newly_landed_batch(history, read_table(spark, table_dir, "feed_lines"),
+                                              read_table(spark, table_dir, "landing_objects")), load_ts())
+    return table.read()
+
+
 def accepted_object_batches(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per accepted object, its batch (one row per id) with the object's landing time."""
     return land_plans.dedupe_per_object(land_plans.conformed(spark, table_dir)).join(

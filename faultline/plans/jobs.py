@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,23 +87,15 @@ def plan_windows(requests: DataFrame, lines: DataFrame, limit: int = params.FEED
         F.col("window_start"), F.col("window_end"), F.col("split_time")))
 
 
-def _fetched(spark: SparkSession, root: str) -> DataFrame:
-    """The lines this run has landed so far."""
-    try:
-        return landing.read_landing_store(spark, f"{root}/landing")
-    except AnalysisException as exc:
-        if exc.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return spark.createDataFrame([], "path string, line string")
-
-
 def run_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, lines: DataFrame,
              history: DataFrame, load_ts: str, root: str, fetcher: Fetcher | None = None,
-             stop_after: str | None = None) -> DataFrame:
+             stop_after: str | None = None, at_once: int = landing.WINDOWS_AT_ONCE,
+             stop_between: Callable[[int], None] = lambda turn: None) -> DataFrame:
     """Run (or resume) a range load under ``root``; returns the merged history.
 
     A window that an earlier attempt has landed under ``root`` isn't fetched
-    again, and a fetched object replaces the lines it had before.
+    again, even if it was empty, and a fetched object replaces all lines it had
+    before.
     """
     ledger = Ledger(spark, root)
     done = ledger.done()
@@ -118,23 +109,20 @@ def run_load(spark: SparkSession, requests: DataFrame, objects: DataFrame, lines
             raise StopRun("planned")
     plan = spark.read.parquet(f"{root}/plan")
 
-    landed = objects.select("path")
+    landed, store = objects.select("path"), f"{root}/landing"
+    if fetcher is not None and "landed" not in done:
+        pending = plan.join(landed, "path", "left_anti").unionByName(plan.where("replace")).dropDuplicates(["path"])
+        landing.land_windows(pending, fetcher, store, at_once, stop_between)
     if "landed" not in done:
-        pending = (plan.join(landed, "path", "left_anti")
-                   .unionByName(plan.where("replace")).dropDuplicates(["path"])
-                   .join(_fetched(spark, root).select("path").distinct(), "path", "left_anti"))
-        if fetcher is not None:
-            fetched = fetcher(pending)
-            landing.write_ndjson(fetched.withColumn("line_no", F.monotonically_increasing_id()),
-                                 f"{root}/landing")
         ledger.mark("landed")
         if stop_after == "landed":
             raise StopRun("landed")
 
     existing = plan.join(landed, "path", "left_semi").select("path").distinct()
-    fetched = _fetched(spark, root)
-    loaded_lines = (lines.join(existing, "path", "left_semi")
-                    .join(fetched.select("path").distinct(), "path", "left_anti").unionByName(fetched))
+    fetched = landing.recorded_windows(spark, store, ", ".join(f"{name} {kind}" for name, kind in plan.dtypes))
+    loaded_lines = lines.join(existing, "path", "left_semi").join(fetched, "path", "left_anti")
+    if not fetched.isEmpty():
+        loaded_lines = loaded_lines.unionByName(landing.read_landing_store(spark, store))
     scanned = landing.scan(loaded_lines)
     rows = shape.conform_features(scanned.drop("window_start", "window_end"))
     per_object = land_plans.dedupe_per_object(rows)

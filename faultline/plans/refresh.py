@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultline import schemas, session
@@ -111,6 +111,40 @@ def incremental_refresh(spark: SparkSession, history: DataFrame, root: str,
     return _refresh(upserted, history)
 
 
+def refresh_from_changes(spark: SparkSession, history: DataFrame, root: str, since: Column | None = None) -> None:
+    """Bring each layer under ``root`` up to date with what was loaded into the history since the last run.
+
+    All rows of an id change if one of its versions began or ended since then, also
+    if a late revision is older than what the layers hold.  The load time up to
+    which changes were taken is kept beside the layers, and the next run starts
+    there; ``since`` is for the first.
+    """
+    taken = f"{root}/changes-taken"
+    if since is None:
+        since = F.timestamp_micros(F.lit(spark.read.parquet(taken).agg(F.max("micros")).first()[0]))
+    changed = session.stored(history.where((F.col("valid_from") >= since) | (F.col("valid_to") >= since))
+                             .select("id").distinct(), "changed-ids")
+    source = history.join(changed, "id", "left_semi")
+    for layer in LAYERS:
+        table = layer_table(spark, root, layer)
+        source = MODELS[layer](source)
+        incremental.upsert(table, source.select(table.read().columns), keys=changed)
+    last = history.agg(F.unix_micros(F.greatest(F.max("valid_from"), F.max("valid_to"))).alias("micros"))
+    last.write.mode("append").parquet(taken)
+
+
+def upsert_current(table: PartedTable, current: DataFrame) -> dict[str, list[str]]:
+    """Give the stored current table the columns of ``current``, then upsert the rows revised since its mark.
+
+    Returns the columns added, dropped and retyped.
+    """
+    changes = incremental.sync_columns(table, current.schema)
+    delta = incremental.high_water_filter(current, table.read(), schemas.REVISION_TIME)
+    delta = incremental.newest_per_key(delta, "id", [F.col(schemas.REVISION_TIME), F.xxhash64(*current.columns)])
+    incremental.upsert(table, delta.select(current.columns))
+    return changes
+
+
 def history_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return read_table(spark, table_dir, "quake_history").select(*schemas.HISTORY_COLUMNS)
 
@@ -191,10 +225,7 @@ def keyed_upsert(spark: SparkSession, table_dir: str) -> DataFrame:
     target = cur.where(F.col(schemas.REVISION_TIME) < F.to_timestamp(F.lit(TARGET_MARK)))
     table = layer_table(spark, session.run_dir(spark, "upsert"), "current")
     table.replace(target)
-    delta = incremental.high_water_filter(cur, table.read(), schemas.REVISION_TIME)
-    delta = incremental.newest_per_key(delta, "id", [F.col(schemas.REVISION_TIME),
-                                                     F.xxhash64(*schemas.CURRENT_COLUMNS)])
-    incremental.upsert(table, delta.select(*schemas.CURRENT_COLUMNS))
+    upsert_current(table, cur)
     return table.read()
 
 

@@ -6,7 +6,6 @@ A refetched window replaces its landed object whole.  Refetches are listed in
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,19 +38,10 @@ def taken_refetches(refetches: DataFrame, lines: DataFrame) -> DataFrame:
 def land_refetches(spark: SparkSession, taken: DataFrame, lines: DataFrame, root: str) -> None:
     """Replace each object under ``root`` whole, leaving an empty one for a refetch without lines.
 
-    What has been landed is recorded in ``root/_landed`` and isn't landed again
-    when a stopped run is repeated.
+    Finished windows are recorded and aren't landed again when a stopped run is
+    repeated.
     """
-    try:
-        pending = taken.join(spark.read.parquet(f"{root}/_landed"), ["path", "refetch_id"], "left_anti")
-    except AnalysisException as exc:
-        if exc.getCondition() != "PATH_NOT_FOUND":
-            raise
-        pending = taken
-    pending = session.stored(pending, "pending")
-    landing.write_ndjson(pending.join(lines, "refetch_id", "left").select(
-        "path", F.xxhash64("line").alias("line_no"), "line"), f"{root}/objects")
-    pending.write.mode("append").parquet(f"{root}/_landed")
+    landing.land_windows(taken, lambda some: some.join(lines, "refetch_id").select("path", "line"), root)
 
 
 def refetched_versions(taken: DataFrame, lines: DataFrame) -> DataFrame:

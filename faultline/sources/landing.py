@@ -12,9 +12,10 @@ quarantine), and so is an object whose name carries no window.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from faultline import schemas, session
@@ -24,6 +25,9 @@ from faultline.functions import jsontext
 WINDOW_IN_NAME = r"([0-9]{4}-[0-9]{2}-[0-9]{2})_([0-9]{4}-[0-9]{2}-[0-9]{2})"
 LANDING_PREFIX = "usgs"
 
+# Windows that a load fetches before it records them.
+WINDOWS_AT_ONCE = 100
+
 
 def object_name(path: Column) -> Column:
     """Last segment of an object key."""
@@ -123,3 +127,37 @@ def write_ndjson(lines: DataFrame, root: str, key_col: str = "path",
           .option("partitionOverwriteMode", "dynamic")
           .partitionBy("object_key")
           .text(root))
+
+
+def recorded_windows(spark: SparkSession, root: str, columns: str) -> DataFrame:
+    """The windows landed under ``root`` so far, as ``land_windows`` recorded them; ``columns`` are those of its ``pending``."""
+    schema = f"{columns}, n_lines long"
+    try:
+        return spark.read.schema(schema).parquet(f"{root}/_windows")
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def land_windows(pending: DataFrame, fetch: Callable[[DataFrame], DataFrame], root: str, at_once: int = WINDOWS_AT_ONCE,
+                 landed: Callable[[int], None] = lambda turn: None) -> None:
+    """Fetch the windows of ``pending`` and land them under ``root``, ``at_once`` at a time, the first paths first.
+
+    ``fetch`` takes rows of ``pending``, one for each ``path``, and returns their
+    lines (``path``, ``line``).  A window without lines becomes an empty object.
+    As soon as some windows are landed they are recorded with their number of
+    lines, the empty ones too, so that a run that was stopped need not fetch them
+    again.  Windows recorded before are left out.  ``landed`` is called after each
+    turn; tests stop a run there.
+    """
+    spark, columns = pending.sparkSession, pending.columns
+    done = recorded_windows(spark, root, ", ".join(f"{name} {kind}" for name, kind in pending.dtypes))
+    turn = F.floor((F.row_number().over(Window.orderBy("path")) - 1) / at_once)
+    todo = session.stored(pending.join(done, columns, "left_anti").withColumn("_turn", turn), "pending")
+    for number in range((todo.agg(F.max("_turn")).first()[0] or 0) + 1 if not todo.isEmpty() else 0):
+        some = todo.where(F.col("_turn") == number).drop("_turn")
+        lines = session.stored(some.join(fetch(some), "path", "left").select(*columns, "line"), "fetched")
+        write_ndjson(lines.select("path", F.xxhash64("line").alias("line_no"), "line"), root)
+        lines.groupBy(*columns).agg(F.count("line").alias("n_lines")).write.mode("append").parquet(f"{root}/_windows")
+        landed(number)

@@ -78,8 +78,15 @@ class PartedTable:
         written = {file.rsplit("/", 2)[1].removeprefix(f"{PART}=") for file in files}
         kept = {} if parts is None else {p: f for p, f in folders.items() if p not in set(parts)}
         now = kept | {p: f"{new}/{PART}={p}" for p in written}
-        columns = rows.schema.json()
-        entries = [(version + 1, columns, p, f) for p, f in now.items()] or [(version + 1, columns, None, None)]
+        self._list(version + 1, rows.schema, now)
+
+    def set_columns(self, columns: T.StructType) -> None:
+        """Read the table with these columns from now on: a new one is null in all rows, one left out is gone."""
+        version, _, folders = self._newest()
+        self._list(version + 1, T.StructType([T.StructField(f.name, f.dataType) for f in columns.fields]), folders)
+
+    def _list(self, version: int, columns: T.StructType, folders: dict[str, str]) -> None:
+        entries = [(version, columns.json(), p, f) for p, f in (folders or {None: None}).items()]
         self.spark.createDataFrame(entries, LIST).coalesce(1).write.mode("append").parquet(f"{self.path}/lists")
         self.wrote("list")
 

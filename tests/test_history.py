@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultline import schemas
 from faultline.operators import history as hist
+from faultline.plans import history as plans
 
 T1 = "2024-01-01 00:00:00"
 T2 = "2024-02-01 00:00:00"
@@ -114,3 +115,19 @@ def test_repair_leaves_one_valid_version_and_sound_audit_columns(spark):
         ("a", 0.5, False, 3, 5), ("a", 1.0, False, 1, 3), ("a", 2.0, True, 5, None), ("b", 1.0, False, 4, 4),
         ("c", 1.0, False, 2, 3), ("c", 2.0, True, 3, None)]
     assert hist.integrity_faults(got).isEmpty() and hist.repair(got).exceptAll(got).isEmpty()
+
+
+def test_a_merge_writes_only_the_buckets_of_its_ids(spark, two_loads, tmp_path):
+    _, b2, h1, h2 = two_loads
+    for buckets in (1, 50):
+        table = plans.bucketed_history(spark, f"{tmp_path}/{buckets}", buckets)
+        table.replace(h1)
+        before = table.folders()
+        batch = b2.where("id <> 'a'")
+        touched = hist.merge_into(table, batch, hist.ts_literal(T2))
+        assert _state(table.read()) == _state(h2)
+        assert {b for b, folder in table.folders().items() if before.get(b) != folder} == set(touched)
+        assert len(before) == 1 or set(before) - set(touched)
+        hist.merge_into(table, batch, hist.ts_literal("2024-03-01 00:00:00"))
+        assert _state(table.read()) == _state(h2)
+        assert hist.merge_into(table, batch.where("false"), hist.ts_literal(T2)) == []

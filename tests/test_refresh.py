@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from faultline import schemas
 from faultline.operators import incremental, quality
 from faultline.plans import refresh
 from faultline.sources.parted import PartedTable, month_of
@@ -85,3 +86,61 @@ def test_layer_checks(spark):
     assert quality.check_layer(df, "staging") == (3, False)
     assert quality.check_layer(df.where("id is not null"), "staging") == (2, True)
     assert quality.check_layer(df.where("id is not null"), "current") == (2, False)
+
+
+def test_a_stored_table_takes_the_columns_of_its_model(spark, tmp_path):
+    now = dt.datetime(2024, 1, 1)
+    table = _table(spark, tmp_path, [("a", now, now, 1.0), ("b", now, None, None)])
+    rows = lambda: sorted(map(tuple, table.read().collect()), key=str)
+    before = table.folders()
+    model = spark.createDataFrame([], "id string, note string, properties_time timestamp, v double").schema
+    assert incremental.sync_columns(table, model) == {"added": ["note"], "dropped": ["properties_updated"], "retyped": []}
+    assert rows() == [("a", None, now, 1.0), ("b", None, now, None)] and table.folders() == before
+    model = spark.createDataFrame([], "v string, id string, properties_time timestamp").schema
+    assert incremental.sync_columns(table, model) == {"added": [], "dropped": ["note"], "retyped": ["v"]}
+    assert rows() == [("1.0", "a", now), (None, "b", now)]
+    assert incremental.sync_columns(table, model) == {"added": [], "dropped": [], "retyped": []}
+
+
+def _history(spark, rows):
+    """Versions (id, mag, revised, loaded, ended) of events in January 2024; the days are of that year's January."""
+    day = lambda n: n and dt.datetime(2024, 1, n)
+    millis = lambda n: 1704067200000 + n * 86400000
+    data = [{"id": i, "properties_mag": m, "properties_updated": millis(u), "properties_time": millis(0), "hash_value": 1,
+             "is_valid": to is None, "valid_from": day(at), "valid_to": day(to)} for i, m, u, at, to in rows]
+    return spark.createDataFrame(data, schemas.HISTORY_SCHEMA)
+
+
+def test_late_and_withdrawn_versions_reach_the_mart(spark, tmp_path):
+    root = str(tmp_path)
+    refresh.full_refresh(spark, _history(spark, [("a", 1.0, 3, 4, None), ("b", 2.0, 9, 9, None), ("c", 3.0, 1, 4, None)]), root)
+    # a was revised on the 5th, before the newest revision in the mart, but loaded on the 20th; c was withdrawn.
+    now = _history(spark, [("a", 1.0, 3, 4, 20), ("a", 1.5, 5, 20, None), ("b", 2.0, 9, 9, None), ("c", 3.0, 1, 4, 21)])
+    mart = lambda: sorted((r.id, r.mag) for r in refresh.layer_table(spark, root, "mart").read().collect())
+    refresh.refresh_from_changes(spark, now, root, F.lit(dt.datetime(2024, 1, 10)))
+    assert mart() == [("a", 1.5), ("b", 2.0)]
+    later = now.union(_history(spark, [("d", 4.0, 2, 22, None)]))
+    refresh.refresh_from_changes(spark, later, root)
+    assert mart() == [("a", 1.5), ("b", 2.0), ("d", 4.0)]
+
+
+def test_a_refresh_stopped_after_each_write_ends_as_an_unbroken_one(spark, tmp_path):
+    old = _history(spark, [("a", 1.0, 3, 4, None), ("b", 2.0, 3, 4, None)])
+    new = _history(spark, [("a", 1.0, 3, 4, 20), ("a", 1.5, 5, 20, None), ("b", 2.0, 3, 4, None), ("c", 4.0, 6, 20, None)])
+    stops = {f"{layer} {step}" for layer in refresh.LAYERS for step in ("rows", "list")}
+
+    def stop(step):
+        if step in stops:
+            stops.remove(step)
+            raise refresh.StopRun(step)
+
+    refresh.full_refresh(spark, old, str(tmp_path))
+    mart = lambda: sorted((r.id, r.mag) for r in refresh.layer_table(spark, str(tmp_path), "mart").read().collect())
+    seen = []
+    while stops:
+        with pytest.raises(refresh.StopRun):
+            refresh.incremental_refresh(spark, new, str(tmp_path), stop)
+        seen.append(mart())
+    refresh.incremental_refresh(spark, new, str(tmp_path))
+    assert mart() == seen[-1] == [("a", 1.5), ("b", 2.0), ("c", 4.0)]
+    assert seen[:-1] == [[("a", 1.0), ("b", 2.0)]] * 5

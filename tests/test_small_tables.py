@@ -130,8 +130,8 @@ def test_refetched_windows_replace_their_objects_whole(spark, tables, tmp_path):
     taken = reloads.taken_refetches(read("window_refetches"), read("refetch_lines"))
     for _ in range(2):  # a repeated run lands nothing again
         reloads.land_refetches(spark, taken, read("refetch_lines"), str(tmp_path))
-        assert spark.read.parquet(f"{tmp_path}/_landed").count() == 3
-        assert {r.path for r in landing.landing.read_landing_store(spark, f"{tmp_path}/objects").collect()} == {JANUARY, MAY}
+        assert sorted(r.n_lines for r in spark.read.parquet(f"{tmp_path}/_windows").collect()) == [0, 1, 1]
+        assert {r.path for r in landing.landing.read_landing_store(spark, str(tmp_path)).collect()} == {JANUARY, MAY}
 
 
 def test_pending_and_overflowing_windows(spark, tables, monkeypatch):
