@@ -76,9 +76,10 @@ def with_running_total(df: DataFrame, group: str, order: list[str], amount: Colu
     ranges = max(1, math.ceil(rows / ROWS_PER_RANGE))
     cut = df.withColumns({"_range": F.floor(F.col(order[0]) * ranges).cast("int"), "_amount": amount})
     before = Window.partitionBy("_group").orderBy("_sum_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (cut.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_sum_range"))
-               .agg(F.sum("_amount").alias("_sum"))
-               .withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0))))
+    sums = (cut.groupBy(F.col(group).alias("_group"), F.col("_range").alias("_sum_range"))
+            .agg(F.sum("_amount").alias("_sum")))
+    # Stored, so that Spark knows how small they are before it decides to shuffle the rows.
+    offsets = saved(sums.withColumn("_offset", F.coalesce(F.sum("_sum").over(before), F.lit(0))))
     within = Window.partitionBy(group, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (cut.join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_range") == F.col("_sum_range")))
             .withColumn(name, F.col("_offset") + F.coalesce(F.sum("_amount").over(within), F.lit(0)))

@@ -40,6 +40,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, epo
                            .otherwise(F.least("limit", F.col("weight") * rest / open_weight)).alias("target"))
 
 
+def _order(id_col: str, order_by: Sequence[Column], seed: int) -> Column:
+    return unit_interval(F.xxhash64(*(order_by or [F.col(id_col)]), F.lit(seed)))
+
+
+def _placed(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float], share: float,
+            epochs: float, seed: int, order_by: Sequence[Column]) -> DataFrame:
+    """Every row's place in its source, and how often the source is taken whole (``rounds``) before the last round."""
+    rows = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
+                             word_count(F.col(text_col)).alias("size"), _order(id_col, order_by, seed).alias("_order")))
+    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
+    targets = targets.select(F.col("source").alias("_source"), "source_size", "target")
+    placed = with_running_total(rows, "source", ["_order", "id", "size"], F.col("size"), "before")
+    budget = F.floor(F.col("target") + 1e-6)
+    rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
+    # What the last round may still take when it comes to this row.
+    left = budget - rounds * F.col("source_size") - F.col("before")
+    return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumns({"rounds": rounds, "left": left})
+
+
 def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float],
         share: float = 1.0, epochs: float = 1.0, seed: int = 17, order_by: Sequence[Column] = ()) -> DataFrame:
     """How many words of each row a mix of the sources takes.
@@ -53,32 +72,36 @@ def mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: S
     to the row at which it is cut.  Null sources form one source; null and
     wordless texts have size 0 and give nothing.
     """
-    rows = saved(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"),
-                             word_count(F.col(text_col)).alias("size"),
-                             unit_interval(F.xxhash64(*(order_by or [F.col(id_col)]), F.lit(seed))).alias("_order")))
-    targets = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, epochs)
-    targets = targets.select(F.col("source").alias("_source"), "source_size", "target")
-    placed = with_running_total(rows, "source", ["_order", "id", "size"], F.col("size"), "before")
-    budget = F.floor(F.col("target") + 1e-6)
-    rounds = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(0)
-    last = F.greatest(F.lit(0), F.least("size", budget - rounds * F.col("source_size") - F.col("before")))
-    return placed.join(targets, F.col("source").eqNullSafe(F.col("_source"))).select(
-        "id", "size", "source_size", "target", (rounds * F.col("size") + last).cast("long").alias("taken"))
+    placed = _placed(docs, id_col, text_col, source_col, weights, share, epochs, seed, order_by)
+    last = F.greatest(F.lit(0), F.least("size", "left"))
+    return placed.select("id", "size", "source_size", "target", (F.col("rounds") * F.col("size") + last).cast("long").alias("taken"))
 
 
-def take(docs: DataFrame, mixed: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The rows of ``docs`` as the mix takes them, with all their columns.
+def mixed_rows(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: Sequence[float],
+               share: float = 1.0, epochs: float = 1.0, seed: int = 17, order_by: Sequence[Column] = ()) -> DataFrame:
+    """The rows of ``docs`` as ``mix`` takes them, with all their columns.  Ids must be unique.
 
-    A row taken more than once is repeated.  The one row at which a source is
-    cut keeps only its first words in that round.  ``mixed`` comes from ``mix``
-    over the same rows, whose ids must be unique.
+    A row taken more than once is repeated.  The one row at which a source is cut
+    keeps only its first words in that round.  A row is compared with the place
+    where its source is cut, one for each source, so the texts stay where they are.
     """
-    plan = mixed.where("taken > 0").select(F.col("id").alias("_id"), F.col("size").alias("_size"),
-                                           F.col("taken").alias("_taken"))
-    copies = F.sequence(F.lit(1), F.ceil(F.col("_taken") / F.col("_size")).cast("int"))
-    # What this copy may still take of the row's words.
-    words = (F.col("_taken") - (F.col("_copy") - 1) * F.col("_size")).cast("int")
+    placed = _placed(docs, id_col, text_col, source_col, weights, share, epochs, seed, order_by)
+    cuts = saved(placed.groupBy("source").agg(F.max("rounds").alias("rounds"), F.max(F.when(
+        (F.col("left") > 0) & (F.col("size") > 0), F.struct(F.struct("_order", "id").alias("place"), "left"))).alias("cut")))
+    # The row's own columns stay in one struct, so that their names can't clash.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"), F.col(text_col).alias("text"),
+                       F.col(source_col).alias("row_source"),
+                       F.struct(_order(id_col, order_by, seed).alias("_order"), F.col(id_col).alias("id")).alias("here"))
+    joined = rows.where(word_count(F.col("text")) > 0).join(cuts, F.col("row_source").eqNullSafe(F.col("source")))
+    # Whole copies, and what the last round takes: all of a row before the cut, some words of the row at it.
+    texts = F.transform(F.sequence(F.lit(0), F.col("rounds").cast("int")), lambda n: F.when(
+        (n < F.col("rounds")) | (F.col("here") < F.col("cut.place")), F.col("text")).when(
+        F.col("here") == F.col("cut.place"), _first_words("text", F.col("cut.left").cast("int"))))
+    taken = joined.select("row", F.explode(F.filter(texts, lambda text: text.isNotNull())).alias("text"))
+    return taken.select(*((F.col("text") if c == text_col else F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
+def _first_words(text_col: str, n: Column) -> Column:
+    """The text up to its ``n``-th word, whole if it has no more."""
     pieces = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"), F.lit(0))
-    text = F.when(words >= F.col("_size"), F.col(text_col)).otherwise(F.array_join(F.slice(pieces, 1, words), ""))
-    return (docs.join(plan, F.col(id_col) == F.col("_id")).withColumn("_copy", F.explode(copies))
-            .withColumn(text_col, text).select(docs.columns))
+    return F.when(word_count(F.col(text_col)) <= n, F.col(text_col)).otherwise(F.array_join(F.slice(pieces, 1, n), ""))

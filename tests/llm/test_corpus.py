@@ -110,10 +110,12 @@ def test_mix_reaches_targets_to_the_word_and_rows_follow_it(spark):
         low, high = (level, high) if given < total else (low, level)
     for s, w in weights.items():
         assert target[s] == pytest.approx(min(2 * by_source[s], w * level)) and abs(taken[s] - target[s]) <= 1
-    mixed = mixing.mix(docs, "doc_id", "text", "source", (3, 1, 2), 1.5, 2)
-    kept = mixing.take(docs, mixed, "doc_id", "text")
+    kept = mixing.mixed_rows(docs, "doc_id", "text", "source", (3, 1, 2), 1.5, 2)
     assert kept.columns == docs.columns
-    assert sum(len(r.text.encode().split()) for r in kept.collect()) == sum(taken.values())
+    words = Counter()
+    for r in kept.collect():
+        words[r.doc_id] += len(r.text.encode().split())
+    assert words == Counter({r.id: r.taken for r in rows if r.taken})
 
 
 def test_rows_without_an_id_or_with_a_repeated_one_pass_through_all_stages(spark, tmp_path):
@@ -276,3 +278,14 @@ def test_lists_count_as_they_stood_at_the_fetch(spark):
                                      "page long, url string, at string, pattern string").withColumn("at", F.col("at").cast("timestamp"))
     got = {r.id: r.lists for r in urllists.active_listings(captures, "page", "url", "at", entries).collect()}
     assert got == {n: lists for n, (_, _, lists) in enumerate(cases * 2)}
+
+
+def test_the_pipeline_drops_texts_in_no_known_language(spark, tmp_path):
+    rng = random.Random(8)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=4)) for _ in range(30))
+    rows = [(n, text(letters), letters) for n in range(60) for letters in ("abcd", "efgh", "ijkl")]
+    odd = [(900, text("абвг"), None), (901, "123 ...", "abcd"), (902, None, "abcd")]
+    spark.createDataFrame(rows + odd, "doc_id long, text string, lang string").write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).where("doc_id >= 900").count() == 0
+    assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).count() == len(rows)
