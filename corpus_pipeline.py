@@ -15,24 +15,26 @@ from faultline.llm.common import saved, table
 from faultline.llm.queries import MIX_EPOCHS, MIX_SHARE, SHARDS, SOURCE_WEIGHTS, language_model
 
 
-# A number that tells every row from all others, whatever its doc_id.
+# A language is clear if it is at least as likely as all others together.
+CLEAR_LANGUAGE = 0.5
+
+# What tells every stored row from all others, whatever its doc_id: its file and its place there.
 ROW = "_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``ROW``, stored so that every later read sees the same numbers."""
-    return saved(docs.withColumn(ROW, F.monotonically_increasing_id()))
+    """``docs``, as read from Parquet, with ``ROW``.  Every read sees the same, so no text is stored for it."""
+    return docs.withColumn(ROW, F.struct("_metadata.file_path", "_metadata.row_index"))
 
 
 def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The ``numbered`` rows whose number isn't in the only column of ``rejected``; their numbers are dropped."""
+    """The ``numbered`` rows whose ``ROW`` isn't in the only column of ``rejected``, without it."""
     return rows.join(saved(rejected.toDF(ROW).distinct()), ROW, "left_anti").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in which no language can be told: null, or without a letter."""
-    found = language.language_of(F.col("text"), language_model(docs))
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    """Drop texts that aren't clearly in a language that the model knows; those without a letter score 0."""
+    return docs.where(language.language_of(F.col("text"), language_model(docs))["score"] >= CLEAR_LANGUAGE)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,7 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Take each source to its target number of words; documents taken twice are repeated."""
     rows = numbered(docs)
     order = [F.col("doc_id"), F.when(F.col("doc_id").isNull(), F.col(ROW))]
-    mixed = mixing.mix(rows, ROW, "text", "source", SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS, order_by=order)
-    return mixing.take(rows, mixed, ROW, "text").drop(ROW)
+    return mixing.mixed_rows(rows, ROW, "text", "source", SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS, order_by=order).drop(ROW)
 
 
 def sharded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
