@@ -15,8 +15,9 @@ from faultline.llm.common import saved, table
 from faultline.llm.queries import MIX_EPOCHS, MIX_SHARE, SHARDS, SOURCE_WEIGHTS, language_model
 
 
-# A language is clear if it is at least as likely as all others together.
-CLEAR_LANGUAGE = 0.5
+# A text half in one known language and half in another scores about 0.5 and passes;
+# one that is in none of them, or spread over three or more, doesn't.
+CLEAR_LANGUAGE = 0.4
 
 # What tells every stored row from all others, whatever its doc_id: its file and its place there.
 ROW = "_row"
