@@ -36,10 +36,15 @@ def duplicate_keys(df: DataFrame, table_name: str, key: str = "id") -> DataFrame
             .select(F.lit(table_name).alias("table_name"), F.col(key).alias("id"), "n"))
 
 
+def _member(name: str) -> str:
+    """A member's step in a variant path, in quotes that the name doesn't hold."""
+    return f'["{name}"]' if "'" in name else f"['{name}']"
+
+
 def _walk(struct: T.StructType, name: str, path: str) -> Iterator[tuple[str, str, T.DataType]]:
     """Name, path and type of every member of a merged schema, at any depth."""
     for field in struct.fields:
-        own, at = f"{name}_{field.name}" if name else field.name, f"{path}['{field.name}']"
+        own, at = f"{name}_{field.name}" if name else field.name, path + _member(field.name)
         yield own, at, field.dataType
         if isinstance(field.dataType, T.StructType):
             yield from _walk(field.dataType, own, at)

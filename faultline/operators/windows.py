@@ -9,7 +9,7 @@ backfill plans in one pass instead of one remote call per month.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultline.functions.times import strict_date
@@ -19,6 +19,19 @@ FEED_LIMIT = 20000
 WEEK_DAYS = 7
 
 
+def gaps(windows: DataFrame, start: Column, end: Column) -> DataFrame:
+    """The stretches between ``start`` and ``end`` that no row of ``windows`` covers, as windows.
+
+    ``windows`` are those of one load, few enough to be put in one order.
+    """
+    edges = windows.select("window_start", "window_end").unionByName(windows.sparkSession.range(1).select(
+        end.alias("window_start"), end.alias("window_end"))).distinct()
+    before = Window.orderBy("window_start", "window_end").rowsBetween(Window.unboundedPreceding, -1)
+    covered = edges.withColumn("covered", F.greatest(start, F.max("window_end").over(before)))
+    return (covered.select(F.col("covered").alias("window_start"), F.least("window_start", end).alias("window_end"))
+            .where("window_start < window_end"))
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Parse each request's dates strictly; ``valid`` when both parse."""
     start = strict_date(F.col("start_date"))

@@ -15,6 +15,7 @@ makes closing and inserting one atomic change.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -204,11 +205,17 @@ def catch_up(spark: SparkSession, history: DataFrame, responses: DataFrame, toda
     """Merge what was fetched for the days from the history's last event up to ``today``.
 
     The fetched windows of those days are landed under ``root``, except those a
-    stopped run has landed there before.  Returns the stored history.
+    stopped run has landed there before.  Stretches of time without a usable
+    response are still to be fetched; they are listed in ``pending`` under ``root``,
+    with a warning.  Returns the stored history.
     """
     start = hist_plans.cursor(history).first()["cursor_date"].isoformat()
     planned = land_plans.responses.classify(responses).where(
         (F.col("window_end") >= F.to_timestamp(F.lit(start))) & (F.col("window_start") < F.to_timestamp(F.lit(today))))
+    pending = windows.gaps(planned.where("ok"), F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(today)))
+    pending.write.mode("overwrite").parquet(f"{root}/pending")
+    if not spark.read.schema(pending.schema).parquet(f"{root}/pending").isEmpty():
+        warnings.warn(f"parts of {start} to {today} have no usable response, see {root}/pending", stacklevel=2)
     land_plans.land_latest_responses(spark, land_plans.not_yet_landed(spark, planned, f"{root}/landing"),
                                      f"{root}/landing")
     merged = hist.merge(history, fetched_batch(responses, start, today), hist.ts_literal(load_ts))

@@ -98,3 +98,13 @@ def test_strict_dates(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r[0] for r in df.select(strict_date(F.col("t"))).collect()]
     assert got == [D(2025, 9, 1), None, None, None, None, None, None, None, D(2024, 2, 29), None]
+
+
+def test_gaps_between_fetched_windows(spark):
+    day = lambda n: dt.datetime(2027, 1, n)
+    fetched = [(day(1), day(3)), (day(2), day(5)), (day(4), day(5)), (day(5), day(6)), (day(8), day(9)), (day(8), day(9)), (day(11), day(20))]
+    found = lambda rows: sorted(map(tuple, windows.gaps(
+        spark.createDataFrame(rows, "window_start timestamp, window_end timestamp"), F.lit(day(2)), F.lit(day(12))).collect()))
+    assert found(fetched) == [(day(6), day(8)), (day(9), day(11))]
+    assert found([]) == [(day(2), day(12))]
+    assert found([(day(1), day(30))]) == []
