@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline import schemas
-from faultline.plans import dashboard, history, jobs, landing, params, reloads
+from faultline.plans import dashboard, history, jobs, landed_index, landing, params, reloads
 from faultline.streaming import replay
 
 JANUARY = "usgs/2023/01/earthquake_2023-01-01_2023-02-01.ndjson"
@@ -195,3 +195,24 @@ def test_streams_end_where_batches_do(spark, tables):
     assert got == [("a", MARCH, 3, 1.2), ("b", JANUARY, 1, 2.0)]
     got = sorted(tuple(r) for r in replay.response_stream_latest(spark, tables).collect())
     assert got == [("early", 1, 5, 1.0), ("y", 3, millis(2027, 1, 9), 1.5), ("z", 2, 5, 2.0)]
+
+
+def test_the_index_reads_only_changed_objects(spark, tables, tmp_path):
+    time = millis(2023, 1, 5)
+    rows = lambda table: sorted((r.path, r.id, r.time, r.updated, r.n_lines) for r in table.collect())
+    # January's new content holds only a, March's is empty, May is new; February stays rejected.
+    assert rows(landed_index.landed_event_index(spark, tables)) == [(JANUARY, "a", time, 2, 1), (MAY, "n", millis(2023, 5, 6), 1, 1)]
+    lines = spark.createDataFrame([line for line in LINES if line[0] != FEBRUARY], "path string, line string")
+    asked = []
+
+    def read(changed):
+        asked.append(sorted(r.path for r in changed.collect()))
+        return lines.join(changed, "path", "left_semi")
+
+    update = lambda **content: landed_index.update_index(spark, str(tmp_path), spark.createDataFrame(
+        [(JANUARY, content["january"]), (MARCH, content["march"])], "path string, content long"), read)
+    assert [update(january=1, march=1), update(january=1, march=1), update(january=1, march=2)] == [2, 0, 1]
+    assert asked == [[JANUARY, MARCH], [MARCH]]
+    index = landed_index.index_tables(spark, str(tmp_path))[0].read()
+    assert rows(index) == rows(landed_index.events_of(lines)) == [
+        (JANUARY, "a", time, 2, 2), (JANUARY, "b", millis(2023, 1, 6), 1, 1), (MARCH, "a", time, 3, 1)]
