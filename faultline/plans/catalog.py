@@ -72,3 +72,22 @@ def recurrence(events: DataFrame, groups: DataFrame) -> DataFrame:
 def place_recurrence(spark: SparkSession, table_dir: str) -> DataFrame:
     """How often does each place have a strong earthquake, aftershocks and repeated ids left out?"""
     return recurrence(mainshock_catalog(spark, table_dir), event_identity_groups(spark, table_dir))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+
+MAINSHOCK_CATALOG_SQL = f"""
+WITH events AS (
+    SELECT *, 10 ** (0.1238 * mag + 0.983) AS km,
+           86400e6 * CASE WHEN mag >= 6.5 THEN 10 ** (0.032 * mag + 2.7389) ELSE 10 ** (0.5409 * mag - 0.547) END AS micros
+    FROM ({models.MART_SQL})
+    WHERE NOT isnan(mag) AND NOT isnan(latitude) AND NOT isnan(longitude))
+SELECT id, time, mag, place, EXISTS (
+    SELECT 1 FROM events big
+    WHERE big.id <> small.id AND big.mag > small.mag AND big.time < small.time
+      AND epoch_us(small.time) - epoch_us(big.time) <= big.micros
+      AND 2 * 6371 * asin(least(1, sqrt(
+          sin(radians(small.latitude - big.latitude) / 2) ** 2 + cos(radians(small.latitude)) * cos(radians(big.latitude))
+          * sin(radians(small.longitude - big.longitude) / 2) ** 2))) <= big.km) AS aftershock
+FROM events small
+"""
