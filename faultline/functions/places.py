@@ -166,39 +166,6 @@ class PlaceRules:
         return step.withColumns({"place": decided["place"], "rule": decided["rule"]}).drop(
             "_island", "_stripped", "_sea", "_region_applies", "_region")
 
-    def columns(self, orig: Column) -> dict[str, Column]:
-        """All rule results as plain expressions (for use on small inputs)."""
-        island_hit = matches(orig, ISLAND_PATTERN)
-        direction_hit = matches(orig, self.direction)
-        sea_hit = matches(orig, SEA_PATTERN)
-        region_applies = orig.contains(REGION_MARKER)
-        island = extract_first(orig, ISLAND_PATTERN)
-        stripped = F.when(direction_hit, strip_all(orig, self.direction))
-        sea = extract_first(orig, SEA_PATTERN)
-        region = F.when(region_applies, extract_first(orig, REGION_PATTERN))
-        alias_hit = F.lit(False)
-        for text in ALIASES:
-            alias_hit = alias_hit | (orig == F.lit(text))
-        rule = (F.when(island_hit, "island").when(direction_hit, "direction")
-                .when(sea_hit, "sea").when(region_applies, "region")
-                .when(alias_hit, "alias").otherwise("none"))
-        place = (F.when(island_hit, island).when(direction_hit, stripped)
-                 .when(sea_hit, sea).when(region_applies, region))
-        for text, target in ALIASES.items():
-            place = place.when(orig == F.lit(text), F.lit(target))
-        place = place.otherwise(orig)
-        return {
-            "island": island, "direction_matched": direction_hit, "stripped": stripped,
-            "sea": sea, "region_applies": region_applies, "region": region,
-            "place": place, "rule": rule,
-        }
-
-    def place(self, orig: Column) -> Column:
-        return self.columns(orig)["place"]
-
-    def rule(self, orig: Column) -> Column:
-        return self.columns(orig)["rule"]
-
 
 DEFAULT_RULES = PlaceRules()
 FIXED_RULES = PlaceRules(direction=DIRECTION_PATTERN_FIXED)

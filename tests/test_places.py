@@ -35,7 +35,7 @@ CASES = [
 def normalized(spark):
     df = spark.createDataFrame([(c[0],) for c in CASES], "properties_place string")
     df = df.withColumn("place_orig", places.place_orig(F.col("properties_place")))
-    df = df.withColumn("place", places.DEFAULT_RULES.place(F.col("place_orig")))
+    df = places.DEFAULT_RULES.annotate(df)
     return {r["properties_place"]: (r["place_orig"], r["place"]) for r in df.collect()}
 
 
@@ -46,7 +46,7 @@ def test_place_rules(normalized, text, orig, place):
 
 def test_fixed_direction_rule_removes_whole_words(spark):
     df = spark.createDataFrame([("off the coast of northern varessa",), ("south of northgate",)], "o string")
-    got = [r[0] for r in df.select(places.FIXED_RULES.place(F.col("o"))).collect()]
+    got = [r.place for r in places.FIXED_RULES.annotate(df, "o").collect()]
     assert got == ["varessa", "northgate"]
 
 
