@@ -155,6 +155,22 @@ def merge_into(table: PartedTable, batch: DataFrame, load_ts: Column) -> list[st
     return touched
 
 
+def close_ids(table: PartedTable, ids: DataFrame, load_ts: Column) -> list[str]:
+    """Close all valid versions of ``ids`` (one column, no repeats) in a history stored in buckets of ids.
+
+    No row is deleted, so an ordinary merge makes an id valid again.  Returns the
+    buckets written.
+    """
+    touched = [r[0] for r in ids.select(table.part).distinct().collect()]
+    if touched:
+        rows = table.read(touched)
+        marked = rows.join(ids.withColumn("_closing", F.lit(True)), "id", "left")
+        closing = F.col("is_valid") & F.col("_closing").isNotNull()
+        table.replace(marked.withColumns({"valid_to": F.when(closing, load_ts).otherwise(F.col("valid_to")),
+                                          "is_valid": F.col("is_valid") & ~closing}).select(rows.columns), touched)
+    return touched
+
+
 def drop_repeats(versions: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Per id, drop versions whose payload equals the previous one in ``order``."""
     w = Window.partitionBy("id").orderBy(*order)

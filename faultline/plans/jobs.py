@@ -72,12 +72,18 @@ def _requests_frame(spark: SparkSession, rows: list[tuple]) -> DataFrame:
                                        "replace boolean, split_time boolean")
 
 
-def plan_windows(requests: DataFrame, lines: DataFrame, limit: int = params.FEED_LIMIT) -> DataFrame:
-    """Validate requests (raising on a bad date) and plan their windows with keys."""
+def checked_requests(requests: DataFrame) -> DataFrame:
+    """Requests with their dates parsed; raises on a bad date."""
     checked = windows.validate_requests(requests)
     bad = checked.where(~F.col("valid")).select("request_id").limit(1).collect()
     if bad:
         raise InvalidRequestError(f"request {bad[0]['request_id']} has a date that is not YYYY-MM-DD")
+    return checked
+
+
+def plan_windows(requests: DataFrame, lines: DataFrame, limit: int = params.FEED_LIMIT) -> DataFrame:
+    """Validate requests (raising on a bad date) and plan their windows with keys."""
+    checked = checked_requests(requests)
     months = windows.month_windows(checked)
     scanned = landing.scan(lines)
     days = windows.event_days(scanned.select("id", F.col("properties.time").alias("properties_time")))

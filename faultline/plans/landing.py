@@ -230,7 +230,7 @@ def explode_features(spark: SparkSession, table_dir: str) -> DataFrame:
 def response_landing_key(window_start, window_end):
     """Landing key of a fetched window given as timestamps: its dates, by which
     the scan knows it, then its times of day."""
-    parts = [F.date_format(t, fmt) for fmt in ("yyyy-MM-dd", "HHmmss") for t in (window_start, window_end)]
+    parts = [F.date_format(t, fmt) for fmt in ("yyyy-MM-dd", "HHmmssSSS") for t in (window_start, window_end)]
     name = F.format_string("earthquake_%s_%s_%s-%s.ndjson", *parts)
     return F.concat_ws("/", F.lit(landing.LANDING_PREFIX), F.date_format(window_start, "yyyy"),
                        F.date_format(window_start, "MM"), name)

@@ -72,6 +72,15 @@ def _refresh(layers: Callable[[str, DataFrame], DataFrame], history: DataFrame)
     return results
 
 
+def build_layers(spark: SparkSession, history: DataFrame, root: str) -> None:
+    """Build each layer under ``root`` from the one before, without checks."""
+    source = history
+    for layer in LAYERS:
+        table = layer_table(spark, root, layer)
+        table.replace(MODELS[layer](source))
+        source = table.read()
+
+
 def full_refresh(spark: SparkSession, history: DataFrame, root: str) -> list[LayerResult]:
     """Rebuild each layer under ``root``, checking as it goes."""
     def rebuilt(layer: str, source: DataFrame) -> DataFrame:

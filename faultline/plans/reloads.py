@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from faultline import schemas, session
 from faultline.functions import jsontext
 from faultline.operators import history as hist
-from faultline.operators import shape
+from faultline.operators import incremental, shape
 from faultline.plans import history as hist_plans
 from faultline.plans import landing as land_plans
+from faultline.plans import params, refresh
 from faultline.sources import landing
+from faultline.sources.parted import PartedTable
 from faultline.sources.tables import read_table
 
 # Objects are merged in the order of their windows.
@@ -109,3 +111,66 @@ def window_load_ledger(spark: SparkSession, table_dir: str) -> DataFrame:
     ledger = reload_ledger(refetches, lines, taken, read_table(spark, table_dir, "feed_lines"),
                            read_table(spark, table_dir, "landing_objects"), hist_plans.history_table(spark, table_dir))
     return session.stored(ledger, "ledger")
+
+
+def withdrawn_events(history: DataFrame, taken: DataFrame, lines: DataFrame) -> DataFrame:
+    """Events that are valid in the history and lie in a refetched window, but that no refetch returned.
+
+    ``successor`` is the smallest id of a returned event that lists the withdrawn id
+    as one of its own, ``n_closed`` the number of valid versions.  Windows are
+    compared by their days, of which there are few however many windows there are.
+    """
+    days = (landing.provenance(taken).where("window_start < window_end")
+            .select(F.explode(F.sequence("window_start", F.date_sub("window_end", 1))).alias("day")).distinct())
+    event = F.from_json("line", schemas.RAW_FEATURE_SCHEMA, jsontext.STRICT_JSON)
+    fetched = session.stored(lines.join(taken, "refetch_id").select(event.alias("event")).select(
+        "event.id", F.split("event.properties.ids", ",").alias("ids")).where("id is not null"), "fetched-ids")
+    successors = (fetched.select(F.col("id").alias("successor"), F.explode("ids").alias("id")).where("id <> ''")
+                  .groupBy("id").agg(F.min("successor").alias("successor")))
+    valid = (history.where("is_valid and id is not null")
+             .select("id", F.to_date(F.timestamp_millis(schemas.EVENT_TIME)).alias("day"))
+             .join(days.withColumn("refetched", F.lit(True)), "day", "left")
+             .groupBy("id").agg(F.max("refetched").alias("refetched"), F.count("*").alias("n_closed")))
+    return (valid.where("refetched").join(fetched, "id", "left_anti").join(successors, "id", "left")
+            .select("id", "successor", "n_closed"))
+
+
+def retire(spark: SparkSession, table: PartedTable, models: str, withdrawn: DataFrame, load_ts: str) -> None:
+    """Close withdrawn events in the stored history and take them out of the current table and the mart under ``models``."""
+    ids = withdrawn.select("id")
+    hist.close_ids(table, ids, hist.ts_literal(load_ts))
+    for layer in ("current", "mart"):
+        stored = refresh.layer_table(spark, models, layer)
+        incremental.upsert(stored, spark.createDataFrame([], stored.read().schema), keys=ids)
+
+
+def retire_withdrawn_events(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The events that refetched windows no longer hold, after they were closed in the history and left the models."""
+    _, lines, taken = _inputs(spark, table_dir)
+    root, history = session.run_dir(spark, "retire"), hist_plans.history_table(spark, table_dir)
+    table = hist_plans.bucketed_history(spark, f"{root}/history")
+    table.replace(history)
+    refresh.build_layers(spark, history, f"{root}/models")
+    withdrawn = session.stored(withdrawn_events(history, taken, lines), "withdrawn")
+    retire(spark, table, f"{root}/models", withdrawn, params.LOAD_TS)
+    return withdrawn
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------
+
+_WINDOW = r"[0-9]{4}-[0-9]{2}-[0-9]{2}_[0-9]{4}-[0-9]{2}-[0-9]{2}"
+RETIRE_WITHDRAWN_EVENTS_SQL = f"""
+WITH broken AS (SELECT refetch_id FROM refetch_lines
+                WHERE NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END),
+usable AS (SELECT *, regexp_extract(regexp_extract(path, '[^/]*$'), '{_WINDOW}') AS span FROM window_refetches
+           WHERE status_code = 200 AND refetch_id NOT IN (FROM broken)),
+taken AS (SELECT arg_max(refetch_id, (requested_at, refetch_id)) AS refetch_id, any_value(span) AS span
+          FROM usable WHERE span <> '' GROUP BY path),
+fetched AS (SELECT line ->> '$.id' AS id, line ->> '$.properties.ids' AS ids FROM refetch_lines JOIN taken USING (refetch_id)),
+listed AS (SELECT id AS successor, unnest(string_split(ids, ',')) AS id FROM fetched WHERE id IS NOT NULL),
+valid AS (SELECT id, epoch_ms(properties_time) AS at FROM quake_history WHERE is_valid AND id IS NOT NULL),
+gone AS (SELECT DISTINCT valid.id FROM valid JOIN taken ON at >= span[1:10]::DATE AND at < span[12:21]::DATE
+         WHERE valid.id NOT IN (SELECT id FROM fetched WHERE id IS NOT NULL))
+SELECT id, (SELECT min(successor) FROM listed WHERE listed.id = gone.id) AS successor,
+       (SELECT count(*) FROM valid WHERE valid.id = gone.id) AS n_closed FROM gone
+"""

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from faultline import schemas
-from faultline.plans import dashboard, history, jobs, landed_index, landing, params, reloads
+from faultline.operators import history as hist
+from faultline.plans import dashboard, history, jobs, landed_index, landing, params, refresh, reloads
 from faultline.streaming import replay
 
 JANUARY = "usgs/2023/01/earthquake_2023-01-01_2023-02-01.ndjson"
@@ -134,6 +135,33 @@ def test_refetched_windows_replace_their_objects_whole(spark, tables, tmp_path):
         assert {r.path for r in landing.landing.read_landing_store(spark, str(tmp_path)).collect()} == {JANUARY, MAY}
 
 
+def test_withdrawn_events_leave_history_and_models(spark, tables, tmp_path):
+    # The taken windows are January (which now holds only a), March and May; x lies in none of them.
+    day = lambda *date: {"properties_time": millis(*date)}
+    rows = [VERSION | {"id": "a"} | day(2023, 1, 5), VERSION | {"id": "b"} | day(2023, 1, 31, 23), VERSION | {"id": "b"} | day(2022, 1, 1),
+            VERSION | {"id": "b", "is_valid": False, "valid_to": LOADED} | day(2023, 1, 6), VERSION | {"id": "x"} | day(2023, 2, 1),
+            VERSION | {"id": "old", "is_valid": False, "valid_to": LOADED} | day(2023, 1, 6), VERSION | {"id": "m"} | day(2023, 3, 1)]
+    stored = spark.createDataFrame(rows, schemas.HISTORY_SCHEMA)
+    lines = spark.createDataFrame([(2, feature("a", 1.1, 2, millis(2023, 1, 5), ids=",a,b,")), (6, feature("Z", 1.1, 2, 0, ids=",b,Z,"))],
+                                  "refetch_id long, line string")
+    taken = spark.createDataFrame([(JANUARY, 2), (MARCH, 5), (MAY, 6)], "path string, refetch_id long")
+    withdrawn = reloads.withdrawn_events(stored, taken, lines)
+    assert sorted(map(tuple, withdrawn.collect())) == [("b", "Z", 2), ("m", None, 1)]
+    table = history.bucketed_history(spark, f"{tmp_path}/history")
+    table.replace(stored)
+    refresh.build_layers(spark, stored, f"{tmp_path}/models")
+    reloads.retire(spark, table, f"{tmp_path}/models", withdrawn, params.LOAD_TS)
+    closed = table.read()
+    assert closed.count() == len(rows) and sorted(r.id for r in closed.where("is_valid").collect()) == ["a", "x"]
+    assert sorted((r.id, r.valid_to) for r in closed.where("not is_valid").collect()) == [
+        ("b", LOADED), ("b", NOW), ("b", NOW), ("m", NOW), ("old", LOADED)]
+    for layer in ("current", "mart"):
+        assert sorted(r.id for r in refresh.layer_table(spark, f"{tmp_path}/models", layer).read().collect()) == ["a", "x"]
+    # An event that the feed lists again becomes valid by an ordinary merge.
+    back = stored.where("id = 'm'").select(*schemas.FLAT_COLUMNS)
+    assert sorted(r.id for r in hist.merge(closed, back, hist.ts_literal("2027-01-11 06:00:00")).where("is_valid").collect()) == ["a", "m", "x"]
+
+
 def test_pending_and_overflowing_windows(spark, tables, monkeypatch):
     day = dt.date
     pending = sorted((r.request_id, r.window_start, r.window_end) for r in landing.pending_windows(spark, tables).collect())
