@@ -168,8 +168,8 @@ taken AS (SELECT arg_max(refetch_id, (requested_at, refetch_id)) AS refetch_id,
           FROM usable WHERE span <> '' GROUP BY path),
 fetched AS (SELECT line ->> '$.id' AS id, line ->> '$.properties.ids' AS ids FROM refetch_lines JOIN taken USING (refetch_id)),
 listed AS (SELECT id AS successor, unnest(string_split(ids, ',')) AS id FROM fetched WHERE id IS NOT NULL),
-valid AS (SELECT id, epoch_ms(properties_time) AS at FROM quake_history WHERE is_valid AND id IS NOT NULL),
-gone AS (SELECT DISTINCT valid.id FROM valid JOIN taken ON at >= span[1:10]::DATE AND at < span[12:21]::DATE
+valid AS (SELECT id, epoch_ms(properties_time) AS happened FROM quake_history WHERE is_valid AND id IS NOT NULL),
+gone AS (SELECT DISTINCT valid.id FROM valid JOIN taken ON happened >= span[1:10]::DATE AND happened < span[12:21]::DATE
          WHERE valid.id NOT IN (SELECT id FROM fetched WHERE id IS NOT NULL))
 SELECT id, (SELECT min(successor) FROM listed WHERE listed.id = gone.id) AS successor,
        (SELECT count(*) FROM valid WHERE valid.id = gone.id) AS n_closed FROM gone

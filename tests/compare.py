@@ -8,7 +8,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["feed_lines", "quake_history", "feed_responses", "landing_objects", "load_requests"]
+TABLES = ["feed_lines", "quake_history", "feed_responses", "landing_objects", "load_requests",
+          "window_refetches", "refetch_lines"]
 
 
 def duck(table_dir: str) -> duckdb.DuckDBPyConnection:
