@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -20,6 +20,8 @@ from faultline.llm.wordhash import BASE, IS_SPACE, WordHasher, chunks, mixed, po
 SHINGLE_WORDS = 5
 # A paragraph ends with its line, or with a sentence; text put into the middle of a paragraph is then found as well.
 PARAGRAPH = re.compile(rb"[^\n]+?(?:[.!?](?=[ \n])|(?=\n)|\Z)", re.S)
+# Paragraphs a task remembers, to pass each on once.
+REMEMBERED = 500_000
 
 
 def band_count(similarity: float, rows: int, recall: float) -> int:
@@ -27,67 +29,128 @@ def band_count(similarity: float, rows: int, recall: float) -> int:
     return max(1, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** rows)))
 
 
-def paragraphs(docs: DataFrame, id_col: str, text_col: str, min_words: int) -> DataFrame:
-    """The stretches of each text that are looked for in other texts.
+def sliding(op: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
+    """``op`` (minimum or maximum) over every ``width`` neighbouring values."""
+    done = 1
+    while 2 * done <= width:
+        values, done = op(values[:-done], values[done:]), 2 * done
+    return op(values[:len(values) - width + done], values[width - done:]) if width > done else values
 
-    These are the paragraphs of at least ``min_words`` words, and the
-    ``min_words`` words that begin or end with any paragraph, whatever follows or
-    precedes it; so short paragraphs are looked for together with their
-    neighbours.  Returns ``id``, ``start`` and ``length`` (in UTF-8 bytes),
-    ``words``, ``paragraph`` (a hash of the lower-cased words), ``shingles``
-    (packed 32-bit hashes; null for stretches that only count if equal), and
-    ``before`` and ``after``: from and up to which byte the neighbouring
-    paragraphs reach.
+
+def chosen(hashes: np.ndarray, usable: np.ndarray, width: int) -> np.ndarray:
+    """The places with the smallest hash among any ``width`` neighbours; of equal hashes the first.
+
+    Which place is chosen depends on those neighbours alone, so equal texts
+    choose equal places, about two in every ``width + 1``.
     """
+    low = np.uint64((1 << 24) - 1)
+    order = np.where(usable, (hashes & ~low) | (np.arange(len(hashes), dtype=np.uint64) & low), ~np.uint64(0))
+    least = sliding(np.minimum, np.pad(order, width - 1, constant_values=~np.uint64(0)), width)
+    return np.flatnonzero((sliding(np.maximum, least, width) == order) & usable)
+
+
+class Chunk:
+    """The words and paragraphs of some texts, as positions in all of them joined by spaces."""
+
+    def __init__(self, hasher: WordHasher, texts: list[bytes]):
+        self.words, self.edges = hasher.words([text.lower() for text in texts])
+        data = np.frombuffer(b" ".join(texts), np.uint8)
+        self.begins, self.ends = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True)).reshape(-1, 2).T
+        self.borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        spans = np.array([(n, *m.span()) for n, text in enumerate(texts) for m in PARAGRAPH.finditer(text)],
+                         np.int64).reshape(-1, 3)
+        spans[:, 1:] += self.borders[spans[:, :1]]
+        low, high = np.searchsorted(self.begins, spans[:, 1:]).T
+        # First and last word (exclusive) of every paragraph that has words.
+        self.low, self.high = low[high > low], high[high > low]
+        size = len(self.words)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.words * powers(BASE, size), dtype=np.uint64)])
+        self._down = powers(pow(BASE, -1, 2**64), size)
+
+    def hashes(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """A hash of the words in each stretch, wherever it stands."""
+        return mixed((self._sums[high] - self._sums[low]) * self._down[low])
+
+    def long(self, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+        """The paragraphs of at least ``min_words`` words."""
+        return self.low[self.high - self.low >= min_words], self.high[self.high - self.low >= min_words]
+
+    def sampled(self, min_words: int, always: int) -> np.ndarray:
+        """First words of stretches of ``min_words`` words, one at least in any ``always`` words of a text."""
+        low = np.arange(len(self.words) - min_words + 1)
+        text = np.searchsorted(self.edges, low, "right") - 1
+        return chosen(self.hashes(low, low + min_words), low + min_words <= self.edges[text + 1], always - min_words + 1)
+
+
+def _cut(docs: DataFrame, min_words: int, emit: Callable, schema: str) -> DataFrame:
+    """The batches that ``emit(ids, chunk)`` makes of all chunks of texts with enough words."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
+        hasher, seen = WordHasher(), set()
         for ids, texts in rows_of(batches):
-            for first, chunk in chunks(texts):
-                words, edges = hasher.words([text.lower() for text in chunk])
-                if len(words) < min_words:
-                    continue
-                data = np.frombuffer(b" ".join(chunk), np.uint8)
-                begins, ends = np.flatnonzero(np.diff(IS_SPACE[data], prepend=True, append=True)).reshape(-1, 2).T
-                borders = np.cumsum([0, *(len(text) + 1 for text in chunk)])
-                spans = np.array([(n, *m.span()) for n, text in enumerate(chunk) for m in PARAGRAPH.finditer(text)])
-                spans[:, 1:] += borders[spans[:, :1]]
-                spans = np.column_stack([spans, np.searchsorted(begins, spans[:, 1:])])
-                spans = spans[spans[:, 4] > spans[:, 3]]
-                whole = spans[spans[:, 4] - spans[:, 3] >= min_words]
-                low = np.unique(np.concatenate([spans[:, 3], spans[:, 4] - min_words]))
-                low = low[(low >= 0) & (low + min_words <= len(words))]
-                text = np.searchsorted(edges, low, "right") - 1
-                low, text = (x[low + min_words <= edges[text + 1]] for x in (low, text))
-                text, start, end, low, high = np.concatenate([whole, np.column_stack(
-                    [text, begins[low], ends[low + min_words - 1], low, low + min_words])]).T
-
-                grams = words[:-SHINGLE_WORDS + 1].copy()
-                for i in range(1, SHINGLE_WORDS):
-                    grams = mixed(grams + words[i:len(words) - SHINGLE_WORDS + 1 + i])
-                packed = (grams >> np.uint64(32)).astype("<u4").tobytes()
-                sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * powers(BASE, len(words)), dtype=np.uint64)])
-                own = mixed((sums[high] - sums[low]) * powers(pow(BASE, -1, 2**64), len(words))[low])
-                # The paragraphs of the words next to the stretch, and min_words words at least.
-                before = spans[np.maximum(np.searchsorted(spans[:, 3], low - 1, "right") - 1, 0), 3]
-                before = np.maximum(np.minimum(before, low - min_words), edges[text])
-                after = spans[np.searchsorted(spans[:, 3], high, "right") - 1, 4]
-                after = np.minimum(np.maximum(after, high + min_words), edges[text + 1])
-                offset = borders[text]
-                yield pa.RecordBatch.from_arrays([
-                    ids.take(pa.array(first + text)), pa.array(start - offset, pa.int32()),
-                    pa.array(end - start, pa.int32()), pa.array(high - low, pa.int32()), pa.array(own.view(np.int64)),
-                    pa.array([packed[4 * a:4 * (b - SHINGLE_WORDS + 1)] for a, b in whole[:, 3:]]
-                             + [None] * (len(low) - len(whole)), pa.binary()),
-                    pa.array(np.minimum(begins[before], start) - offset, pa.int32()),
-                    pa.array(np.maximum(ends[after - 1], end) - offset, pa.int32())],
-                    ["id", "start", "length", "words", "paragraph", "shingles", "before", "after"])
-
-    rows = id_and_text(docs, id_col, text_col)
-    return rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, start int, length int, words int, "
-                                "paragraph long, shingles binary, before int, after int")
-
-
-def _bands(places: DataFrame, rows: int, bands: int, seed: int) -> DataFrame:
+            for first, texts_together in chunks(texts):
+                chunk = Chunk(hasher, texts_together)
+                if len(chunk.words) >= min_words:
+                    yield emit(ids.slice(first, len(texts_together)), chunk, seen)
+
+    return docs.mapInArrow(run, schema)
+
+
+def stretches(docs: DataFrame, min_words: int, always: int) -> DataFrame:
+    """The places of each text that are looked for in other texts.
+
+    These are the paragraphs of at least ``min_words`` words, and short stretches
+    chosen by their hashes, so that any ``always`` words that two texts share
+    hold one that both have chosen.  Returns ``id``, ``start`` and ``length`` (in
+    UTF-8 bytes), ``words``, ``paragraph`` (a hash of the lower-cased words), and
+    ``before`` and ``after``: from and up to which byte equal neighbours are looked for.
+    """
+    def emit(ids: pa.Array, chunk: Chunk, seen: set[int]) -> pa.RecordBatch:
+        low, high = chunk.long(min_words)
+        sampled = chunk.sampled(min_words, always)
+        low, high = np.concatenate([low, sampled]), np.concatenate([high, sampled + min_words])
+        text = np.searchsorted(chunk.edges, low, "right") - 1
+        offset, start, end = chunk.borders[text], chunk.begins[low], chunk.ends[high - 1]
+        # The paragraphs of the words next to the stretch, and as many words as can lie between two chosen ones.
+        before = chunk.low[np.maximum(np.searchsorted(chunk.low, low - 1, "right") - 1, 0)]
+        before = np.maximum(np.minimum(before, low - always), chunk.edges[text])
+        after = chunk.high[np.searchsorted(chunk.low, high, "right") - 1]
+        after = np.minimum(np.maximum(after, high + always), chunk.edges[text + 1])
+        return pa.RecordBatch.from_arrays([
+            ids.take(pa.array(text)), *(pa.array(x, pa.int32()) for x in (start - offset, end - start, high - low)),
+            pa.array(chunk.hashes(low, high).view(np.int64)),
+            pa.array(np.minimum(chunk.begins[before], start) - offset, pa.int32()),
+            pa.array(np.maximum(chunk.ends[after - 1], end) - offset, pa.int32())],
+            ["id", "start", "length", "words", "paragraph", "before", "after"])
+
+    return _cut(docs, min_words, emit, f"id {docs.schema['id'].dataType.simpleString()}, start int, length int, "
+                                       "words int, paragraph long, before int, after int")
+
+
+def paragraphs(docs: DataFrame, min_words: int) -> DataFrame:
+    """``paragraph`` and packed 32-bit ``shingles`` of the paragraphs of at least ``min_words`` words.
+
+    A task leaves out most that it has passed on before, so a common one isn't shuffled for each of its places.
+    """
+    def emit(ids: pa.Array, chunk: Chunk, seen: set[int]) -> pa.RecordBatch:
+        grams = chunk.words[:-SHINGLE_WORDS + 1].copy()
+        for i in range(1, SHINGLE_WORDS):
+            grams = mixed(grams + chunk.words[i:len(chunk.words) - SHINGLE_WORDS + 1 + i])
+        packed = (grams >> np.uint64(32)).astype("<u4").tobytes()
+        low, high = chunk.long(min_words)
+        found = {own: (a, b) for own, a, b in zip(chunk.hashes(low, high).view(np.int64).tolist(), low.tolist(), high.tolist())
+                 if own not in seen}
+        if len(seen) > REMEMBERED:
+            seen.clear()
+        seen.update(found)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found, pa.int64()),
+             pa.array([packed[4 * a:4 * (b - SHINGLE_WORDS + 1)] for a, b in found.values()], pa.binary())],
+            ["paragraph", "shingles"])
+
+    return _cut(docs, min_words, emit, "paragraph long, shingles binary")
+
+
+def _bands(texts: DataFrame, rows: int, bands: int, seed: int) -> DataFrame:
     """``paragraph`` and the ``key`` of each of its MinHash bands."""
     odds = np.random.default_rng(seed).integers(0, 2**63, (rows * bands, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -109,7 +172,7 @@ def _bands(places: DataFrame, rows: int, bands: int, seed: int) -> DataFrame:
                     [pa.array(np.tile(part.column("paragraph").to_numpy(), bands)),
                      pa.array(np.concatenate(keys))], ["paragraph", "key"])
 
-    return places.select("paragraph", "shingles").mapInArrow(run, "paragraph long, key long")
+    return texts.select("paragraph", "shingles").mapInArrow(run, "paragraph long, key long")
 
 
 def jaccard(one: Column, two: Column) -> Column:
@@ -136,9 +199,9 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
 def _buckets(texts: DataFrame, rows: int, similarity: float, recall: float) -> DataFrame:
     """``key`` and ``paragraph`` of every MinHash bucket that holds different texts, each text once."""
     keyed = _bands(texts, rows, band_count(similarity, rows, recall), seed=rows)
-    shared = saved(keyed.groupBy("key").agg(F.min("paragraph").alias("low"), F.max("paragraph").alias("high"))
-                   .where("low <> high").select("key"))
-    return saved(keyed.join(shared, "key").distinct())
+    bucket = Window.partitionBy("key")
+    return saved(keyed.withColumns({"low": F.min("paragraph").over(bucket), "high": F.max("paragraph").over(bucket)})
+                 .where("low <> high").select("key", "paragraph").distinct())
 
 
 def _bucket_links(met: DataFrame, texts: DataFrame, similarity: float,
@@ -227,20 +290,32 @@ def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
                      F.col("words") + F.col("x.more"), "cluster", "first_id", F.lit(True)))
 
 
-def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 10, similarity: float = 0.8,
-                      recall: float = 0.98, band_rows: int = 3, fine_rows: int = 8, crowd: int = 50) -> DataFrame:
+def _clusters(places: DataFrame, linked: DataFrame) -> DataFrame:
+    """``paragraph``, ``cluster`` and ``first_id`` of everything that occurs in several documents."""
+    kinds = saved(places.groupBy("paragraph").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                  .join(linked, F.col("paragraph") == F.col("node"), "left")
+                  .where("node is not null or low <> high")
+                  .select("paragraph", "low", "high", F.coalesce("component", "paragraph").alias("cluster")))
+    across = kinds.groupBy("cluster").agg(F.min("low").alias("first_id"), F.max("high").alias("last")).where("first_id <> last")
+    return saved(kinds.join(across, "cluster").select("paragraph", "cluster", "first_id"))
+
+
+def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 10, always: int = 30,
+                      similarity: float = 0.8, recall: float = 0.98, band_rows: int = 3, fine_rows: int = 8,
+                      crowd: int = 50) -> DataFrame:
     """Passages that also occur in another document, word for word or nearly.
 
     Returns one row per such place: ``id``, ``start`` and ``length`` (UTF-8
     bytes of the text), ``words``, ``cluster``, ``first_id`` (the smallest id in
     which the cluster occurs) and ``removed``, false only for places in that
     document.  Places may overlap.  Passages of fewer than ``min_words`` words (5
-    at least) are left alone; null and empty texts have none.  Ids must be
-    unique.
+    at least) are left alone; null and empty texts have none, and neither have
+    rows without an id.  Ids must be unique.
 
-    Paragraphs of ``min_words`` words or more are found if they are similar,
-    shorter ones if they are equal together with their neighbours.  Places to be
-    removed reach as far as their words equal those around the cluster's first place.
+    Paragraphs of ``min_words`` words or more are found if they are similar.
+    Any ``always`` equal words are found as well, wherever they begin and end.
+    Places to be removed reach as far as their words equal those around the
+    cluster's first place.
 
     Paragraphs meet in MinHash bands, tuned so that two of the given similarity
     do with probability ``recall``, and are then compared exactly.  Only buckets
@@ -248,18 +323,16 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     versions of one text crowd a bucket, they are dealt out again by bands of
     more minima, which only closer texts share.
     """
-    places = saved(paragraphs(docs, id_col, text_col, max(min_words, SHINGLE_WORDS)))
-    comparable = places.where("shingles is not null")
+    rows = id_and_text(docs, id_col, text_col).where("id is not null")
+    min_words = max(min_words, SHINGLE_WORDS)
+    comparable = paragraphs(rows, min_words)
     met = _buckets(comparable, band_rows, similarity, recall)
-    texts = saved(comparable.join(met.select("paragraph").distinct(), "paragraph", "left_semi").groupBy("paragraph")
+    texts = saved(comparable.join(saved(met.select("paragraph").distinct()), "paragraph", "left_semi").groupBy("paragraph")
                   .agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
     links, crowded = _bucket_links(met, texts, similarity, crowd)
     crowded = saved(crowded)
     fine_links, _ = _bucket_links(_buckets(crowded, fine_rows, similarity, recall), crowded, similarity, math.inf)
-    linked = components(reduce(DataFrame.union, links + fine_links))
-    clustered = places.drop("shingles").join(linked, F.col("paragraph") == F.col("node"), "left").select(
-        "id", "start", "length", "words", "before", "after", F.coalesce("component", "paragraph").alias("cluster"))
-    across = clustered.groupBy("cluster").agg(F.min("id").alias("first_id"), F.max("id").alias("_last")).where(
-        "first_id <> _last").drop("_last")
-    found = clustered.join(across, "cluster").withColumn("removed", F.col("id") != F.col("first_id"))
-    return _extended(found, id_and_text(docs, id_col, text_col))
+    linked = saved(components(reduce(DataFrame.union, links + fine_links)))
+    places = saved(stretches(rows, min_words, max(always, min_words)))
+    found = places.join(_clusters(places, linked), "paragraph").withColumn("removed", F.col("id") != F.col("first_id"))
+    return _extended(found.drop("paragraph"), rows)

@@ -237,6 +237,19 @@ def test_passages_of_short_lines_go_whole_and_as_far_as_they_are_equal(spark):
     assert not gone[0]
 
 
+def test_any_thirty_equal_words_repeat_wherever_they_stand(spark):
+    shared = [prose(2000 + n, 30) for n in range(60)]
+    texts = [f"{prose(n, 40 + n)} {s} {prose(-n - 1, 70)}" for n, s in enumerate(shared)]
+    texts += [f"{prose(500 + n, 33)} {s} {prose(600 + n, 50 + n)}".upper() for n, s in enumerate(shared)]
+    docs = documents(spark, texts).union(spark.createDataFrame([(None, texts[0], None, None, None)], SCHEMA))
+    found = passages.repeated_passages(docs, "doc_id", "text").where("removed").collect()
+    assert {(r.id, r.first_id) for r in found} == {(60 + n, n) for n in range(60)}
+    for r in found:
+        place = texts[r.id].encode()[r.start:r.start + r.length].decode().lower()
+        assert shared[r.first_id] in place
+    assert passages.repeated_passages(docs.where("false"), "doc_id", "text").count() == 0
+
+
 def test_word_and_line_counts_of_quality_rules(spark):
     texts = ODD[:-1] + ["a b c a b c", "x\ny\nx\n\n\nx", "a b c d " * 20, prose(7, 80), "# * | " + prose(8, 60)]
     rows = {r.id: r for r in fertility.judge(documents(spark, texts), "doc_id", "text", "source").collect()}
