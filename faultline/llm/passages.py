@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultline.llm.common import id_and_text, rows_of, saved
+from faultline.llm.common import id_and_text, rows_of, saved, word_count
 from faultline.operators.components import components
 from faultline.llm.wordhash import BASE, IS_SPACE, WordHasher, chunks, mixed, powers
 
@@ -110,11 +110,9 @@ def stretches(docs: DataFrame, min_words: int, always: int) -> DataFrame:
         low, high = np.concatenate([low, sampled]), np.concatenate([high, sampled + min_words])
         text = np.searchsorted(chunk.edges, low, "right") - 1
         offset, start, end = chunk.borders[text], chunk.begins[low], chunk.ends[high - 1]
-        # The paragraphs of the words next to the stretch, and as many words as can lie between two chosen ones.
-        before = chunk.low[np.maximum(np.searchsorted(chunk.low, low - 1, "right") - 1, 0)]
-        before = np.maximum(np.minimum(before, low - always), chunk.edges[text])
-        after = chunk.high[np.searchsorted(chunk.low, high, "right") - 1]
-        after = np.minimum(np.maximum(after, high + always), chunk.edges[text + 1])
+        # More equal neighbours than these have a stretch of their own.
+        before = np.maximum(low - always, chunk.edges[text])
+        after = np.minimum(high + always, chunk.edges[text + 1])
         return pa.RecordBatch.from_arrays([
             ids.take(pa.array(text)), *(pa.array(x, pa.int32()) for x in (start - offset, end - start, high - low)),
             pa.array(chunk.hashes(low, high).view(np.int64)),
@@ -290,6 +288,21 @@ def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
                      F.col("words") + F.col("x.more"), "cluster", "first_id", F.lit(True)))
 
 
+def _copies(rows: DataFrame, min_words: int) -> DataFrame:
+    """Whole texts that are equal byte for byte, as places like those of ``stretches`` with their cluster.
+
+    What else is found inside a copy needs no place of its own then.
+    """
+    whole = saved(rows.select("id", F.xxhash64("text").alias("cluster"), F.sha2("text", 256).alias("digest"),
+                              F.octet_length("text").alias("length"), word_count(F.col("text").cast("string")).cast("int").alias("words"))
+                  .where(F.col("words") >= min_words))
+    shared = saved(whole.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last"))
+                   .where("first_id <> last").drop("last"))
+    return whole.join(shared, "digest").select(
+        "id", F.lit(0).alias("start"), "length", "words", F.lit(0).alias("before"), F.col("length").alias("after"),
+        "cluster", "first_id")
+
+
 def _clusters(places: DataFrame, linked: DataFrame) -> DataFrame:
     """``paragraph``, ``cluster`` and ``first_id`` of everything that occurs in several documents."""
     kinds = saved(places.groupBy("paragraph").agg(F.min("id").alias("low"), F.max("id").alias("high"))
@@ -315,7 +328,7 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     Paragraphs of ``min_words`` words or more are found if they are similar.
     Any ``always`` equal words are found as well, wherever they begin and end.
     Places to be removed reach as far as their words equal those around the
-    cluster's first place.
+    cluster's first place.  A text that equals another as a whole is one place.
 
     Paragraphs meet in MinHash bands, tuned so that two of the given similarity
     do with probability ``recall``, and are then compared exactly.  Only buckets
@@ -334,5 +347,5 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     fine_links, _ = _bucket_links(_buckets(crowded, fine_rows, similarity, recall), crowded, similarity, math.inf)
     linked = saved(components(reduce(DataFrame.union, links + fine_links)))
     places = saved(stretches(rows, min_words, max(always, min_words)))
-    found = places.join(_clusters(places, linked), "paragraph").withColumn("removed", F.col("id") != F.col("first_id"))
-    return _extended(found.drop("paragraph"), rows)
+    found = places.join(_clusters(places, linked), "paragraph").drop("paragraph").unionByName(_copies(rows, min_words))
+    return _extended(found.withColumn("removed", F.col("id") != F.col("first_id")), rows)

@@ -71,7 +71,8 @@ def resample(docs: DataFrame, id_col: str, text_col: str, target: DataFrame, sha
     ``stretch`` of the text, so long texts don't outweigh all others; a text
     without words has weight 0 in logs, as likely in one set as in the other.
     Gumbel noise from the hashed id is added, and the largest sums are drawn
-    (``selected``).  Returns ``id``, ``log_weight``, ``draw`` and ``selected`` for
+    (``selected``); between rows with equal sums, a hash of where they are stored
+    decides.  Returns ``id``, ``log_weight``, ``draw`` and ``selected`` for
     every row.  ``target`` has a text column of the same name and should be bounded.
     """
     raw, wanted = bucket_counts(docs, text_col), bucket_counts(target, text_col)
@@ -91,4 +92,10 @@ def resample(docs: DataFrame, id_col: str, text_col: str, target: DataFrame, sha
     drawn = saved(rows.mapInArrow(run, f"id {rows.schema['id'].dataType.simpleString()}, log_weight double")
                   .withColumn("draw", F.col("log_weight") + noise))
     n = round(share * drawn.count())
-    return drawn.withColumn("selected", F.col("draw") >= largest(drawn, "draw", n) if n else F.lit(False))
+    if not n:
+        return drawn.withColumn("selected", F.lit(False))
+    placed = drawn.withColumn("place", unit_interval(F.xxhash64("_metadata.file_path", "_metadata.row_index")))
+    last = largest(drawn, "draw", n)
+    ties = placed.where(F.col("draw") == last)
+    last_place = largest(ties, "place", n - drawn.where(F.col("draw") > last).count())
+    return placed.withColumn("selected", (F.col("draw") > last) | (F.col("draw") == last) & (F.col("place") >= last_place)).drop("place")

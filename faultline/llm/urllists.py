@@ -21,7 +21,8 @@ def url_patterns(url: Column) -> Column:
 
 
 def in_host_case(pattern: Column) -> Column:
-    """The pattern with its host in lower case; paths tell capitals apart."""
+    """The pattern with its host in lower case and no slash at its end; paths tell capitals apart."""
+    pattern = F.regexp_replace(pattern, "/+$", "")
     host = F.substring_index(pattern, "/", 1)
     return F.concat(F.lower(host), F.substr(pattern, F.length(host) + 1))
 

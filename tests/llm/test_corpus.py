@@ -239,17 +239,29 @@ def test_passages_of_short_lines_go_whole_and_as_far_as_they_are_equal(spark):
 
 def test_any_thirty_equal_words_repeat_wherever_they_stand(spark):
     shared = [prose(2000 + n, 30) for n in range(60)]
-    texts = [f"{prose(n, 40 + n)} {s} {prose(-n - 1, 70)}" for n, s in enumerate(shared)]
+    texts = [f"{prose(n, 40 + n)} {s} {prose(700 + n, 70)}" for n, s in enumerate(shared)]
     texts += [f"{prose(500 + n, 33)} {s} {prose(600 + n, 50 + n)}".upper() for n, s in enumerate(shared)]
     docs = documents(spark, texts).union(spark.createDataFrame([(None, texts[0], None, None, None)], SCHEMA))
     found = passages.repeated_passages(docs, "doc_id", "text").where("removed").collect()
     assert {(r.id, r.first_id) for r in found} == {(60 + n, n) for n in range(60)}
-    for r in found:
-        place = texts[r.id].encode()[r.start:r.start + r.length].decode().lower()
-        assert shared[r.first_id] in place
+    for n, words in enumerate(shared):
+        start = texts[60 + n].lower().index(words)
+        gone = {at for r in found if r.id == 60 + n for at in range(r.start, r.start + r.length)}
+        assert {at for at in range(start, start + len(words)) if texts[60 + n][at] != " "} <= gone
     assert passages.repeated_passages(docs.where("false"), "doc_id", "text").count() == 0
 
 
+def test_a_whole_copy_is_one_passage(spark):
+    text = f"{prose(1, 40)}. {prose(2, 9)}.\n{prose(3, 200)}"
+    found = passages.repeated_passages(documents(spark, [prose(4, 50), text, text, text + " more", "short", "short"]),
+                                       "doc_id", "text").collect()
+    size = len(text.encode())
+    assert [(r.start, r.length, r.words, r.first_id, r.removed) for r in found if r.id == 2] == [(0, size, 249, 1, True)]
+    assert {r.id for r in found} == {1, 2, 3} and not any(r.removed for r in found if r.id == 1)
+    gone = {at for r in found if r.id == 3 for at in range(r.start, r.start + r.length)}
+    assert {at for at in range(size) if not text[at].isspace()} <= gone
+
+
 def test_word_and_line_counts_of_quality_rules(spark):
     texts = ODD[:-1] + ["a b c a b c", "x\ny\nx\n\n\nx", "a b c d " * 20, prose(7, 80), "# * | " + prose(8, 60)]
     rows = {r.id: r for r in fertility.judge(documents(spark, texts), "doc_id", "text", "source").collect()}
@@ -275,17 +287,26 @@ def test_resampling_prefers_texts_like_the_target(spark, monkeypatch):
     assert resampling.resample(documents(spark, ODD), "doc_id", "text", docs.where("false")).count() == len(ODD)
 
 
+def test_resampling_draws_the_share_also_from_repeated_rows(spark):
+    docs = spark.createDataFrame([(n // 50, "the same words") for n in range(100)] + [(None, None)] * 20, "id long, text string")
+    for share in (0.0, 0.3, 0.5, 1.0):
+        rows = resampling.resample(docs, "id", "text", docs.where("id = 1"), share=share).collect()
+        assert len(rows) == 120 and sum(r.selected for r in rows) == round(120 * share)
+
+
 def test_lists_count_as_they_stood_at_the_fetch(spark):
     entries = spark.createDataFrame([
         ("spam", "bad.example", "2025-01-10", True), ("spam", "bad.example", "2025-03-01", False),
         ("spam", "bad.example", "2025-05-01", True), ("adult", "site.example/x", "2025-01-01", True),
-        ("adult", None, "2025-01-01", True), ("spam", "Shop.example/Ads/X", "2025-01-01", True)], "list string, pattern string, dated string, listed boolean").withColumn(
+        ("adult", None, "2025-01-01", True), ("spam", "Shop.example/Ads/X", "2025-01-01", True),
+        ("spam", "shop.example/banners/", "2025-01-01", True)], "list string, pattern string, dated string, listed boolean").withColumn(
             "dated", F.col("dated").cast("timestamp"))
     cases = [("http://www.BAD.example:80/p?q", "2025-01-09", []), ("http://www.bad.example", "2025-01-10", ["spam"]),
              ("http://bad.example/", "2025-03-01", []), ("http://bad.example/", "2025-09-01", ["spam"]),
              ("http://notbad.example/", "2025-02-01", []), ("https://u@site.example/x/y", "2025-02-01", ["adult"]),
              ("https://site.example/xy", "2025-02-01", []), (None, "2025-02-01", []), ("no url", "2025-02-01", []),
              ("http://shop.example/Ads/X", "2025-02-01", ["spam"]), ("http://SHOP.example/Ads/X/y", "2025-02-01", ["spam"]),
+             ("http://shop.example/banners/1.gif", "2025-02-01", ["spam"]), ("http://shop.example/banners", "2025-02-01", ["spam"]),
              ("http://shop.example/ads/x", "2025-02-01", []), ("http://bad.example/", None, [])]
     captures = spark.createDataFrame([(n, u, t, "x") for n, (u, t, _) in enumerate(cases * 2)],
                                      "page long, url string, at string, pattern string").withColumn("at", F.col("at").cast("timestamp"))
