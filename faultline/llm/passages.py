@@ -83,7 +83,9 @@ class Chunk:
 
 
 def _cut(docs: DataFrame, min_words: int, emit: Callable, schema: str) -> DataFrame:
-    """The batches that ``emit(ids, chunk)`` makes of all chunks of texts with enough words."""
+    """The batches that ``emit(ids, chunk, seen)`` makes of all chunks of texts with enough words.
+
+    ``seen`` is a set that it may keep between the chunks of a task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher, seen = WordHasher(), set()
         for ids, texts in rows_of(batches):
@@ -274,9 +276,11 @@ def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
     place = ["id", "start", "length", "before", "after", "words", "first_id"]
     firsts = (found.where("not removed").join(asked.select("cluster").distinct(), "cluster", "left_semi")
               .groupBy("cluster").agg(F.min(F.struct(*place)).alias("first")))
-    wanted = asked.select("cluster", *place, F.lit(False).alias("kept")).union(
-        firsts.select("cluster", "first.*", F.lit(True)))
-    around = saved(wanted.join(rows, "id").select(
+    wanted = saved(asked.select("cluster", *place, F.lit(False).alias("kept")).union(
+        firsts.select("cluster", "first.*", F.lit(True))))
+    # Texts without such a place are left out before any is shuffled.
+    texts = rows.join(saved(wanted.select("id").distinct()), "id", "left_semi")
+    around = saved(wanted.join(texts, "id").select(
         "cluster", "id", "start", "length", "words", "first_id", "kept",
         F.expr("substring(text, before + 1, start - before)").alias("before"),
         F.expr("substring(text, start + length + 1, after - start - length)").alias("after")))
