@@ -104,7 +104,7 @@ def stretches(docs: DataFrame, min_words: int, always: int) -> DataFrame:
     chosen by their hashes, so that any ``always`` words that two texts share
     hold one that both have chosen.  Returns ``id``, ``start`` and ``length`` (in
     UTF-8 bytes), ``words``, ``paragraph`` (a hash of the lower-cased words), and
-    ``before`` and ``after``: from and up to which byte equal neighbours are looked for.
+    ``before`` and ``after``: in how many bytes on either side equal neighbours are looked for.
     """
     def emit(ids: pa.Array, chunk: Chunk, seen: set[int]) -> pa.RecordBatch:
         low, high = chunk.long(min_words)
@@ -118,8 +118,7 @@ def stretches(docs: DataFrame, min_words: int, always: int) -> DataFrame:
         return pa.RecordBatch.from_arrays([
             ids.take(pa.array(text)), *(pa.array(x, pa.int32()) for x in (start - offset, end - start, high - low)),
             pa.array(chunk.hashes(low, high).view(np.int64)),
-            pa.array(np.minimum(chunk.begins[before], start) - offset, pa.int32()),
-            pa.array(np.maximum(chunk.ends[after - 1], end) - offset, pa.int32())],
+            pa.array(start - chunk.begins[before], pa.int32()), pa.array(chunk.ends[after - 1] - end, pa.int32())],
             ["id", "start", "length", "words", "paragraph", "before", "after"])
 
     return _cut(docs, min_words, emit, f"id {docs.schema['id'].dataType.simpleString()}, start int, length int, "
@@ -267,10 +266,9 @@ def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
         "_reached": F.when(F.col("removed"), F.max(removed_end).over(earlier)).otherwise(F.max(end).over(earlier)),
         "_next": F.min(F.when(F.col("removed"), F.col("start"))).over(later)})
                    .where(F.coalesce(F.col("_reached") < end, F.lit(True)))
-                   .withColumns({"before": F.when(F.col("_reached") >= F.col("start") - 1, F.col("start")).otherwise(F.col("before")),
-                                 "after": F.when(F.col("_next") <= end + 1, end).otherwise(F.col("after"))})
-                   .withColumn("open", F.coalesce("removed", F.lit(False))
-                               & ((F.col("before") < F.col("start")) | (F.col("after") > end)))
+                   .withColumns({"before": F.when(F.col("_reached") >= F.col("start") - 1, 0).otherwise(F.col("before")),
+                                 "after": F.when(F.col("_next") <= end + 1, 0).otherwise(F.col("after"))})
+                   .withColumn("open", F.coalesce("removed", F.lit(False)) & (F.col("before") + F.col("after") > 0))
                    .drop("_reached", "_next"))
     asked = placed.where("open")
     place = ["id", "start", "length", "before", "after", "words", "first_id"]
@@ -282,8 +280,8 @@ def _extended(found: DataFrame, rows: DataFrame) -> DataFrame:
     texts = rows.join(saved(wanted.select("id").distinct()), "id", "left_semi")
     around = saved(wanted.join(texts, "id").select(
         "cluster", "id", "start", "length", "words", "first_id", "kept",
-        F.expr("substring(text, before + 1, start - before)").alias("before"),
-        F.expr("substring(text, start + length + 1, after - start - length)").alias("after")))
+        F.expr("substring(text, start - before + 1, before)").alias("before"),
+        F.expr("substring(text, start + length + 1, after)").alias("after")))
     firsts = around.where("kept").select("cluster", F.col("before").alias("_before"), F.col("after").alias("_after"))
     grown = around.where("not kept").join(firsts, "cluster").withColumn(
         "x", equal_neighbours(F.col("before"), F.col("after"), F.col("_before"), F.col("_after")))
@@ -303,7 +301,7 @@ def _copies(rows: DataFrame, min_words: int) -> DataFrame:
     shared = saved(whole.groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last"))
                    .where("first_id <> last").drop("last"))
     return whole.join(shared, "digest").select(
-        "id", F.lit(0).alias("start"), "length", "words", F.lit(0).alias("before"), F.col("length").alias("after"),
+        "id", F.lit(0).alias("start"), "length", "words", F.lit(0).alias("before"), F.lit(0).alias("after"),
         "cluster", "first_id")
 
 
