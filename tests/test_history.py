@@ -117,6 +117,15 @@ def test_repair_leaves_one_valid_version_and_sound_audit_columns(spark):
     assert hist.integrity_faults(got).isEmpty() and hist.repair(got).exceptAll(got).isEmpty()
 
 
+def test_a_longer_history_is_repaired_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hist, "ROWS_PER_TASK", 10, raising=False)
+    rows = spark.range(1000).select(F.col("id").cast("string"), F.lit(True).alias("is_valid"), F.lit(1).cast("long").alias("hash_value"),
+                                    F.lit(dt.datetime(2024, 1, 1)).alias("valid_from"))
+    history = hist.empty_history(spark).unionByName(rows, allowMissingColumns=True)
+    held = hist.repair(history).groupBy(F.spark_partition_id()).count()
+    assert held.agg(F.max("count")).first()[0] < 50
+
+
 def test_a_merge_writes_only_the_buckets_of_its_ids(spark, two_loads, tmp_path):
     _, b2, h1, h2 = two_loads
     for buckets in (1, 50):
