@@ -97,6 +97,8 @@ def upsert(table: PartedTable, delta: DataFrame, key: str = "id", keys: DataFram
     """
     delta, target = session.stored(delta, "delta"), table.read()
     check_schema(delta, target)
+    if keys is None and delta.isEmpty():
+        return []
     keys = delta.select(key).distinct() if keys is None else keys
     touched = [r[0] for r in target.join(keys, key, "left_semi").select(table.part)
                .unionByName(delta.select(table.part)).distinct().collect()]

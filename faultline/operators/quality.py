@@ -91,21 +91,15 @@ def drift(source_names: DataFrame, target_names: Sequence[str]) -> DataFrame:
 def check_layer(df: DataFrame, layer: str) -> tuple[int, bool]:
     """Row count and whether the layer's checks pass, in one job.
 
-    Rows are first aggregated per id (row count and null counts of the other
-    checked columns, partially on the map side), then folded into one row:
-    total rows, rows with a null id, the largest per-id count and the null
-    counts.
+    Where ids must be unique, rows are first counted per id (partially on the
+    map side).  Other layers are only counted, which needs no shuffle of ids.
     """
-    others = [c for c in NOT_NULL[layer] if c != "id"]
-    per_id = df.groupBy("id").agg(F.count(F.lit(1)).alias("n"),
-                                  *[F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in others])
-    total = per_id.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
-        F.coalesce(F.sum(F.when(F.col("id").isNull(), F.col("n"))), F.lit(0)).alias("null_id"),
-        F.coalesce(F.max(F.when(F.col("id").isNotNull(), F.col("n"))), F.lit(0)).alias("max_n"),
-        *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in others],
-    ).first()
-    ok = total["null_id"] == 0 and all(total[f"_null_{c}"] == 0 for c in others)
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"_null_{c}") for c in NOT_NULL[layer]]
+    counted = [F.count(F.lit(1)).alias("n"), *nulls]
     if layer in UNIQUE:
-        ok = ok and total["max_n"] <= 1
-    return int(total["rows"]), bool(ok)
+        df, counted = df.groupBy("id").agg(*counted), [
+            F.coalesce(F.sum("n"), F.lit(0)).alias("n"),
+            *[F.coalesce(F.sum(f"_null_{c}"), F.lit(0)).alias(f"_null_{c}") for c in NOT_NULL[layer]],
+            F.count_if(F.col("id").isNotNull() & (F.col("n") > 1)).alias("_repeated")]
+    total = df.agg(*counted).first().asDict()
+    return int(total.pop("n")), not any(total.values())

@@ -88,6 +88,16 @@ def test_layer_checks(spark):
     assert quality.check_layer(df.where("id is not null"), "current") == (2, False)
 
 
+def test_a_layer_whose_ids_may_repeat_is_checked_without_grouping_them(spark):
+    def jobs(layer: str) -> int:
+        spark.sparkContext.setJobGroup(f"check {layer}", "layer check")
+        rows = spark.range(100).select(F.col("id").cast("string"), F.lit(1).alias("hash_value"), F.lit(1).alias("valid_from"))
+        assert quality.check_layer(rows, layer) == (100, True)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"check {layer}"))
+
+    assert jobs("staging") < jobs("current")
+
+
 def test_a_stored_table_takes_the_columns_of_its_model(spark, tmp_path):
     now = dt.datetime(2024, 1, 1)
     table = _table(spark, tmp_path, [("a", now, now, 1.0), ("b", now, None, None)])
