@@ -187,6 +187,27 @@ def jaccard(one: Column, two: Column) -> Column:
     return compared(one, two)
 
 
+def outline(shingles: Column) -> Column:
+    """How many different shingles a text has, and for each of 64 groups of them whether their number is odd."""
+    @F.pandas_udf("size int, parity long")
+    def outlined(packed: pd.Series) -> pd.DataFrame:
+        sets = [np.unique(np.frombuffer(text, "<u4")) for text in packed]
+        odd = [np.bitwise_xor.reduce(np.uint64(1) << (x >> np.uint32(26)).astype(np.uint64)) for x in sets]
+        return pd.DataFrame({"size": [len(x) for x in sets], "parity": np.array(odd, np.uint64).view(np.int64)})
+
+    return outlined(shingles)
+
+
+def may_be_similar(one: Column, two: Column, similarity: float) -> Column:
+    """False only for outlines of texts that are less similar.
+
+    Every group that is odd in one text alone holds a shingle that the other
+    lacks, and similar texts have few of those.
+    """
+    apart = F.bit_count(one["parity"].bitwiseXOR(two["parity"]))
+    return apart * (1 + similarity) <= (one["size"] + two["size"]) * (1 - similarity) + 1e-6
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Add ``similar`` to pairs ``a``, ``b`` of paragraphs, from their exact Jaccard similarity."""
     one = texts.select(F.col("paragraph").alias("a"), F.col("shingles").alias("_one"))
@@ -208,20 +229,22 @@ def _bucket_links(met: DataFrame, texts: DataFrame, similarity: float,
     """Links ``a``, ``b`` that join what is similar in each bucket, and the texts of buckets left for finer bands.
 
     Every text is compared with the one of its bucket that has most copies; only
-    those unlike it are compared with all others there.  What is left out is a
-    pair that this text links anyway.  A bucket of more than ``crowd`` texts, some
-    of them unlike, is left for finer bands instead.
+    those unlike it are compared with all others there whose outlines allow it.
+    What is left out is a pair that this text links anyway, or one that can't be
+    similar.  A bucket of more than ``crowd`` texts, some of them unlike, is left
+    for finer bands instead.
     """
-    counted = met.join(texts.select("paragraph", "copies"), "paragraph")
+    counted = met.join(texts.select("paragraph", "copies", "outline"), "paragraph")
     hubs = counted.groupBy("key").agg(F.max(F.struct("copies", "paragraph")).alias("top"), F.count("*").alias("n"))
-    members = saved(met.join(hubs.select("key", "n", F.col("top.paragraph").alias("hub")), "key")
+    members = saved(counted.drop("copies").join(hubs.select("key", "n", F.col("top.paragraph").alias("hub")), "key")
                     .where("hub <> paragraph"))
     to_hub = saved(_similar(members.select(F.col("hub").alias("a"), F.col("paragraph").alias("b")).distinct(),
                             texts, similarity))
     unlike = saved(members.join(to_hub.where("not similar"), (F.col("hub") == F.col("a")) & (F.col("paragraph") == F.col("b")),
                                 "left_semi"))
-    others = (unlike.where(F.col("n") <= crowd).select("key", F.col("paragraph").alias("a"))
-              .join(members.select("key", F.col("paragraph").alias("b")), "key").where("a <> b")
+    others = (unlike.where(F.col("n") <= crowd).select("key", F.col("paragraph").alias("a"), F.col("outline").alias("one"))
+              .join(members.select("key", F.col("paragraph").alias("b"), F.col("outline").alias("two")), "key")
+              .where((F.col("a") != F.col("b")) & may_be_similar(F.col("one"), F.col("two"), similarity))
               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     crowded = met.join(unlike.where(F.col("n") > crowd).select("key").distinct(), "key", "left_semi")
     return ([to_hub.where("similar").select("a", "b"), _similar(others, texts, similarity).where("similar").select("a", "b")],
@@ -305,14 +328,21 @@ def _copies(rows: DataFrame, min_words: int) -> DataFrame:
         "cluster", "first_id")
 
 
-def _clusters(places: DataFrame, linked: DataFrame) -> DataFrame:
-    """``paragraph``, ``cluster`` and ``first_id`` of everything that occurs in several documents."""
-    kinds = saved(places.groupBy("paragraph").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                  .join(linked, F.col("paragraph") == F.col("node"), "left")
-                  .where("node is not null or low <> high")
-                  .select("paragraph", "low", "high", F.coalesce("component", "paragraph").alias("cluster")))
-    across = kinds.groupBy("cluster").agg(F.min("low").alias("first_id"), F.max("high").alias("last")).where("first_id <> last")
-    return saved(kinds.join(across, "cluster").select("paragraph", "cluster", "first_id"))
+def _repeated(places: DataFrame, linked: DataFrame) -> DataFrame:
+    """The places whose paragraph, or one linked with it, occurs in several documents, with ``cluster`` and ``first_id``.
+
+    All places are dealt out once, by their paragraph; only those that repeat or are linked are stored.
+    """
+    same = Window.partitionBy("paragraph")
+    kept = saved(places.withColumns({"first_id": F.min("id").over(same), "last": F.max("id").over(same)})
+                 .join(linked, F.col("paragraph") == F.col("node"), "left")
+                 .where("node is not null or first_id <> last")
+                 .withColumn("cluster", F.coalesce("component", "paragraph")).drop("paragraph", "component"))
+    joined = kept.where("node is not null")
+    across = saved(joined.groupBy("cluster").agg(F.min("first_id").alias("first_id"), F.max("last").alias("last"))
+                   .where("first_id <> last").drop("last"))
+    return (kept.where("node is null").drop("node", "last")
+            .unionByName(joined.drop("node", "first_id", "last").join(across, "cluster")))
 
 
 def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: int = 10, always: int = 30,
@@ -343,11 +373,12 @@ def repeated_passages(docs: DataFrame, id_col: str, text_col: str, min_words: in
     comparable = paragraphs(rows, min_words)
     met = _buckets(comparable, band_rows, similarity, recall)
     texts = saved(comparable.join(saved(met.select("paragraph").distinct()), "paragraph", "left_semi").groupBy("paragraph")
-                  .agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles")))
+                  .agg(F.count("*").alias("copies"), F.first("shingles").alias("shingles"))
+                  .withColumn("outline", outline("shingles")))
     links, crowded = _bucket_links(met, texts, similarity, crowd)
     crowded = saved(crowded)
     fine_links, _ = _bucket_links(_buckets(crowded, fine_rows, similarity, recall), crowded, similarity, math.inf)
     linked = saved(components(reduce(DataFrame.union, links + fine_links)))
-    places = saved(stretches(rows, min_words, max(always, min_words)))
-    found = places.join(_clusters(places, linked), "paragraph").drop("paragraph").unionByName(_copies(rows, min_words))
+    places = stretches(rows, min_words, max(always, min_words))
+    found = _repeated(places, linked).unionByName(_copies(rows, min_words))
     return _extended(found.withColumn("removed", F.col("id") != F.col("first_id")), rows)

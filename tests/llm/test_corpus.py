@@ -323,3 +323,23 @@ def test_the_pipeline_drops_texts_in_no_known_language(spark, tmp_path):
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).where("doc_id >= 900").count() == 0
     assert corpus_pipeline.known_language(spark, docs, str(tmp_path)).count() == len(rows)
+
+
+def test_many_versions_of_a_sentence_are_not_all_compared(spark, monkeypatch):
+    words = prose(90, 26).split()
+    # Each version has a word of its own in the middle; the last two differ only in their last word.
+    versions = [" ".join([*words[:13], f"own{n}", *words[14:]]) for n in range(40)]
+    versions.append(versions[-1].rsplit(" ", 1)[0] + " other")
+    compared, similar = [], passages._similar
+    monkeypatch.setattr(passages, "_similar", lambda pairs, *rest: compared.append(pairs.count()) or similar(pairs, *rest))
+    found = passages.repeated_passages(documents(spark, versions), "doc_id", "text", min_words=20).collect()
+    assert {(r.id, r.first_id) for r in found} == {(39, 39), (40, 39)}
+    # Every second call is for pairs beyond the one text that a bucket is compared with; all would be over 500.
+    assert sum(compared[1::2]) < 40
+
+
+def test_only_repeated_places_are_stored(spark, monkeypatch):
+    stored, saved = [], passages.saved
+    monkeypatch.setattr(passages, "saved", lambda df: stored.append(saved(df)) or stored[-1])
+    assert passages.repeated_passages(documents(spark, [prose(n, 300) for n in range(9)]), "doc_id", "text").count() == 0
+    assert not any(df.count() for df in stored if {"start", "before"} <= set(df.columns))
